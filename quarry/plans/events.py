@@ -91,7 +91,7 @@ def event_props_entries(spark: SparkSession, root: str) -> DataFrame:
 EVENT_PROPS_ENTRIES_SQL = """
 WITH e AS (
   SELECT DISTINCT event_id, props FROM web_events
-  WHERE props IS NOT NULL AND json_valid(props) AND json_type(props) = 'OBJECT'
+  WHERE CASE WHEN json_valid(props) THEN json_type(props) = 'OBJECT' ELSE false END
 ), k AS (
   SELECT event_id, props, unnest(json_keys(props)) AS prop_key FROM e
 )

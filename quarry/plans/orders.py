@@ -443,3 +443,20 @@ SELECT {_EMAIL_NORM_SQL} AS email_norm, count(*) AS n_accounts, list_sort(list(s
 FROM shoppers WHERE email IS NOT NULL
 GROUP BY 1 HAVING count(*) >= 2
 """
+
+
+def orders_format_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the orders as CSV, JSON and ORC under a new folder of the checkpoint folder and
+    read each copy back with the declared schema; one row per format and order."""
+    from quarry.session import work_folder
+    from quarry.sources.files import format_round_trip
+    from quarry.sources.tables import SHOP_ORDERS_SCHEMA
+
+    folder = work_folder(spark, "orders-formats")
+    orders = spark.read.schema(SHOP_ORDERS_SCHEMA).parquet(f"{root.rstrip('/')}/shop_orders.parquet")
+    return format_round_trip(spark, orders, folder, SHOP_ORDERS_SCHEMA)
+
+
+ORDERS_FORMAT_ROUNDTRIP_SQL = """
+SELECT f.fmt, o.* FROM (VALUES ('csv'), ('json'), ('orc')) AS f(fmt), shop_orders o
+"""
