@@ -17,13 +17,11 @@ def _col(c: Column | str) -> Column:
 def is_json_object(c: Column | str) -> Column:
     """True when the text parses as a JSON object, false otherwise (also for null text).
 
-    ``json_object_keys`` yields the keys of the outermost object and null for anything that
-    is not a well-formed object (arrays, scalars, truncated text).
+    Parsing into a map yields null for arrays, scalars, truncated text and the lenient forms
+    (single quotes, unquoted names, NaN) that strict JSON does not allow.  Text after a
+    complete object is not looked at.
     """
-    col = _col(c)
-    return F.coalesce(F.json_object_keys(col).isNotNull()
-                      & F.from_json(col, "map<string,string>", STRICT_JSON).isNotNull(),
-                      F.lit(False))
+    return F.coalesce(top_level_entries(c).isNotNull(), F.lit(False))
 
 
 def props_valid(c: Column | str) -> Column:
@@ -35,8 +33,8 @@ def props_valid(c: Column | str) -> Column:
 def top_level_entries(c: Column | str) -> Column:
     """Map of top-level key to value text of a JSON object; null when not an object.
 
-    Parsing into ``map<string,string>`` keeps strings without quotes, numbers and booleans
-    as written, nested objects and arrays as compact JSON, and JSON null as null.
+    Parsing into ``map<string,string>`` keeps strings without quotes, integers and booleans
+    as written, nested objects and arrays as compact JSON, and JSON null as null.  Fractional
+    numbers come back in their shortest double form (``1.50`` as ``1.5``).
     """
-    col = _col(c)
-    return F.when(is_json_object(col), F.from_json(col, "map<string,string>", STRICT_JSON))
+    return F.from_json(_col(c), "map<string,string>", STRICT_JSON)

@@ -1,7 +1,7 @@
 """Ingest of raw web event deliveries into a clean event table and a quarantine table.
 
-Raw deliveries are read with the declared schema, replays are dropped (one shuffle on the
-event id), each event is validated (normalised type in the known list; properties null or a
+Raw deliveries are read with the declared schema, replays are dropped (one shuffle, by
+event date and id ranges), each event is validated (normalised type in the known list; properties null or a
 JSON object) and the result is split: valid events go to a table partitioned by event date,
 invalid ones to a quarantine table with the reason.  Writes overwrite partitions
 dynamically, so rerunning the job after a stop leaves the same tables, without duplicates.
@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from quarry.functions.jsonprops import props_valid
 from quarry.functions.text import lower_code
-from quarry.operators.dedup import distinct_events
 from quarry.plans.common import EVENT_TYPES
 from quarry.session import work_folder
 from quarry.sources.files import read_partition, write_partitioned
@@ -48,8 +47,8 @@ def clean_rows(checked: DataFrame) -> DataFrame:
     """Valid events with the normalised type and their event date."""
     cols = [lower_code("event_type").alias("event_type") if c == "event_type" else F.col(c)
             for c in WEB_EVENTS_SCHEMA.names]
-    return (checked.where(F.col("_reason").isNull())
-            .select(*cols, F.to_date("event_ts").alias("event_date")))
+    date = F.col("event_date") if "event_date" in checked.columns else F.to_date("event_ts")
+    return checked.where(F.col("_reason").isNull()).select(*cols, date.alias("event_date"))
 
 
 def quarantine_rows(checked: DataFrame) -> DataFrame:
@@ -63,13 +62,24 @@ def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(WEB_EVENTS_SCHEMA).parquet(path)
 
 
+def by_date_range(raw: DataFrame) -> DataFrame:
+    """Events with ``event_date``, range-partitioned by (event_date, event_id).
+
+    One shuffle serves both the replay removal (copies share id and date, so they meet in
+    one task) and the partitioned write: each task holds a contiguous slice of dates and
+    writes one or two date folders, and a busy date is split over several tasks by event id.
+    Hash partitioning by the id would make every task write a file into every date folder.
+    """
+    return raw.withColumn("event_date", F.to_date("event_ts")).repartitionByRange("event_date", "event_id")
+
+
 def run_event_ingest(spark: SparkSession, source: str, clean_path: str, quarantine_path: str) -> None:
     """Ingest the raw events at ``source`` into ``clean_path`` and ``quarantine_path``.
 
     The deduplicated, validated events are persisted once and written twice, so the replay
     shuffle runs once.  Lost cached blocks are recomputed from the (deterministic) lineage.
     """
-    checked = validate_events(distinct_events(read_raw_events(spark, source)))
+    checked = validate_events(by_date_range(read_raw_events(spark, source)).dropDuplicates(["event_date", "event_id"]))
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_partitioned(clean_rows(checked), clean_path, "event_date")
@@ -120,7 +130,7 @@ def events_day_partition_read(spark: SparkSession, root: str, day: str = "2025-0
     """Write the raw events (replays kept) with one folder per event date and read back the
     folder of ``day`` alone."""
     folder = work_folder(spark, "web-events-by-day")
-    raw = read_raw_events(spark, table_path(root, "web_events")).withColumn("event_date", F.to_date("event_ts"))
+    raw = by_date_range(read_raw_events(spark, table_path(root, "web_events")))
     write_partitioned(raw, folder, "event_date")
     return read_partition(spark, folder, CLEAN_EVENTS_SCHEMA, "event_date", day)
 
