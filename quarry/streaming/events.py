@@ -29,13 +29,15 @@ def arrival_time(col: str = "ingest_ts"):
     return F.timestamp_micros(epoch_micros(col))
 
 
-def drop_replays(events: DataFrame, delay: str = "1 hour") -> DataFrame:
+def drop_replays(events: DataFrame, delay: str = "1 day") -> DataFrame:
     """Remove replayed deliveries from the event stream.
 
     Replays are exact copies, so they share the receive time as well as the event id.  The
     deduplication key includes the receive time and a watermark on it lets Spark forget ids
     older than ``delay`` behind the newest receive time, so the state stays bounded while
-    every event, however late its event time, is kept once.
+    every event, however late its event time, is kept once.  Files must arrive roughly in
+    receive order: a row whose receive time is more than ``delay`` behind the newest one
+    already processed counts as late and is dropped by Spark.
     """
     return (events.withColumn("_arrival", arrival_time())
             .withWatermark("_arrival", delay)
