@@ -35,5 +35,6 @@ def time_bucket(c: Column | str, width_micros: int) -> Column:
     return F.floor(epoch_micros(c) / F.lit(width_micros)).cast("long")
 
 
-HOUR_MICROS = 3_600_000_000
+MINUTE_MICROS = 60_000_000
+HOUR_MICROS = 60 * MINUTE_MICROS
 DAY_MICROS = 24 * HOUR_MICROS

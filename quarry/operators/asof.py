@@ -6,18 +6,18 @@ Spark has no as-of join operator, so it is composed from joins, aggregates and w
 over the union of both sides would put every row of a hot key (one account can hold a
 large share of the events) into one task, so the time axis is cut into buckets instead:
 
-1. *Same fine bucket* (an hour by default): an equi-join on ``(key, hour)`` with the exact
-   ``right_time <= left_time`` condition, reduced to the best match per left row.
-2. *Earlier fine buckets of the same coarse bucket* (a day): the right side is reduced to
-   its best row per ``(key, day, hour)`` with a partial (map-side) aggregate, then a running
-   maximum over ``(key, day)`` windows carries it to the left rows of later hours.
-3. *Earlier coarse buckets*: the per-``(key, day)`` bests get a running maximum over the
-   key's days; a key has at most one row per calendar day there, whatever its volume.
-
-Every window partition is bounded by a key's rows in one day (left) or its number of active
-days or hours (right summaries), so a hot key is spread over many tasks.  "Best" is the
-maximum of ``struct(right_time, *right_order, *payload)``, so ties on time go to the greatest
-``right_order``, and exact copies on the right side change nothing.
+1. *Same fine bucket* (a minute by default): an equi-join on ``(key, minute)`` with the
+   exact ``right_time <= left_time`` condition, reduced to the best match per left row.
+2. *Earlier fine buckets of the same coarse bucket* (an hour): the right side is reduced to
+   its best row per ``(key, hour, minute)`` with a partial (map-side) aggregate, then a
+   running maximum over ``(key, hour)`` windows carries it to the left rows of later minutes.
+3. *Earlier coarse buckets*: the per-``(key, hour)`` bests get a running maximum over the
+   key's hours; a key has at most one row per active hour there, whatever its volume.
+
+Every window partition is bounded by a key's rows in one hour (left) or its number of
+active hours or minutes (right summaries), so a hot key is spread over many tasks.  "Best"
+is the maximum of ``struct(right_time, *right_order, *payload)``, so ties on time go to the
+greatest ``right_order``, and exact copies on the right side change nothing.
 
 ``asof_join_broadcast`` is the form for a small right side with a size bound (such as daily
 exchange rates): the right rows become validity intervals, expanded per day, and are
@@ -31,7 +31,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.timecalc import DAY_MICROS, HOUR_MICROS, time_bucket
+from quarry.functions.timecalc import HOUR_MICROS, MINUTE_MICROS, time_bucket
 from quarry.operators.broadcast import bounded_broadcast
 
 _MIN_LONG = -(2 ** 63)
@@ -45,7 +45,7 @@ def _probe(col: str, strict: bool):
 def asof_join(left: DataFrame, right: DataFrame, *, left_id: str, left_key: str, right_key: str,
               left_time: str, right_time: str, right_order: Sequence[str] = (),
               payload: Sequence[str] = (), strict: bool = False,
-              fine_micros: int = HOUR_MICROS, coarse_micros: int = DAY_MICROS) -> DataFrame:
+              fine_micros: int = MINUTE_MICROS, coarse_micros: int = HOUR_MICROS) -> DataFrame:
     """Attach to each left row the latest right row with equal key and time <= the left time.
 
     ``left_id`` must be unique in ``left``.  The result has all left columns followed by the
@@ -78,15 +78,15 @@ def asof_join(left: DataFrame, right: DataFrame, *, left_id: str, left_key: str,
             .groupBy("_id").agg(F.max("_b").alias("_same")))
 
     # 2./3. Summaries of the right side per fine and coarse bucket (partial aggregates).
-    per_hour = r.groupBy("_k", "_d", "_h").agg(F.max("_b").alias("_b"))
-    per_day = per_hour.groupBy("_k", "_d").agg(F.max("_b").alias("_b"))
-    b_type = per_hour.schema["_b"].dataType
+    per_fine = r.groupBy("_k", "_d", "_h").agg(F.max("_b").alias("_b"))
+    per_coarse = per_fine.groupBy("_k", "_d").agg(F.max("_b").alias("_b"))
+    b_type = per_fine.schema["_b"].dataType
     null_b = F.lit(None).cast(b_type)
 
-    left_days = lv.select("_k", "_d").distinct()
+    left_coarse = lv.select("_k", "_d").distinct()
     by_key = Window.partitionBy("_k").orderBy("_d", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prior_days = (left_days.select("_k", "_d", F.lit(0).alias("_kind"), null_b.alias("_b"))
-                  .unionByName(per_day.select("_k", "_d", F.lit(1).alias("_kind"), "_b"))
+    prior_coarse = (left_coarse.select("_k", "_d", F.lit(0).alias("_kind"), null_b.alias("_b"))
+                  .unionByName(per_coarse.select("_k", "_d", F.lit(1).alias("_kind"), "_b"))
                   .withColumn("_prior", F.max("_b").over(by_key))
                   .where(F.col("_kind") == 0)
                   .select("_k", "_d", F.lit(_MIN_LONG).cast("long").alias("_h"), F.lit(-1).alias("_kind"),
@@ -95,11 +95,11 @@ def asof_join(left: DataFrame, right: DataFrame, *, left_id: str, left_key: str,
     row_type = lv.schema["_row"].dataType
     null_row = F.lit(None).cast(row_type)
     timeline = (lv.select("_k", "_d", "_h", F.lit(0).alias("_kind"), null_b.alias("_b"), "_row")
-                .unionByName(per_hour.select("_k", "_d", "_h", F.lit(1).alias("_kind"), "_b", null_row.alias("_row")))
-                .unionByName(prior_days.withColumn("_row", null_row)))
-    by_day = (Window.partitionBy("_k", "_d").orderBy("_h", "_kind")
+                .unionByName(per_fine.select("_k", "_d", "_h", F.lit(1).alias("_kind"), "_b", null_row.alias("_row")))
+                .unionByName(prior_coarse.withColumn("_row", null_row)))
+    by_coarse = (Window.partitionBy("_k", "_d").orderBy("_h", "_kind")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    earlier = (timeline.withColumn("_earlier", F.max("_b").over(by_day))
+    earlier = (timeline.withColumn("_earlier", F.max("_b").over(by_coarse))
                .where(F.col("_kind") == 0)
                .select(F.col("_row"), F.col(f"_row.{left_id}").alias("_id"), "_earlier"))
 

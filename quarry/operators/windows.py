@@ -7,8 +7,9 @@ rows by a second column and carry what earlier splits contribute through a small
 * ranks split a key by the ranked value: per ``(key, value)`` counts are prefix-summed over
   the key's distinct values (a key has far fewer distinct values than rows), and only ties
   are numbered in a window of their own;
-* running totals split a key by day: a window per ``(key, day)`` gives the total within the
-  day, and the per-day totals, prefix-summed over the key's days, give the offset;
+* running totals split a key by time slot (an hour by default): a window per
+  ``(key, slot)`` gives the total within the slot, and the per-slot totals, prefix-summed
+  over the key's active slots, give the offset;
 * trailing totals over a time span are the difference of two running totals, the second one
   looked up with the bucketed as-of join.
 
@@ -21,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.timecalc import HOUR_MICROS, time_bucket
 from quarry.operators.asof import asof_join
 
 
@@ -59,16 +61,17 @@ def rank_by_value_desc(df: DataFrame, *, key: str, value: str, tiebreak: str, bu
 
 
 def running_total(df: DataFrame, *, key: str, time: str, tiebreak: str, value: str,
-                  include_ties: bool = False, prefix: str = "run") -> DataFrame:
+                  include_ties: bool = False, prefix: str = "run", bucket_micros: int = HOUR_MICROS) -> DataFrame:
     """Add running aggregates of ``value`` per ``key`` in order of ``(time, tiebreak)``.
 
     Adds ``{prefix}_sum`` (sum of non-null values so far, null while none), ``{prefix}_n``
     (rows so far) and ``{prefix}_nn`` (non-null values so far).  With ``include_ties`` every
     row with the same time counts as "so far" (a RANGE frame), otherwise rows are taken one
-    by one.  Rows with a null key or time are dropped.
+    by one.  Rows with a null key or time are dropped.  The key is split into time slots of
+    ``bucket_micros`` (an hour by default); the per-slot totals are prefix-summed per key.
     """
-    day = F.to_date(F.col(time))
-    rows = df.where(F.col(key).isNotNull() & F.col(time).isNotNull()).withColumn("_day", day)
+    rows = (df.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+            .withColumn("_day", time_bucket(time, bucket_micros)))
     w = Window.partitionBy(key, "_day")
     if include_ties:
         w = w.orderBy(time).rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -118,16 +121,18 @@ def trailing_total(df: DataFrame, *, key: str, time: str, row_id: str, value: st
     return out.drop("_start", "_c_sum", "_c_n", "_c_nn", "_before_sum", "_before_n", "_before_nn")
 
 
-def neighbour_times(df: DataFrame, *, key: str, time: str, tiebreak: str) -> DataFrame:
+def neighbour_times(df: DataFrame, *, key: str, time: str, tiebreak: str,
+                    bucket_micros: int = HOUR_MICROS) -> DataFrame:
     """Add ``prev_time`` and ``next_time``: the times of the row before and after each row
     within ``key``, in order of ``(time, tiebreak)`` (what ``lag``/``lead`` over the key give).
 
-    The neighbours are found inside each ``(key, day)``; the first and last row of a day take
-    the last time of the key's previous active day and the first of its next one, from a
-    per-day summary that has one row per key and active day.  Rows with a null key or time
-    are dropped.
+    The neighbours are found inside each ``(key, time slot)`` (an hour by default); the first
+    and last row of a slot take the last time of the key's previous active slot and the
+    first of its next one, from a summary with one row per key and active slot.  Rows with a
+    null key or time are dropped.
     """
-    rows = df.where(F.col(key).isNotNull() & F.col(time).isNotNull()).withColumn("_day", F.to_date(F.col(time)))
+    rows = (df.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+            .withColumn("_day", time_bucket(time, bucket_micros)))
     in_day = Window.partitionBy(key, "_day").orderBy(time, tiebreak)
     rows = (rows.withColumn("_prev", F.lag(time).over(in_day))
             .withColumn("_next", F.lead(time).over(in_day)))

@@ -1,15 +1,15 @@
 """Ingest of raw web event deliveries into a clean event table and a quarantine table.
 
-Raw deliveries are read with the declared schema, replays are dropped (one shuffle, by
-event date and id ranges), each event is validated (normalised type in the known list; properties null or a
-JSON object) and the result is split: valid events go to a table partitioned by event date,
-invalid ones to a quarantine table with the reason.  Writes overwrite partitions
-dynamically, so rerunning the job after a stop leaves the same tables, without duplicates.
+Raw deliveries are read with the declared schema and each event is validated (normalised
+type in the known list; properties null or a JSON object).  Valid events lose their replays
+in one shuffle by event date and id ranges and go to a table partitioned by event date;
+invalid ones lose theirs separately and go to a quarantine table with the reason.  Writes
+overwrite partitions dynamically, so rerunning the job after a stop leaves the same tables,
+without duplicates.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,19 +73,38 @@ def by_date_range(raw: DataFrame) -> DataFrame:
     return raw.withColumn("event_date", F.to_date("event_ts")).repartitionByRange("event_date", "event_id")
 
 
+def clean_events(raw: DataFrame) -> DataFrame:
+    """Valid events, one row per event id, with the normalised type and event date.
+
+    The range partitioning samples its input; sampling the raw rows keeps the (costly)
+    JSON validation out of the sampling pass, so validation runs once, after the shuffle.
+    """
+    deduped = by_date_range(raw).dropDuplicates(["event_date", "event_id"])
+    return clean_rows(validate_events(deduped))
+
+
+def quarantined_events(raw: DataFrame) -> DataFrame:
+    """Invalid events, one row per event id, with the reason.
+
+    Only the (few) invalid rows reach the replay shuffle.
+    """
+    return quarantine_rows(validate_events(raw)).dropDuplicates(["event_id"])
+
+
 def run_event_ingest(spark: SparkSession, source: str, clean_path: str, quarantine_path: str) -> None:
     """Ingest the raw events at ``source`` into ``clean_path`` and ``quarantine_path``.
 
-    The deduplicated, validated events are persisted once and written twice, so the replay
-    shuffle runs once.  Lost cached blocks are recomputed from the (deterministic) lineage.
+    Two independent jobs read the raw files: nothing is cached, so the job needs no memory
+    or local disk in proportion to the input, and a lost executor only costs its tasks.
     """
-    checked = validate_events(by_date_range(read_raw_events(spark, source)).dropDuplicates(["event_date", "event_id"]))
-    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_partitioned(clean_rows(checked), clean_path, "event_date")
-        quarantine_rows(checked).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        checked.unpersist()
+    raw = read_raw_events(spark, source)
+    write_partitioned(clean_events(raw), clean_path, "event_date")
+    quarantined_events(raw).write.mode("overwrite").parquet(quarantine_path)
+
+
+def run_quarantine(spark: SparkSession, source: str, quarantine_path: str) -> None:
+    """Write only the quarantine table of the raw events at ``source``."""
+    quarantined_events(read_raw_events(spark, source)).write.mode("overwrite").parquet(quarantine_path)
 
 
 def _ingest_run(spark: SparkSession, root: str) -> tuple[str, str]:
@@ -102,8 +121,9 @@ def ingest_web_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def web_events_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Run the ingest into a new folder under the checkpoint folder; return the quarantine."""
-    _, quarantine = _ingest_run(spark, root)
+    """Write the quarantine table into a new folder under the checkpoint folder; return it."""
+    quarantine = f"{work_folder(spark, 'web-events-quarantine')}/quarantine"
+    run_quarantine(spark, table_path(root, "web_events"), quarantine)
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine)
 
 

@@ -46,7 +46,7 @@ def last_view_before_order(spark: SparkSession, root: str) -> DataFrame:
     """For each order of a known account, its latest view at or before the order time.
 
     Ties on time go to the greatest event id.  The bucketed as-of join keeps every window
-    partition to one account-day, so the crawler account's views do not land in one task.
+    partition to one account-hour, so the crawler account's views do not land in one task.
     """
     orders = shop_orders(spark, root).where(F.col("shopper_id").isNotNull()).select("order_id", "shopper_id", "placed_at")
     j = asof_join(orders, _views(spark, root), left_id="order_id", left_key="shopper_id", right_key="user_id",
