@@ -9,10 +9,10 @@ import inspect
 
 import pytest
 
-from quarry.plans import catalogue, events, ingest, journeys, orders, shared_orders, shopper_sets
+from quarry.plans import catalogue, events, ingest, journeys, orders, sessions, shared_orders, shopper_sets
 from tests.conftest import duck_views, normalise
 
-MODULES = [catalogue, events, ingest, journeys, orders, shared_orders, shopper_sets]
+MODULES = [catalogue, events, ingest, journeys, orders, sessions, shared_orders, shopper_sets]
 
 
 def _jobs():
