@@ -17,6 +17,8 @@ state lives on local disk and in checkpoints rather than in executor memory.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +35,26 @@ from quarry.streaming.sinks import changelog_writer, read_latest
 AVAILABLE_NOW = {"availableNow": True}
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start queries inside this block to give their state ``n`` partitions.
+
+    A stream's shuffle and state-store partition count is taken from the session when the
+    query first starts and is then kept in its checkpoint; restarts reuse the stored value.
+    Size it to the state, not to the batch-job default: every micro-batch runs one task per
+    state partition.
+    """
+    if n is None:
+        yield
+        return
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(int(n)))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
 
