@@ -25,6 +25,15 @@ def _jobs():
 
 JOBS = sorted(_jobs(), key=lambda j: j[0])
 
+# DuckDB type names and the Spark types they correspond to.
+DUCK_TO_SPARK = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "DATE": "date",
+                 "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean", "BIGINT[]": "array<bigint>"}
+
+
+def _spark_type(duck_type) -> str:
+    name = str(duck_type)
+    return DUCK_TO_SPARK.get(name, name.lower().replace(" ", ""))
+
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,fn,sql", JOBS, ids=[j[0] for j in JOBS])
@@ -35,6 +44,7 @@ def test_job_matches_sql(spark, data_dir, scale, name, fn, sql):
     df = fn(spark, folder)
     ref = duck_views(folder).sql(sql)
     assert df.columns == ref.columns
+    assert [f.dataType.simpleString() for f in df.schema.fields] == [_spark_type(t) for t in ref.types]
     assert normalise(df.collect()) == normalise(ref.fetchall())
 
 
