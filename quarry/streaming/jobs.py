@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +29,7 @@ from quarry.functions.text import lower_code
 from quarry.plans.ingest import CLEAN_EVENTS_SCHEMA, QUARANTINE_SCHEMA, clean_rows, quarantine_rows, validate_events
 from quarry.sources.tables import WEB_EVENTS_SCHEMA
 from quarry.streaming.events import drop_replays, read_event_stream
-from quarry.streaming.sessions import SESSION_OUTPUT_SCHEMA, SESSION_STATE_SCHEMA, session_updater
+from quarry.streaming.sessions import SESSION_PIECE_SCHEMA, SESSION_STATE_SCHEMA, session_updater
 from quarry.streaming.sinks import changelog_writer, read_latest
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -182,18 +182,35 @@ def read_user_running_count(spark: SparkSession, out: str) -> DataFrame:
 
 def start_sessions(spark: SparkSession, landing: str, out: str, checkpoint: str, *, gap_minutes: int = 30,
                    max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Per-account sessions (events less than ``gap_minutes`` apart), kept as state."""
+    """Per-account session pieces per day (events less than ``gap_minutes`` apart), kept as
+    state; :func:`read_sessions` stitches them into sessions."""
     ev = (_events(spark, landing, max_files_per_trigger).where(F.col("user_id").isNotNull())
-          .select("user_id", "event_ts"))
-    sessions = ev.groupBy("user_id").applyInPandasWithState(
-        session_updater(gap_minutes * 60 * 1_000_000), SESSION_OUTPUT_SCHEMA, SESSION_STATE_SCHEMA,
+          .select("user_id", F.to_date("event_ts").alias("day"), "event_ts"))
+    pieces = ev.groupBy("user_id", "day").applyInPandasWithState(
+        session_updater(gap_minutes * 60 * 1_000_000), SESSION_PIECE_SCHEMA, SESSION_STATE_SCHEMA,
         "update", GroupStateTimeout.NoTimeout)
-    return _start(sessions.writeStream.outputMode("update").foreachBatch(changelog_writer(out)), checkpoint, trigger)
+    return _start(pieces.writeStream.outputMode("update").foreachBatch(changelog_writer(out)), checkpoint, trigger)
 
 
-def read_sessions(spark: SparkSession, out: str) -> DataFrame:
-    latest = read_latest(spark, out, SESSION_OUTPUT_SCHEMA, ["user_id", "session_start"])
-    return latest.where(~F.col("deleted")).select("user_id", "session_start", "session_end", "n_events")
+def read_sessions(spark: SparkSession, out: str, gap_minutes: int = 30) -> DataFrame:
+    """Current sessions: the live pieces, with pieces of neighbouring days less than the gap
+    apart joined.
+
+    The window runs over one account's pieces, not its events; an account has at most one
+    piece per gap-length of time plus one per day, so its size is bounded by the calendar.
+    """
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    live = (read_latest(spark, out, SESSION_PIECE_SCHEMA, ["user_id", "day", "piece_start"])
+            .where(~F.col("deleted")))
+    w = Window.partitionBy("user_id").orderBy("piece_start")
+    prev_last = F.max("piece_last").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    flagged = live.withColumn("_new", F.when(prev_last.isNull() | (F.col("piece_start") >= prev_last + gap), 1)
+                              .otherwise(0))
+    numbered = flagged.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return (numbered.groupBy("user_id", "_session")
+            .agg(F.min("piece_start").alias("session_start"), (F.max("piece_last") + gap).alias("session_end"),
+                 F.sum("n_events").alias("n_events"))
+            .drop("_session"))
 
 
 def await_all(queries: StreamingQuery | list[StreamingQuery]) -> None:

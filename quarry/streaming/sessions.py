@@ -1,16 +1,19 @@
 """Per-account sessions kept as state, exact for events of any lateness.
 
 Spark's ``session_window`` aggregation needs append mode and an event-time watermark, which
-would drop events that arrive after the watermark.  Here the sessions of each account are
-kept in ``applyInPandasWithState`` state as three arrays (start, last event time, event
-count), and every micro-batch merges its new events into them: sessions are joined where the
-gap between one's last event and the next one's start is under the gap.  The batch emits
-the sessions that changed and a tombstone (``deleted``) for each start that a merge made
-disappear, so the changelog of emitted rows, read as "latest per (account, start), not
-deleted", is the current set of sessions.
-
-The merge is vectorised with NumPy per account and batch; one account's work per batch is
-bounded by the batch size, which ``maxFilesPerTrigger`` bounds.
+would drop events that arrive after the watermark.  Here the state is kept with
+``applyInPandasWithState``, one group per account and calendar day of event time, as three
+arrays (start, last event time, event count) of that day's session pieces.  Every
+micro-batch merges its new events into them: pieces are joined where the gap between one's
+last event and the next one's start is under the gap.  The batch emits the pieces that
+changed and a tombstone (``deleted``) for each start that a merge made disappear, so the
+changelog of emitted rows, read as "latest per (account, day, start), not deleted", is the
+current set of pieces.  Reading stitches pieces of neighbouring days whose gap is under the
+gap into whole sessions.
+
+Keying the state by day keeps every group bounded by one account's events of one day, even
+for an account with a large share of the traffic; the merge is vectorised with NumPy per
+group and batch.
 """
 
 from __future__ import annotations
@@ -21,10 +24,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import types as T
 
-SESSION_OUTPUT_SCHEMA = T.StructType([
+SESSION_PIECE_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
-    T.StructField("session_start", T.TimestampNTZType()),
-    T.StructField("session_end", T.TimestampNTZType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("piece_start", T.TimestampNTZType()),
+    T.StructField("piece_last", T.TimestampNTZType()),
     T.StructField("n_events", T.LongType()),
     T.StructField("deleted", T.BooleanType()),
 ])
@@ -62,7 +66,7 @@ def _from_micros(us: np.ndarray) -> np.ndarray:
 
 
 def session_updater(gap_us: int):
-    """The ``applyInPandasWithState`` function for a session gap of ``gap_us`` microseconds."""
+    """The ``applyInPandasWithState`` function (keys: account, day) for a gap in microseconds."""
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         times = [_to_micros(pdf["event_ts"]) for pdf in batches]
         new_t = np.concatenate(times) if times else np.empty(0, dtype=np.int64)
@@ -77,13 +81,14 @@ def session_updater(gap_us: int):
         before = dict(zip(old_s.tolist(), zip(old_l.tolist(), old_c.tolist())))
         changed = np.array([before.get(a) != (b, n) for a, b, n in zip(s.tolist(), l.tolist(), c.tolist())], dtype=bool)
         gone = np.array(sorted(set(before) - set(s.tolist())), dtype=np.int64)
-        user = key[0]
-        rows = pd.DataFrame({
-            "user_id": np.full(int(changed.sum()) + len(gone), user, dtype=np.int64),
-            "session_start": _from_micros(np.concatenate([s[changed], gone])),
-            "session_end": _from_micros(np.concatenate([l[changed] + gap_us, gone])),
+        user, day = key
+        n_out = int(changed.sum()) + len(gone)
+        yield pd.DataFrame({
+            "user_id": np.full(n_out, user, dtype=np.int64),
+            "day": [day] * n_out,
+            "piece_start": _from_micros(np.concatenate([s[changed], gone])),
+            "piece_last": _from_micros(np.concatenate([l[changed], gone])),
             "n_events": np.concatenate([c[changed], np.zeros(len(gone), dtype=np.int64)]),
             "deleted": np.concatenate([np.zeros(int(changed.sum()), dtype=bool), np.ones(len(gone), dtype=bool)]),
         })
-        yield rows
     return update

@@ -2,7 +2,8 @@
 
 The final results after the restart must equal brute-force answers over all events: nothing
 lost, nothing repeated.  The events include replays (in the same file and across files), an
-event four days late, ties on time, null accounts and a null type.
+event four days late, ties on time, null accounts, a null type, and a session that crosses
+midnight with its two events delivered in different files.
 """
 
 from __future__ import annotations
@@ -27,9 +28,9 @@ def _event(i, minutes, arrive, user, etype="view", props='{"a": 1}'):
 # Three delivery files in arrival order; replays are exact copies of an earlier row.
 FILES = [
     [_event(1, 0, 1, 10), _event(2, 10, 11, 10, " Click\t"), _event(3, 10, 11, 11), _event(3, 10, 11, 11),
-     _event(4, 50, 51, None), _event(5, 55, 56, 10, None)],
+     _event(4, 50, 51, None), _event(5, 55, 56, 10, None), _event(13, -10, 57, 12)],
     [_event(6, 70, 71, 10), _event(7, 20, 72, 10, "purchase"), _event(8, 100, 101, 11, "view", '{"a": 1'),
-     _event(9, 100, 101, 11)],
+     _event(9, 100, 101, 11), _event(14, 10, 102, 12)],
     [_event(9, 100, 101, 11), _event(10, 30 - 4 * 24 * 60, 130, 10), _event(11, 125, 131, 10, "VIEW"),
      _event(12, 125, 131, 10)],
 ]
