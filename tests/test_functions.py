@@ -1,4 +1,4 @@
-"""Column functions and the jobs without exact SQL: laws, Python references, error bounds."""
+"""Column functions and the jobs without exact SQL: laws, answers computed in Python, error bounds."""
 
 from __future__ import annotations
 

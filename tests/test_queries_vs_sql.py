@@ -1,4 +1,4 @@
-"""Every job that has reference SQL gives the same rows as DuckDB on the same tables.
+"""Every job that has an SQL statement of its result gives the same rows as DuckDB on the same tables.
 
 Runs at sf0.01 and on the odd copy of the tables (nulls, repeated rows and keys).
 """
