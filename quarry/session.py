@@ -43,11 +43,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     as the checkpoint folder; on a cluster an unset folder is an error, because a
     machine-local folder would not survive the loss of an executor.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local context (Spark Connect) only have the setting.
+        if configured:
+            return configured
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage") from None
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
