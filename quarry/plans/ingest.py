@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.jsonprops import props_valid
 from quarry.functions.text import lower_code
+from quarry.operators.dedup import distinct_events
 from quarry.plans.common import EVENT_TYPES
 from quarry.session import work_folder
 from quarry.sources.files import read_partition, write_partitioned
@@ -65,8 +66,9 @@ def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
 def by_date_range(raw: DataFrame) -> DataFrame:
     """Events with ``event_date``, range-partitioned by (event_date, event_id).
 
-    One shuffle serves both the replay removal (copies share id and date, so they meet in
-    one task) and the partitioned write: each task holds a contiguous slice of dates and
+    One shuffle serves both the replay removal (copies are whole-row equal and share id and
+    date, so they meet in one task, and the partitioning satisfies a ``distinct`` over all
+    columns) and the partitioned write: each task holds a contiguous slice of dates and
     writes one or two date folders, and a busy date is split over several tasks by event id.
     Hash partitioning by the id would make every task write a file into every date folder.
     """
@@ -79,7 +81,7 @@ def clean_events(raw: DataFrame) -> DataFrame:
     The range partitioning samples its input; sampling the raw rows keeps the (costly)
     JSON validation out of the sampling pass, so validation runs once, after the shuffle.
     """
-    deduped = by_date_range(raw).dropDuplicates(["event_date", "event_id"])
+    deduped = by_date_range(raw).distinct()
     return clean_rows(validate_events(deduped))
 
 
@@ -88,7 +90,7 @@ def quarantined_events(raw: DataFrame) -> DataFrame:
 
     Only the (few) invalid rows reach the replay shuffle.
     """
-    return quarantine_rows(validate_events(raw)).dropDuplicates(["event_id"])
+    return distinct_events(quarantine_rows(validate_events(raw)))
 
 
 def run_event_ingest(spark: SparkSession, source: str, clean_path: str, quarantine_path: str) -> None:
