@@ -363,6 +363,10 @@ def revenue_by_category_month(spark: SparkSession, root: str) -> DataFrame:
     Orders get their rate map-side (broadcast as-of join), lines are joined to them by order
     id, and the lines are then reduced to one row per (product, month) before the join with
     the catalogue, so the best-selling product does not make one join partition hot.
+
+    Each line's amount is a double; the amounts are added as ``decimal(38,18)`` (each at its
+    shortest decimal form), so the sum is exact and does not depend on the order in which
+    tasks add the lines, and only the total becomes a double.
     """
     o = (orders_normalised(spark, root).where(F.col("currency").isNotNull())
          .select("order_id", "currency", "placed_at"))
@@ -375,13 +379,17 @@ def revenue_by_category_month(spark: SparkSession, root: str) -> DataFrame:
            * (F.lit(1.0) - F.coalesce(F.col("discount"), F.lit(0.0))) * F.col("usd_per_unit"))
     per_product = (lines.join(rated, "order_id")
                    .groupBy("product_id", "month_start")
-                   .agg(F.count(F.lit(1)).alias("_n"), F.sum("quantity").alias("_u"), F.sum(net).alias("_net")))
+                   .agg(F.count(F.lit(1)).alias("_n"), F.sum("quantity").alias("_u"),
+                        F.sum(net.cast("decimal(38,18)")).alias("_net")))
     products = read_table(spark, root, "products").select("product_id", "category")
     j = per_product.join(products, "product_id", "left")
     return j.groupBy("category", "month_start").agg(
-        F.sum("_n").alias("n_lines"), F.sum("_u").cast("long").alias("units"), F.sum("_net").alias("net_usd"))
+        F.sum("_n").alias("n_lines"), F.sum("_u").cast("long").alias("units"),
+        F.sum("_net").cast("double").alias("net_usd"))
 
 
+# The VARCHAR steps take each double at its shortest decimal form and turn the exact decimal
+# total into the nearest double, as the Spark job does.
 REVENUE_BY_CATEGORY_MONTH_SQL = f"""
 WITH l AS (SELECT DISTINCT * FROM order_lines),
      o AS (SELECT order_id, upper(trim(currency, {_TRIM})) AS currency, placed_at FROM shop_orders WHERE currency IS NOT NULL),
@@ -389,7 +397,8 @@ WITH l AS (SELECT DISTINCT * FROM order_lines),
      r AS (SELECT o.order_id, o.placed_at, f.usd_per_unit FROM o ASOF JOIN f ON o.currency = f.currency AND o.placed_at >= f.rate_at)
 SELECT p.category, CAST(date_trunc('month', r.placed_at) AS DATE) AS month_start,
        count(*) AS n_lines, CAST(sum(l.quantity) AS BIGINT) AS units,
-       sum(CAST(l.quantity * l.unit_price AS DOUBLE) * (1 - coalesce(l.discount, 0)) * r.usd_per_unit) AS net_usd
+       CAST(CAST(sum(CAST(CAST(CAST(l.quantity * l.unit_price AS DOUBLE) * (1 - coalesce(l.discount, 0))
+                                    * r.usd_per_unit AS VARCHAR) AS DECIMAL(38,18))) AS VARCHAR) AS DOUBLE) AS net_usd
 FROM l JOIN r USING (order_id) LEFT JOIN products p ON p.product_id = l.product_id
 GROUP BY 1, 2
 """
