@@ -112,7 +112,7 @@ def trailing_total(df: DataFrame, *, key: str, time: str, row_id: str, value: st
     probes = cum.withColumn("_start", F.col(time) - F.expr(f"INTERVAL {span}"))
     looked = asof_join(probes, timeline, left_id=row_id, left_key=key, right_key="_k", left_time="_start",
                        right_time="_t", right_order=["_rid"], payload=["_before_sum", "_before_n", "_before_nn"],
-                       strict=True)
+                       strict=True, order_is_unique=True)
     sum_type = cum.schema["_c_sum"].dataType
     nn = F.col("_c_nn") - F.coalesce("_before_nn", F.lit(0))
     out = (looked.withColumn("trail_n", F.col("_c_n") - F.coalesce("_before_n", F.lit(0)))

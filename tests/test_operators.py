@@ -70,6 +70,22 @@ def test_asof_join_matches_brute_force(spark, timeline, strict):
         assert (row.rid, row.rt, row.p) == (exp if exp else (None, None, None))
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_asof_join_keyed_summaries_match_brute_force(spark, timeline, strict):
+    """Fixed-width payload with a unique order column: the hash-aggregated form."""
+    left, right = timeline
+    uniq = [r for n, r in enumerate(right) if r not in right[:n]]  # drop the exact copy
+    l = spark.createDataFrame(left, "lid long, k long, t timestamp_ntz")
+    r = spark.createDataFrame(uniq, "rid long, rk long, rt timestamp_ntz, p string")
+    got = asof_join(l, r, left_id="lid", left_key="k", right_key="rk", left_time="t", right_time="rt",
+                    right_order=["rid"], payload=["rid", "rt"], strict=strict, order_is_unique=True).collect()
+    want = _asof_brute(left, uniq, strict)
+    assert len(got) == len(left)
+    for row in got:
+        exp = want[row.lid]
+        assert (row.rid, row.rt) == ((exp[0], exp[1]) if exp else (None, None))
+
+
 def test_asof_join_broadcast_matches_brute_force(spark, timeline):
     left, right = timeline
     rates = [(rid, rk, rt, p) for rid, rk, rt, p in right if rk is not None and rt is not None]
