@@ -66,9 +66,8 @@ def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
 def by_date_range(raw: DataFrame) -> DataFrame:
     """Events with ``event_date``, range-partitioned by (event_date, event_id).
 
-    One shuffle serves both the replay removal (copies are whole-row equal and share id and
-    date, so they meet in one task, and the partitioning satisfies a ``distinct`` over all
-    columns) and the partitioned write: each task holds a contiguous slice of dates and
+    One shuffle serves both the replay removal (copies share id and date, so they meet in
+    one task) and the partitioned write: each task holds a contiguous slice of dates and
     writes one or two date folders, and a busy date is split over several tasks by event id.
     Hash partitioning by the id would make every task write a file into every date folder.
     """
@@ -78,10 +77,12 @@ def by_date_range(raw: DataFrame) -> DataFrame:
 def clean_events(raw: DataFrame) -> DataFrame:
     """Valid events, one row per event id, with the normalised type and event date.
 
-    The range partitioning samples its input; sampling the raw rows keeps the (costly)
-    JSON validation out of the sampling pass, so validation runs once, after the shuffle.
+    Replays are dropped with a sort-based ``dropDuplicates`` on (event_date, event_id): its
+    output is already sorted by event date, which the partitioned write needs anyway, and
+    the (costly) JSON validation cannot move below it, so it runs once, after the shuffle,
+    rather than also in the range partitioner's sampling pass.
     """
-    deduped = by_date_range(raw).distinct()
+    deduped = by_date_range(raw).dropDuplicates(["event_date", "event_id"])
     return clean_rows(validate_events(deduped))
 
 
