@@ -54,3 +54,22 @@ def test_revenue_by_region_year_published_totals(spark, data_dir):
     assert sum(r.n_lines for r in rows) == 60_000
     africa = [r for r in rows if r.region == "AFRICA" and r.order_year == 1995][0]
     assert africa.n_lines == 1775 and round(africa.revenue, 4) == 90245938.6647
+
+
+TIME_JOBS = ["event_gaps_per_user", "last_view_before_order", "views_before_purchase", "trailing_week_spend",
+             "order_date_parts", "daily_funnel", "user_sessions", "late_arrival_report", "order_totals_usd",
+             "shoppers_both_months", "events_day_partition_read", "orders_format_roundtrip"]
+
+
+@pytest.mark.parametrize("name", TIME_JOBS)
+def test_time_jobs_ignore_the_session_time_zone(spark, data_dir, name):
+    """Timestamps are wall-clock values: a session zone with daylight saving changes nothing."""
+    fn, sql = {j[0]: (j[1], j[2]) for j in JOBS}[name]
+    folder = f"{data_dir}/sf0.01"
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = fn(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert normalise(rows) == normalise(duck_views(folder).sql(sql).fetchall())
