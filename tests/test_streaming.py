@@ -129,3 +129,37 @@ def test_sliding_counts_put_each_event_in_four_windows(spark, tmp_path, slide):
     rows = jobs.read_window_counts(spark, out).collect()
     assert sum(r.n_events for r in rows) == 4 * len(ALL)
     assert all(r.window_end - r.window_start == timedelta(hours=1) for r in rows)
+
+
+def _stop_midway_then_finish(spark, tmp_path, start):
+    """Run continuously, stop as soon as one batch has finished (possibly inside the next
+    one), then finish the input with a fresh run on the same checkpoint."""
+    import time
+
+    landing, out, ck = f"{tmp_path}/landing", f"{tmp_path}/out", f"{tmp_path}/ck"
+    _land(landing, 3)
+    q = start(landing, out, ck, {"processingTime": "0 seconds"})
+    deadline = time.time() + 120
+    while time.time() < deadline and (q.lastProgress is None or q.lastProgress.get("batchId", -1) < 0):
+        time.sleep(0.2)
+    q.stop()
+    jobs.await_all(start(landing, out, ck, None))
+    return out
+
+
+def test_user_running_count_survives_a_stop_midway(spark, tmp_path):
+    out = _stop_midway_then_finish(spark, tmp_path, lambda l, o, c, trig: jobs.start_user_running_count(
+        spark, l, o, c, max_files_per_trigger=1, trigger=trig))
+    got = {r.user_id: r.n_events for r in jobs.read_user_running_count(spark, out).collect()}
+    want = {}
+    for e in ALL.values():
+        if e["user_id"] is not None:
+            want[e["user_id"]] = want.get(e["user_id"], 0) + 1
+    assert got == want
+
+
+def test_dedup_survives_a_stop_midway(spark, tmp_path):
+    out = _stop_midway_then_finish(spark, tmp_path, lambda l, o, c, trig: jobs.start_dedup(
+        spark, l, o, c, max_files_per_trigger=1, trigger=trig))
+    ids = [r.event_id for r in jobs.read_dedup(spark, out).collect()]
+    assert sorted(ids) == sorted(ALL)
