@@ -12,7 +12,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from quarry.plans import catalogue, events, ingest, journeys, orders, quality, sessions, shared_orders, shopper_sets
+from quarry.plans import (catalogue, events, funnels, ingest, journeys, orders, quality, sessions, shared_orders,
+                          shopper_sets)
 
 JOBS = {
     fn.__name__: fn
@@ -37,6 +38,7 @@ JOBS = {
         ingest.ingest_web_events, ingest.web_events_quarantine, ingest.events_day_partition_read,
         sessions.user_sessions, sessions.late_arrival_report,
         quality.line_resends, quality.orphan_order_lines,
+        funnels.product_view_conversion, funnels.monthly_cohort_retention,
     )
 }
 

@@ -9,10 +9,11 @@ import inspect
 
 import pytest
 
-from quarry.plans import catalogue, events, ingest, journeys, orders, quality, sessions, shared_orders, shopper_sets
+from quarry.plans import (catalogue, events, funnels, ingest, journeys, orders, quality, sessions, shared_orders,
+                          shopper_sets)
 from tests.conftest import duck_views, normalise
 
-MODULES = [catalogue, events, ingest, journeys, orders, quality, sessions, shared_orders, shopper_sets]
+MODULES = [catalogue, events, funnels, ingest, journeys, orders, quality, sessions, shared_orders, shopper_sets]
 
 
 def _jobs():
