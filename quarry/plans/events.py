@@ -17,6 +17,7 @@ from quarry.functions.timecalc import seconds_between
 from quarry.operators.dedup import distinct_events
 from quarry.operators.windows import neighbour_times
 from quarry.plans.common import typed_events, web_events
+from quarry.session import checkpoint_root
 
 # DuckDB spelling of the event type normalisation (spaces and tabs trimmed, lower-cased).
 _NORM_TYPE_SQL = "lower(trim(event_type, ' ' || chr(9)))"
@@ -162,10 +163,13 @@ def crawler_traffic_share(spark: SparkSession, root: str, min_share_pct: int = 1
     """Accounts holding at least ``min_share_pct`` percent of all distinct events.
 
     Each event belongs to one account (or none), so the total is the sum of the per-account
-    distinct counts; it enters as a scalar subquery, not a join.
+    distinct counts; it enters as a scalar subquery, not a join.  The per-account counts (one
+    row per account) are checkpointed to the shared checkpoint folder, so the event log is
+    aggregated once for both the total and the filter.
     """
+    checkpoint_root(spark)
     ev = typed_events(spark, root, "event_id", "user_id")
-    per_user = ev.groupBy("user_id").agg(F.count_distinct("event_id").alias("n_events"))
+    per_user = ev.groupBy("user_id").agg(F.count_distinct("event_id").alias("n_events")).checkpoint()
     total = per_user.agg(F.sum("n_events")).scalar()
     return (per_user.where(F.col("user_id").isNotNull() & (F.col("n_events") * 100 >= total * min_share_pct))
             .select("user_id", "n_events", (F.col("n_events").cast("double") / total).alias("share")))
