@@ -40,8 +40,10 @@ def interval_join(left: DataFrame, right: DataFrame, *, left_key: str, right_key
     r2 = (right.where(F.col(right_key).isNotNull() & F.col(right_time).isNotNull())
           .select(*[F.col(c) for c in dict.fromkeys([*right_cols, right_key, right_time])],
                   time_bucket(right_time, width_micros).alias("_bucket")))
+    l_time = l2[left_time]
     cond = ((l2[left_key] == r2[right_key]) & (l2["_bucket"] == r2["_bucket"])
-            & (r2[right_time] >= lo) & (r2[right_time] < lt))
+            & (r2[right_time] >= l_time - F.make_dt_interval(secs=F.lit(width_micros / 1e6)))
+            & (r2[right_time] < l_time))
     return l2.join(r2, cond).select(*[l2[c] for c in left_cols], *[r2[c] for c in right_cols])
 
 
