@@ -198,3 +198,20 @@ def test_neighbour_times_match_lag_lead(spark, orders_rows):
             prev = seq[n - 1][2] if n else None
             nxt = seq[n + 1][2] if n + 1 < len(seq) else None
             assert got[x[0]] == (prev, nxt)
+
+
+def test_bounded_broadcast_only_hints_small_frames(spark):
+    from quarry.operators.broadcast import bounded_broadcast, row_count_at_most
+    df = spark.range(50)
+    assert row_count_at_most(df, 50) and not row_count_at_most(df, 49)
+    _, small = bounded_broadcast(df, 100)
+    _, big = bounded_broadcast(df, 10)
+    assert small and not big
+
+
+def test_left_join_keeps_null_keys_out_of_the_join(spark):
+    from quarry.operators.joins import left_join_nonnull_keys
+    left = spark.createDataFrame([(1, 10), (2, None), (3, 11), (4, None)], "id long, k long")
+    right = spark.createDataFrame([(10, "a"), (12, "c")], "k long, v string")
+    got = sorted(tuple(r) for r in left_join_nonnull_keys(left, right, "k").collect())
+    assert got == [(1, 10, "a"), (2, None, None), (3, 11, None), (4, None, None)]
