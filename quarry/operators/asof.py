@@ -220,7 +220,8 @@ def asof_join_broadcast(left: DataFrame, right: DataFrame, *, left_key, right_ke
               .select("l.*", *c_alias))
     o_alias = [F.col(f"o.{p}").alias(f"_o_{p}") for p in payload] + [F.col("o._from").alias("_o__from")]
     joined = (joined.alias("j")
-              .join(open_tail.alias("o"), (F.col("j._lk") == F.col("o._rk")) & (F.col("o._from") <= F.col(f"j.{left_time}")), "left")
+              .join(open_tail.alias("o"),
+                    (F.col("j._lk") == F.col("o._rk")) & (F.col("o._from") <= F.col(f"j.{left_time}")), "left")
               .select("j.*", *o_alias))
     out = joined.select(*left.columns,
                         F.coalesce("_c__from", "_o__from").alias(right_time),

@@ -37,7 +37,8 @@ def rank_by_value_desc(df: DataFrame, *, key: str, value: str, tiebreak: str, bu
     counts = valid.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
     desc = Window.partitionBy(key).orderBy(F.col(value).desc())
     summary = (counts
-               .withColumn("_before", F.coalesce(F.sum("_c").over(desc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .withColumn("_before",
+                           F.coalesce(F.sum("_c").over(desc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                .withColumn("_dense", F.row_number().over(desc))
                .withColumn("_n", F.sum("_c").over(Window.partitionBy(key)))
                .drop("_c"))
