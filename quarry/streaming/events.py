@@ -21,14 +21,23 @@ def read_event_stream(spark: SparkSession, landing: str, max_files_per_trigger:
     return r.parquet(landing)
 
 
-def arrival_time(col: str = "ingest_ts"):
-    """The collector's receive time as a ``TIMESTAMP`` (watermarks need that type).
-
-    The wall-clock value is read as UTC, whatever the session time zone.
-    """
+def utc_timestamp(col: str):
+    """A wall-clock (``TIMESTAMP_NTZ``) column as a ``TIMESTAMP`` read as UTC, whatever the
+    session time zone (watermarks need ``TIMESTAMP``)."""
     return F.timestamp_micros(epoch_micros(col))
 
 
+def wall_clock(col: str):
+    """The inverse of :func:`utc_timestamp`: a ``TIMESTAMP`` back to its UTC wall-clock value."""
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + F.make_dt_interval(
+        secs=(F.unix_micros(F.col(col)) / F.lit(1_000_000)).cast("decimal(18,6)"))
+
+
+def arrival_time(col: str = "ingest_ts"):
+    """The collector's receive time as a ``TIMESTAMP``, for the replay watermark."""
+    return utc_timestamp(col)
+
+
 def drop_replays(events: DataFrame, delay: str = "1 day") -> DataFrame:
     """Remove replayed deliveries from the event stream.
 

@@ -163,3 +163,20 @@ def test_dedup_survives_a_stop_midway(spark, tmp_path):
         spark, l, o, c, max_files_per_trigger=1, trigger=trig))
     ids = [r.event_id for r in jobs.read_dedup(spark, out).collect()]
     assert sorted(ids) == sorted(ALL)
+
+
+def test_tumbling_counts_with_a_lateness_horizon_drop_only_too_late_events(spark, tmp_path):
+    """With a one-hour horizon the event four days late is dropped; all others count."""
+    out = _run_twice(tmp_path, lambda l, o, c: jobs.start_window_counts(
+        spark, l, o, c, with_users=True, allowed_lateness="1 hour", max_files_per_trigger=1))
+    got = {(r.window_start, r.event_type): (r.n_events, r.n_users)
+           for r in jobs.read_window_counts(spark, out, with_users=True).collect()}
+    want = {}
+    for e in ALL.values():
+        if e["event_id"] == 10:
+            continue
+        t = e["event_type"].strip(" \t").lower() if e["event_type"] is not None else None
+        key = (e["event_ts"].replace(minute=0, second=0, microsecond=0), t)
+        n, users = want.get(key, (0, set()))
+        want[key] = (n + 1, users | ({e["user_id"]} if e["user_id"] is not None else set()))
+    assert got == {k: (n, len(u)) for k, (n, u) in want.items()}
