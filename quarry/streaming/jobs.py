@@ -206,14 +206,31 @@ def read_user_running_count(spark: SparkSession, out: str) -> DataFrame:
 # Sessions -------------------------------------------------------------------------------
 
 def start_sessions(spark: SparkSession, landing: str, out: str, checkpoint: str, *, gap_minutes: int = 30,
-                   max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+                   allowed_lateness: str | None = None, max_files_per_trigger: int | None = None,
+                   trigger: dict | None = None) -> StreamingQuery:
     """Per-account session pieces per day (events less than ``gap_minutes`` apart), kept as
-    state; :func:`read_sessions` stitches them into sessions."""
-    ev = (_events(spark, landing, max_files_per_trigger).where(F.col("user_id").isNotNull())
-          .select("user_id", F.to_date("event_ts").alias("day"), "event_ts"))
+    state; :func:`read_sessions` stitches them into sessions.
+
+    By default every event counts however late, so each account-day keeps its state.
+    ``allowed_lateness`` opts into an event-time watermark: events later than it are ignored
+    and an account-day's state is dropped once the watermark has passed that day.
+    """
+    gap_us = gap_minutes * 60 * 1_000_000
+    if allowed_lateness is None:
+        ev = _events(spark, landing, max_files_per_trigger)
+        timeout = GroupStateTimeout.NoTimeout
+    else:
+        ev = (read_event_stream(spark, landing, max_files_per_trigger)
+              .withColumn("_event_time", utc_timestamp("event_ts"))
+              .withWatermark("_event_time", allowed_lateness)
+              .dropDuplicates(["event_id", "_event_time"]))
+        timeout = GroupStateTimeout.EventTimeTimeout
+    # The watermarked column stays in the input of the stateful step (Spark requires it there).
+    extra = ["_event_time"] if allowed_lateness is not None else []
+    ev = ev.where(F.col("user_id").isNotNull()).select("user_id", F.to_date("event_ts").alias("day"), "event_ts", *extra)
     pieces = ev.groupBy("user_id", "day").applyInPandasWithState(
-        session_updater(gap_minutes * 60 * 1_000_000), SESSION_PIECE_SCHEMA, SESSION_STATE_SCHEMA,
-        "update", GroupStateTimeout.NoTimeout)
+        session_updater(gap_us, expire=allowed_lateness is not None), SESSION_PIECE_SCHEMA, SESSION_STATE_SCHEMA,
+        "update", timeout)
     return _start(pieces.writeStream.outputMode("update").foreachBatch(changelog_writer(out)), checkpoint, trigger)
 
 

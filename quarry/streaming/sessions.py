@@ -65,9 +65,16 @@ def _from_micros(us: np.ndarray) -> np.ndarray:
     return us.astype("datetime64[us]")
 
 
-def session_updater(gap_us: int):
-    """The ``applyInPandasWithState`` function (keys: account, day) for a gap in microseconds."""
+def session_updater(gap_us: int, expire: bool = False):
+    """The ``applyInPandasWithState`` function (keys: account, day) for a gap in microseconds.
+
+    With ``expire`` (event-time timeouts on), a group's state is dropped once the watermark
+    passes the end of its day plus the gap: no later event can change that day's pieces.
+    """
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if expire and state.hasTimedOut:
+            state.remove()
+            return
         times = [_to_micros(pdf["event_ts"]) for pdf in batches]
         new_t = np.concatenate(times) if times else np.empty(0, dtype=np.int64)
         if state.exists:
@@ -77,6 +84,10 @@ def session_updater(gap_us: int):
         s, l, c = merge_sessions(np.concatenate([old_s, new_t]), np.concatenate([old_l, new_t]),
                                  np.concatenate([old_c, np.ones(len(new_t), dtype=np.int64)]), gap_us)
         state.update((s.tolist(), l.tolist(), c.tolist()))
+        if expire:
+            day_end_us = (int(np.datetime64(key[1], "D").astype("datetime64[us]").astype(np.int64))
+                          + 86_400_000_000)
+            state.setTimeoutTimestamp((day_end_us + gap_us) // 1000)
 
         before = dict(zip(old_s.tolist(), zip(old_l.tolist(), old_c.tolist())))
         changed = np.array([before.get(a) != (b, n) for a, b, n in zip(s.tolist(), l.tolist(), c.tolist())], dtype=bool)

@@ -180,3 +180,23 @@ def test_tumbling_counts_with_a_lateness_horizon_drop_only_too_late_events(spark
         n, users = want.get(key, (0, set()))
         want[key] = (n + 1, users | ({e["user_id"]} if e["user_id"] is not None else set()))
     assert got == {k: (n, len(u)) for k, (n, u) in want.items()}
+
+
+def test_sessions_with_a_lateness_horizon_drop_only_too_late_events(spark, tmp_path):
+    """With a one-hour horizon the event four days late is dropped; sessions of the other
+    events are exact, and expiring old account-days changes no result."""
+    out = _run_twice(tmp_path, lambda l, o, c: jobs.start_sessions(
+        spark, l, o, c, allowed_lateness="1 hour", max_files_per_trigger=1))
+    got = sorted((r.user_id, r.session_start, r.session_end, r.n_events) for r in jobs.read_sessions(spark, out).collect())
+    kept = [e for e in ALL.values() if e["event_id"] != 10]
+    want = []
+    for user in {e["user_id"] for e in kept if e["user_id"] is not None}:
+        ts = sorted(e["event_ts"] for e in kept if e["user_id"] == user)
+        start, last, n = ts[0], ts[0], 1
+        for t in ts[1:]:
+            if t - last >= timedelta(minutes=30):
+                want.append((user, start, last + timedelta(minutes=30), n))
+                start, n = t, 0
+            last, n = t, n + 1
+        want.append((user, start, last + timedelta(minutes=30), n))
+    assert got == sorted(want)
