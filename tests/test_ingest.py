@@ -22,3 +22,15 @@ def test_rerun_leaves_the_same_tables(spark, data_dir, tmp_path):
     bad = [r.event_id for r in first_bad]
     assert len(good) == len(set(good)) and len(bad) == len(set(bad))
     assert set(good) | set(bad) == ids and not set(good) & set(bad)
+
+
+def test_reading_a_missing_day_gives_no_rows(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from quarry.sources.files import read_partition, write_partitioned
+    raw = spark.read.parquet(table_path(f"{data_dir}/odd", "web_events")).withColumn("event_date", F.to_date("event_ts"))
+    write_partitioned(raw, f"{tmp_path}/t", "event_date")
+    assert read_partition(spark, f"{tmp_path}/t", CLEAN_EVENTS_SCHEMA, "event_date", "2030-01-01").count() == 0
+    day = read_partition(spark, f"{tmp_path}/t", CLEAN_EVENTS_SCHEMA, "event_date", "2025-02-14")
+    want = raw.where(F.col("event_date") == "2025-02-14").count()
+    assert day.count() == want > 0
