@@ -130,3 +130,13 @@ def test_merge_sessions_matches_brute_force():
         last, n = x, n + 1
     want.append((start, last, n))
     assert list(zip(s.tolist(), l.tolist(), c.tolist())) == [tuple(map(int, w)) for w in want]
+
+
+def test_email_and_words_use_unicode_white_space(spark):
+    from quarry.functions.text import lower_email
+    # Made-up addresses and text for the test.
+    rows = [("  Ann.Lee@Example.COM ",), ("\tbo@x.org",), (None,)]
+    df = spark.createDataFrame(rows, "e string")
+    assert [r.n for r in df.select(lower_email("e").alias("n")).collect()] == ["ann.lee@example.com", "bo@x.org", None]
+    texts = spark.createDataFrame([("a b　 c\td  ",), ("   ",), ("",)], "t string")
+    assert [r.w for r in texts.select(words("t").alias("w")).collect()] == [["a", "b", "c", "d"], [], []]
