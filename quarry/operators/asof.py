@@ -78,8 +78,8 @@ class _StructBest:
 class _KeyedBest:
     """The best right row as a fixed-width ordering key plus ``max_by`` of each payload column.
 
-    For a single integral order column that identifies a row at a given time, and fixed-width
-    payload columns.  Every aggregation buffer is then fixed-width, so Spark uses hash
+    For a single integral, non-null order column that identifies a row at a given time, and
+    fixed-width payload columns.  Every aggregation buffer is then fixed-width, so Spark uses hash
     aggregation.  The key is ``time_micros * 2**64 + (order + 2**63)`` as ``decimal(38,0)``.
     """
 
@@ -117,8 +117,9 @@ def asof_join(left: DataFrame, right: DataFrame, *, left_id: str, left_key: str,
     ``payload`` columns of the matched right row (null where there is none).  With
     ``strict`` the right time must be earlier than the left time.  Right columns in
     ``payload`` may include ``right_time`` and ``right_order`` columns.  With
-    ``order_is_unique`` (one integral ``right_order`` column that identifies a right row at
-    a given time) and fixed-width payload columns, the summaries use hash aggregation.
+    ``order_is_unique`` (one integral, non-null ``right_order`` column that identifies a
+    right row at a given time) and fixed-width payload columns, the summaries use hash
+    aggregation.
     """
     if coarse_micros % fine_micros:
         raise ValueError("coarse bucket must be a whole number of fine buckets")
