@@ -19,18 +19,13 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(text, WHITE_SPACE), "")
 
 
-def row_key(doc_id: Column, text: Column) -> Column:
-    """Key of a row that is never null: equal only for rows with the same id and text.
+def keyed_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **more: Column) -> DataFrame:
+    """``docs`` reduced to ``doc_id``, the whole ``text``, the columns ``more`` and a ``row_key``.
 
-    Operators that take rows apart and join the parts again use it, so that null ids match
-    and two texts under one id stay apart.  Exact repeats of a row share a key and a result.
+    Other columns are left out, so their names cannot clash.  The key is never null and equal
+    only for rows that agree in all these columns: operators that take rows apart and join the
+    parts again use it, so null ids match and two texts under one id stay apart.
     """
-    return F.md5(F.concat(F.coalesce(doc_id.cast("string"), F.lit("null")), F.lit("\u001f"), text))
-
-
-def keyed_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` reduced to its id, whole text and row key; other columns are left out, so
-    none of their names can clash."""
-    text = whole_text(docs[text_column])
-    return docs.select(docs[id_column].alias("doc_id"), text.alias("text")).withColumn(
-        "row_key", row_key(F.col("doc_id"), F.col("text")))
+    kept = {"doc_id": docs[id_column], "text": whole_text(docs[text_column]), **more}
+    parts = [F.coalesce(F.col(name).cast("string"), F.lit("\u0000")) for name in kept]
+    return docs.select(*(c.alias(name) for name, c in kept.items())).withColumn("row_key", F.md5(F.concat_ws("\u001f", *parts)))
