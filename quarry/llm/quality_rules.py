@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.common import keyed_texts, split_words
+from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table
 
 MIN_WORDS = 50
@@ -18,57 +19,67 @@ MAX_REPEATED_PERCENT = 50   # words in repeated three-word windows
 MAX_LINE_DOCUMENTS = 50     # documents of a host that may share a line
 MIN_SHARE_LEFT = 0.3        # characters that must remain without the shared lines
 
-_SYMBOLS = "#*$%&|<>"
-_WHITE = " \t\n\u000b\f\r"
+_PLACE_BITS = 24            # of a window's key; texts of over 16 million words do not fit in a row
 
 
-def _sorted_windows(hashes: Column) -> Column:
-    """Three-word windows as (hash, place), sorted so that equal ones become neighbours."""
-    windows = F.transform(F.slice(hashes, F.lit(1), F.greatest(F.lit(0), F.size(hashes) - 2)), lambda h, i: F.struct(
-        F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)).alias("h"), i.alias("at")))
-    return F.sort_array(windows)
+def _repeated_words(windows: Column) -> Column:
+    """Number of words in three-word windows that occur twice or more.
 
+    ``windows`` has the hash of each window.  Where some are equal, the upper bits of each hash
+    are joined with the window's place and sorted as plain numbers, so equal windows become
+    neighbours; whole hashes decide whether neighbours are equal.
+    """
+    low = (1 << _PLACE_BITS) - 1
+    place = lambda key: key.bitwiseAND(F.lit(low)).cast("int")
+    hash_at = lambda keys, i: F.get(windows, place(F.get(keys, i)))
+    keys = F.sort_array(F.transform(windows, lambda h, i: h.bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long"))))
 
-def _repeated_places(windows: Column) -> Column:
-    """Places, in order, of the windows that occur twice or more."""
-    same = lambda w, i: (w["h"] == F.get(windows, i + 1)["h"]) | ((i > 0) & (w["h"] == F.get(windows, F.greatest(F.lit(0), i - 1))["h"]))
-    return F.sort_array(F.transform(F.filter(windows, lambda w, i: F.coalesce(same(w, i), F.lit(False))), lambda w: w["at"]))
-
+    def count(keys: Column) -> Column:
+        repeated = F.filter(keys, lambda key, i: F.coalesce(F.get(windows, place(key)) == hash_at(keys, i + 1), F.lit(False))
+                            | F.coalesce((i > 0) & (F.get(windows, place(key)) == hash_at(keys, F.greatest(i - 1, F.lit(0)))), F.lit(False)))
+        places = F.sort_array(F.transform(repeated, place))
+        return F.aggregate(places, F.struct(F.lit(-3).alias("last"), F.lit(0).alias("n")), lambda acc, at: F.struct(
+            at.alias("last"), (acc["n"] + F.least(F.lit(3), at - acc["last"])).alias("n")), lambda acc: acc["n"])
 
-def _union_length(places: Column) -> Column:
-    """Number of words under three-word windows that start at the sorted ``places``."""
-    return F.aggregate(places, F.struct(F.lit(-3).alias("last"), F.lit(0).alias("n")), lambda acc, at: F.struct(
-        at.alias("last"), (acc["n"] + F.least(F.lit(3), at - acc["last"])).alias("n")), lambda acc: acc["n"])
+    # transform over one row's keys binds them to a name, so that they are sorted once
+    counted = F.get(F.transform(F.array(keys), count), 0)
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), counted).otherwise(0)
 
 
 def text_measures(texts: DataFrame) -> DataFrame:
     """Add the per-text measures ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and
     ``n_repeat_words`` (all long) to ``texts``."""
-    text = F.col("text")
+    text, words = F.col("text"), F.col("_words")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return (texts.withColumn("_hashes", F.transform(split_words(text), lambda w: F.xxhash64(w)))
-            .withColumns({"_windows": _sorted_windows(F.col("_hashes")), "_lines": lines})
-            .withColumn("_places", _repeated_places(F.col("_windows")))
+    from_word = lambda k: F.slice("_hashes", F.lit(k), F.greatest(F.lit(0), F.size("_hashes") - 2))
+    pair = lambda a, b: F.xxhash64(a, b)
+    return (texts.withColumns({"_words": split_words(text), "_lines": lines})
+            .withColumn("_hashes", F.transform(words, lambda w: F.xxhash64(w)))
+            .withColumn("_windows", F.zip_with(F.zip_with(from_word(1), from_word(2), pair), from_word(3), pair))
             .withColumns({
-                "n_words": F.size("_hashes").cast("long"),
-                "word_chars": F.length(F.translate(text, _WHITE, "")).cast("long"),
-                "n_symbols": (F.length(text) - F.length(F.translate(text, _SYMBOLS, ""))).cast("long"),
+                "n_words": F.size(words).cast("long"),
+                "word_chars": F.length(F.concat_ws("", words)).cast("long"),
+                "n_symbols": (F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>]+", ""))).cast("long"),
                 "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-                "n_repeat_words": _union_length(F.col("_places")).cast("long")})
-            .drop("_hashes", "_windows", "_lines", "_places"))
+                "n_repeat_words": _repeated_words(F.col("_windows")).cast("long")})
+            .drop("_words", "_lines", "_hashes", "_windows"))
+
+
+def line_hashes(text: Column) -> Column:
+    """Hash and length of each line.  Case, digits, ASCII punctuation and white space make no
+    difference between lines."""
+    letters = lambda line: F.trim(F.regexp_replace(F.lower(line), r"[\x00-\x60\x7B-\x7F]+", " "))
+    return F.transform(F.split(text, "\n"), lambda line: F.struct(F.xxhash64(letters(line)).alias("line"), F.length(line).alias("chars")))
 
 
 def shared_line_chars(texts: DataFrame, max_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
     """Characters in lines above the limit, by ``row_key``; rows without such lines are left out.
 
-    Exact copies of a text count as one document.  Case, digits and runs of white space make no
-    difference between lines.
+    ``texts`` has ``row_key``, ``host``, ``copy`` (a hash of the text: exact copies count as one
+    document) and ``lines`` from :func:`line_hashes`.
     """
-    lines = (texts.select("row_key", "host", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-             .withColumn("chars", F.length("line"))
-             .withColumn("line", F.trim(F.regexp_replace(F.regexp_replace(F.lower("line"), r"[0-9]+", "0"), r"[\x20\x09-\x0D]+", " ")))
-             .filter(F.col("line") != "")
-             .withColumn("line", F.xxhash64("line")))
+    lines = (texts.select("row_key", "host", "copy", F.posexplode("lines").alias("at", "l"))
+             .select("row_key", "host", "copy", "at", "l.line", "l.chars").filter(F.col("line") != F.xxhash64(F.lit(""))))
     common = (lines.groupBy("host", "line").agg(F.count_distinct("copy").alias("n_documents"))
               .filter(F.col("n_documents") > max_documents).select("host", "line"))
     return (lines.join(common, ["host", "line"]).dropDuplicates(["row_key", "at"])
@@ -88,8 +99,11 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     texts = keyed_texts(docs, id_column, text_column, host=F.coalesce(docs[host_column].cast("string"), F.lit("")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     left = 1 - F.coalesce("shared_chars", F.lit(0)) / F.greatest("n_chars", F.lit(1))
-    measured = text_measures(texts).withColumn("n_chars", F.length("text")).drop("text", "host")
-    return (measured.join(shared_line_chars(texts, max_line_documents), "row_key", "left")
+    # The texts are read once; what follows needs only the measures and the hashes of lines.
+    checkpoint_root(docs.sparkSession)
+    measured = (text_measures(texts.withColumns({"lines": line_hashes(F.col("text")), "copy": F.xxhash64("text")}))
+                .withColumn("n_chars", F.length("text")).drop("text").checkpoint())
+    return (measured.drop("host", "copy", "lines").join(shared_line_chars(measured, max_line_documents), "row_key", "left")
             .withColumns({"base_failed": failed, "share_left": left})
             .withColumn("kept", ~F.col("base_failed") & (F.col("share_left") >= min_share_left)))
 
