@@ -111,13 +111,13 @@ def revealing_terms(texts: DataFrame, context_chars: int = CONTEXT_CHARS, min_sh
             .agg(F.max("disclosure").alias("disclosure")))
 
 
-def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row for each row of ``docs``: ``doc_id``, ``text``, ``base`` (spans of personal data)
-    and ``terms`` (spans of revealing terms with their ``disclosure``).
+def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row for each row of ``docs``: ``doc_id``, ``text``, the columns ``keep``, ``base``
+    (spans of personal data) and ``terms`` (spans of revealing terms with their ``disclosure``).
 
     A null text counts as empty; rows with a null id are kept; repeated rows get equal results.
     """
-    texts = add_personal_spans(keyed_texts(docs, id_column, text_column))
+    texts = add_personal_spans(keyed_texts(docs, id_column, text_column, **{name: docs[name] for name in keep}))
     terms = revealing_terms(texts).groupBy("row_key").agg(
         F.sort_array(F.collect_list(F.struct("start", "end", "value", "disclosure"))).alias("terms"))
     none = F.array().cast("array<struct<start:int,end:int,value:string,disclosure:double>>")
