@@ -62,18 +62,11 @@ def _blocks(fingerprint: Column) -> Column:
                      for k in range(RADIUS + 1)))
 
 
-def _numbered(shingles: Column) -> Column:
-    """Shingles with repeats told apart, so that set operations respect how often each occurs."""
-    ordered = F.sort_array(shingles)
+def _numbered(ordered: Column) -> Column:
+    """Sorted shingles with repeats told apart, so that set operations respect how often each occurs."""
     return F.transform(ordered, lambda s, i: F.xxhash64(s, i + 1 - F.array_position(ordered, s)))
 
 
-def weighted_similarity(a: Column, b: Column) -> Column:
-    """Jaccard similarity of two arrays of shingles, each weighted by its number of occurrences."""
-    shared = F.size(F.array_intersect(_numbered(a), _numbered(b)))
-    return shared / (F.size(a) + F.size(b) - shared)
-
-
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Benchmark passages in documents: ``doc_id``, ``item_id``, ``start_word``, ``n_words`` and
     ``similarity``, with the best place for each document and item.
@@ -85,24 +78,31 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_similarity: flo
     checkpoint_root(docs.sparkSession)
     items = (benchmark.select("item_id", _word_hashes(F.coalesce(benchmark["text"], F.lit(""))).alias("words")).distinct()
              .withColumn("item_shingles", _shingles(F.col("words"))).filter(F.size("item_shingles") > 0)
-             .select("item_id", "item_shingles", F.size("words").alias("length"), simhash(F.col("words")).alias("item_print")).checkpoint())
+             .withColumn("ordered", F.sort_array("item_shingles"))
+             .select("item_id", "item_shingles", _numbered(F.col("ordered")).alias("numbered"), F.size("words").alias("length"),
+                     simhash(F.col("words")).alias("item_print")).checkpoint())
     phrases = items.select("length", F.posexplode("item_shingles").alias("offset", "shingle")).distinct()
     phrases, _ = bounded_broadcast(phrases, _MAX_BROADCAST_ROWS)
-    texts = keyed_texts(docs).select("doc_id", "row_key", _word_hashes(F.col("text")).alias("words")).withColumn("shingles", _shingles(F.col("words")))
-    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.size("words") - F.col("length")))
-    windows = (texts.select("doc_id", "row_key", "words", F.posexplode("shingles").alias("at", "shingle")).join(phrases, "shingle")
-               .select("doc_id", "row_key", start.alias("start"), F.slice("words", start + 1, F.col("length")).alias("window"), "length")
-               .dropDuplicates(["row_key", "start", "length"])
-               .withColumn("print", simhash(F.col("window"))).checkpoint())
-    blocks, _ = bounded_broadcast(items.select("item_id", "item_print", "item_shingles", F.explode(_blocks(F.col("item_print"))).alias("block")),
+    texts = keyed_texts(docs).select("doc_id", "row_key", _word_hashes(F.col("text")).alias("words"))
+    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.col("size") - F.col("length")))
+    # Only keys and numbers go through the explosion; the few places found then fetch their words.
+    # (An outer explosion, because the filter Spark infers for an inner one computes all shingles again.)
+    places = (texts.select("row_key", F.size("words").alias("size"), _shingles(F.col("words")).alias("shingles"))
+              .select("row_key", "size", F.posexplode_outer("shingles").alias("at", "shingle")).join(phrases, "shingle")
+              .select("row_key", start.alias("start"), "length").distinct().checkpoint())
+    places, _ = bounded_broadcast(places, _MAX_BROADCAST_ROWS // 10)
+    windows = (texts.join(places, "row_key").select("doc_id", "start", F.slice("words", F.col("start") + 1, F.col("length")).alias("window"))
+               .withColumn("ordered", F.sort_array(_shingles(F.col("window"))))
+               .select("doc_id", "start", _numbered(F.col("ordered")).alias("own"), simhash(F.col("window")).alias("print")).checkpoint())
+    blocks, _ = bounded_broadcast(items.select("item_id", "item_print", F.col("numbered").alias("item_shingles"), F.explode(_blocks(F.col("item_print"))).alias("block")),
                                   _MAX_BROADCAST_ROWS // 50)
-    first_block = F.array_position(F.zip_with(_blocks(F.col("print")), _blocks(F.col("item_print")), lambda a, b: a == b), True)
-    near = (windows.withColumn("block", F.explode(_blocks(F.col("print")))).join(blocks, "block")
+    near = (windows.select("doc_id", "start", "print", "own", F.explode_outer(_blocks(F.col("print"))).alias("block")).join(blocks, "block")
             .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-            # a pair that agrees in several blocks is taken at the first of them
-            .filter(F.shiftright("block", _BLOCK_BITS) + 1 == first_block))
-    found = near.withColumn("similarity", weighted_similarity(_shingles(F.col("window")), F.col("item_shingles"))).filter(F.col("similarity") >= min_similarity)
-    best = F.max(F.struct("similarity", (-F.col("start")).alias("at"), F.size("window").alias("n_words"))).alias("best")
+            .dropDuplicates(["doc_id", "start", "own", "item_id"]).checkpoint())
+    # Jaccard similarity of the shingles, each weighted by its number of occurrences
+    shared = F.size(F.array_intersect("own", "item_shingles"))
+    found = near.withColumn("similarity", shared / (F.size("own") + F.size("item_shingles") - shared)).filter(F.col("similarity") >= min_similarity)
+    best = F.max(F.struct("similarity", (-F.col("start")).alias("at"), (F.size("own") + SHINGLE_WORDS - 1).alias("n_words"))).alias("best")
     return (found.groupBy("doc_id", "item_id").agg(best)
             .select("doc_id", "item_id", (-F.col("best.at")).alias("start_word"), "best.n_words", "best.similarity"))
 

@@ -100,7 +100,8 @@ def revealing_terms(texts: DataFrame, context_chars: int = CONTEXT_CHARS, min_sh
               .filter(F.col("n_witnesses") >= min_shared).drop("n_witnesses"))
     holders = near.groupBy("entity").agg(F.count_distinct("row_key").alias("n_entity"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))
-    spread = texts.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
+    # Outer, because the filter Spark infers for an inner explosion searches all texts again.
+    spread = texts.select(F.explode_outer(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
     total = texts.agg(F.count(F.lit(1)).alias("n_texts"))
     pmi = F.log(F.col("n_texts") * F.col("n_both") / (F.col("n_entity") * F.greatest("n_word", "n_both")))
     telling = (shared.join(holders, "entity").join(spread, "word").crossJoin(F.broadcast(total))     # one row
