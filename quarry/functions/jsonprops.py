@@ -14,14 +14,27 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A number outside string literals, after anything else since the last match.
+_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_NEXT_NUMBER = r"""\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(""" + _NUMBER + ")"
+_MARK = "\ue000"
+
+
+def _objects(text: Column) -> Column:
+    """The text and an end mark parsed as an array of two objects; anything after a complete
+    object breaks the array."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"#end":1}]')), "array<map<string,string>>", STRICT_JSON)
+
+
 def is_json_object(c: Column | str) -> Column:
-    """True when the text parses as a JSON object, false otherwise (also for null text).
+    """True when the whole text parses as a JSON object, false otherwise (also for null text).
 
-    Parsing into a map yields null for arrays, scalars, truncated text and the lenient forms
-    (single quotes, unquoted names, NaN) that strict JSON does not allow.  Text after a
-    complete object is not looked at.
+    Arrays, scalars, truncated text, text after the object and the lenient forms (single
+    quotes, unquoted names, NaN) are no objects.
     """
-    return F.coalesce(top_level_entries(c).isNotNull(), F.lit(False))
+    parsed = _objects(_col(c))
+    valid = (F.size(parsed) == 2) & F.get(parsed, 0).isNotNull() & F.map_contains_key(F.get(parsed, 1), "#end")
+    return F.coalesce(valid, F.lit(False))
 
 
 def props_valid(c: Column | str) -> Column:
@@ -33,8 +46,14 @@ def props_valid(c: Column | str) -> Column:
 def top_level_entries(c: Column | str) -> Column:
     """Map of top-level key to value text of a JSON object; null when not an object.
 
-    Parsing into ``map<string,string>`` keeps strings without quotes, integers and booleans
-    as written, nested objects and arrays as compact JSON, and JSON null as null.  Fractional
-    numbers come back in their shortest double form (``1.50`` as ``1.5``).
+    Strings come without quotes, numbers and booleans as written, nested objects and arrays as
+    compact JSON, and JSON null as null.  When a key repeats, its last value counts.  Spark
+    would render ``1.50`` as ``1.5``, so numbers are turned into marked strings for the parse.
     """
-    return F.from_json(_col(c), "map<string,string>", STRICT_JSON)
+    text = _col(c)
+    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    entries = F.map_entries(F.get(_objects(marked), 0))
+    last = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"]))
+    plain = F.transform(last, lambda e: F.struct(e["key"].alias("key"), F.regexp_replace(
+        e["value"], f'"?{_MARK}({_NUMBER}){_MARK}"?', "$1").alias("value")))
+    return F.when(is_json_object(text), F.map_from_entries(plain))

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quarry.functions.timecalc import epoch_micros
 from quarry.sources.tables import WEB_EVENTS_SCHEMA
 
 
@@ -21,33 +19,10 @@ def read_event_stream(spark: SparkSession, landing: str, max_files_per_trigger:
     return r.parquet(landing)
 
 
-def utc_timestamp(col: str):
-    """A wall-clock (``TIMESTAMP_NTZ``) column as a ``TIMESTAMP`` read as UTC, whatever the
-    session time zone (watermarks need ``TIMESTAMP``)."""
-    return F.timestamp_micros(epoch_micros(col))
+def drop_replays(events: DataFrame) -> DataFrame:
+    """Keep each event of the stream once, however late or often it is delivered.
 
-
-def wall_clock(col: str):
-    """The inverse of :func:`utc_timestamp`: a ``TIMESTAMP`` back to its UTC wall-clock value."""
-    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + F.make_dt_interval(
-        secs=(F.unix_micros(F.col(col)) / F.lit(1_000_000)).cast("decimal(18,6)"))
-
-
-def arrival_time(col: str = "ingest_ts"):
-    """The collector's receive time as a ``TIMESTAMP``, for the replay watermark."""
-    return utc_timestamp(col)
-
-
-def drop_replays(events: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Remove replayed deliveries from the event stream.
-
-    Replays are exact copies, so they share the receive time as well as the event id.  The
-    deduplication key includes the receive time and a watermark on it lets Spark forget ids
-    older than ``delay`` behind the newest receive time, so the state stays bounded while
-    every event, however late its event time, is kept once.  Files must arrive roughly in
-    receive order: a row whose receive time is more than ``delay`` behind the newest one
-    already processed counts as late and is dropped by Spark.
+    Every event id is kept as state for all time, so no event is ever taken for too late; use
+    the RocksDB state store, which keeps them on disk.
     """
-    return (events.withColumn("_arrival", arrival_time())
-            .withWatermark("_arrival", delay)
-            .dropDuplicates(["event_id", "_arrival"]))
+    return events.dropDuplicates(["event_id"])

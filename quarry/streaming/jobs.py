@@ -28,7 +28,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from quarry.functions.text import lower_code
 from quarry.plans.ingest import CLEAN_EVENTS_SCHEMA, QUARANTINE_SCHEMA, clean_rows, quarantine_rows, validate_events
 from quarry.sources.tables import WEB_EVENTS_SCHEMA
-from quarry.streaming.events import drop_replays, read_event_stream, utc_timestamp, wall_clock
+from quarry.streaming.events import drop_replays, read_event_stream
 from quarry.streaming.sessions import SESSION_PIECE_SCHEMA, SESSION_STATE_SCHEMA, session_updater
 from quarry.streaming.sinks import changelog_writer, read_latest
 
@@ -111,28 +111,14 @@ _WINDOW_USERS_SCHEMA = T.StructType([
     T.StructField("event_type", T.StringType()), T.StructField("n_users", T.LongType())])
 
 
-def _windowed(spark: SparkSession, landing: str, max_files: int | None, size: str, slide: str | None,
-              allowed_lateness: str | None) -> DataFrame:
+def _windowed(spark: SparkSession, landing: str, max_files: int | None, size: str, slide: str | None) -> DataFrame:
     """Deduplicated events with their window ``w`` (wall-clock start and end) and type."""
-    if allowed_lateness is None:
-        ev = _events(spark, landing, max_files)
-        win = F.window("event_ts", size, slide) if slide else F.window("event_ts", size)
-        return ev.select(win.alias("w"), lower_code("event_type").alias("event_type"), "user_id")
-    # One watermark per query: on event time.  Replays share their event time, so the replay
-    # removal is keyed on it too and its state is bounded by the same watermark.  The
-    # watermark needs a TIMESTAMP column; window bounds are turned back into wall-clock values.
-    timed = (read_event_stream(spark, landing, max_files)
-             .withColumn("_event_time", utc_timestamp("event_ts"))
-             .withWatermark("_event_time", allowed_lateness)
-             .dropDuplicates(["event_id", "_event_time"]))
-    win = F.window("_event_time", size, slide) if slide else F.window("_event_time", size)
-    return timed.select(win.alias("_w"), lower_code("event_type").alias("event_type"), "user_id").select(
-        F.struct(wall_clock("_w.start").alias("start"), wall_clock("_w.end").alias("end")).alias("w"),
-        "_w", "event_type", "user_id")
+    win = F.window("event_ts", size, slide) if slide else F.window("event_ts", size)
+    return _events(spark, landing, max_files).select(win.alias("w"), lower_code("event_type").alias("event_type"), "user_id")
 
 
 def start_window_counts(spark: SparkSession, landing: str, out: str, checkpoint: str, *, size: str = "1 hour",
-                        slide: str | None = None, with_users: bool = False, allowed_lateness: str | None = None,
+                        slide: str | None = None, with_users: bool = False,
                         max_files_per_trigger: int | None = None, trigger: dict | None = None) -> list[StreamingQuery]:
     """Distinct events (and optionally distinct accounts) per event-time window and type.
 
@@ -140,27 +126,23 @@ def start_window_counts(spark: SparkSession, landing: str, out: str, checkpoint:
     cannot count distinct values, so accounts are counted by a second query that first
     drops repeated (window, type, account) rows and then counts rows per window and type.
 
-    By default every event counts however late it arrives, so window state is kept for all
-    time.  ``allowed_lateness`` (an interval such as ``"2 days"``) opts into an event-time
-    watermark instead: windows older than the newest event time minus the lateness are
-    dropped from the state, and events arriving later than that are ignored.
+    Every event counts however late it arrives, so window state is kept for all time.
     """
-    keys = ["_w", "event_type"] if allowed_lateness else ["w", "event_type"]
-    carry = [F.first("w").alias("w")] if allowed_lateness else []
+    keys = ["w", "event_type"]
 
     def out_cols(n: str):
         return [F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_type", n]
 
-    win = _windowed(spark, landing, max_files_per_trigger, size, slide, allowed_lateness)
-    counts = (win.groupBy(*keys).agg(*carry, F.count(F.lit(1)).alias("n_events"))
+    win = _windowed(spark, landing, max_files_per_trigger, size, slide)
+    counts = (win.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_events"))
               .select(*out_cols("n_events")))
     queries = [_start(counts.writeStream.outputMode("update").foreachBatch(changelog_writer(f"{out}/events")),
                       f"{checkpoint}/events", trigger)]
     if with_users:
-        users = (_windowed(spark, landing, max_files_per_trigger, size, slide, allowed_lateness)
+        users = (_windowed(spark, landing, max_files_per_trigger, size, slide)
                  .where(F.col("user_id").isNotNull())
                  .dropDuplicates([*keys, "user_id"])
-                 .groupBy(*keys).agg(*carry, F.count(F.lit(1)).alias("n_users"))
+                 .groupBy(*keys).agg(F.count(F.lit(1)).alias("n_users"))
                  .select(*out_cols("n_users")))
         queries.append(_start(users.writeStream.outputMode("update").foreachBatch(changelog_writer(f"{out}/users")),
                               f"{checkpoint}/users", trigger))
@@ -206,31 +188,18 @@ def read_user_running_count(spark: SparkSession, out: str) -> DataFrame:
 # Sessions -------------------------------------------------------------------------------
 
 def start_sessions(spark: SparkSession, landing: str, out: str, checkpoint: str, *, gap_minutes: int = 30,
-                   allowed_lateness: str | None = None, max_files_per_trigger: int | None = None,
+                   max_files_per_trigger: int | None = None,
                    trigger: dict | None = None) -> StreamingQuery:
     """Per-account session pieces per day (events less than ``gap_minutes`` apart), kept as
     state; :func:`read_sessions` stitches them into sessions.
 
-    By default every event counts however late, so each account-day keeps its state.
-    ``allowed_lateness`` opts into an event-time watermark: events later than it are ignored
-    and an account-day's state is dropped once the watermark has passed that day.
+    Every event counts however late it arrives, so each account-day keeps its state.
     """
     gap_us = gap_minutes * 60 * 1_000_000
-    if allowed_lateness is None:
-        ev = _events(spark, landing, max_files_per_trigger)
-        timeout = GroupStateTimeout.NoTimeout
-    else:
-        ev = (read_event_stream(spark, landing, max_files_per_trigger)
-              .withColumn("_event_time", utc_timestamp("event_ts"))
-              .withWatermark("_event_time", allowed_lateness)
-              .dropDuplicates(["event_id", "_event_time"]))
-        timeout = GroupStateTimeout.EventTimeTimeout
-    # The watermarked column stays in the input of the stateful step (Spark requires it there).
-    extra = ["_event_time"] if allowed_lateness is not None else []
-    ev = ev.where(F.col("user_id").isNotNull()).select("user_id", F.to_date("event_ts").alias("day"), "event_ts", *extra)
+    ev = (_events(spark, landing, max_files_per_trigger).where(F.col("user_id").isNotNull())
+          .select("user_id", F.to_date("event_ts").alias("day"), "event_ts"))
     pieces = ev.groupBy("user_id", "day").applyInPandasWithState(
-        session_updater(gap_us, expire=allowed_lateness is not None), SESSION_PIECE_SCHEMA, SESSION_STATE_SCHEMA,
-        "update", timeout)
+        session_updater(gap_us), SESSION_PIECE_SCHEMA, SESSION_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     return _start(pieces.writeStream.outputMode("update").foreachBatch(changelog_writer(out)), checkpoint, trigger)
 
 

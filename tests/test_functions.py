@@ -67,11 +67,18 @@ def test_top_level_entries_render_values_as_text(spark):
     assert m == {"a": "1", "B": "x", "n": None, "o": '{"k":[1,2]}', "t": "true"}
 
 
-@pytest.mark.xfail(strict=True, reason="Spark's JSON reader renders a fractional number in its double "
-                                      "form (1.50 becomes 1.5), not as written")
-def test_top_level_entries_keep_fractional_numbers_as_written(spark):
-    df = spark.createDataFrame([('{"f": 1.50}',)], "p string")
-    assert df.select(top_level_entries("p").alias("m")).first().m == {"f": "1.50"}
+def test_top_level_entries_keep_numbers_as_written(spark):
+    text = '{"f": 1.50, "e": 1e5, "s": "7.10 \\" 1.0", "o": {"x": [2.10, -3]}, "m": "a\ue000b", "a": 1, "a": 2, "k1": 0}'
+    df = spark.createDataFrame([(text,)], "p string")
+    assert df.select(top_level_entries("p").alias("m")).first().m == {
+        "f": "1.50", "e": "1e5", "s": '7.10 " 1.0', "o": '{"x":[2.10,-3]}', "m": "a\ue000b", "a": "2", "k1": "0"}
+
+
+def test_text_after_an_object_is_not_valid(spark):
+    bad = ['{"a":1} x', '{"a":1}}', '{"a":1}]', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '', '[]', '{"a":1', '{"a":1},']
+    df = spark.createDataFrame([(t,) for t in bad], "p string")
+    for r in df.select(is_json_object("p").alias("ok"), top_level_entries("p").alias("m"), props_valid("p").alias("valid")).collect():
+        assert (r.ok, r.m, r.valid) == (False, None, False)
 
 
 def test_description_chunks_rejoin_to_all_words(spark, data_dir):
