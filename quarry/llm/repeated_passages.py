@@ -99,12 +99,13 @@ def _without_windows(lists: pd.Series, starts: pd.Series) -> pd.Series:
 
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """Windows to remove, for texts with any: ``id``, ``copy`` (hash of the text), ``whole`` (all
-    of it goes) and ``starts``.  ``texts`` has ``id``, ``copy`` and ``words``."""
+    of it goes) and ``starts``.  ``texts`` has ``id``, ``copy`` and ``text``."""
     checkpoint_root(texts.sparkSession)
-    hashed = lambda rows: rows.withColumn("words", F.transform("words", lambda w: F.hash(w)))
+    # Texts are split after each shuffle: they are far smaller than arrays of their words.
+    hashed = lambda rows: rows.withColumn("words", F.transform(split_words(F.col("text")), lambda w: F.hash(w)))
     choose = F.pandas_udf(_choose, "places array<int>, phrases array<long>")
-    chosen = (hashed(texts.filter(F.size("words") >= WINDOW)).select("id", "copy", choose("words").alias("c"))
-              .select("id", "copy", "c.places", "c.phrases").checkpoint())
+    chosen = (hashed(texts).select("id", "copy", choose("words").alias("c"))
+              .select("id", "copy", "c.places", "c.phrases").filter(F.size("places") > 0).checkpoint())
     # Of exact copies the first stands for all; the others go as a whole.
     firsts = chosen.groupBy("copy").agg(F.min("id").alias("first_id"))
     ranked = chosen.join(firsts, "copy")
@@ -131,11 +132,10 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     Rows with a null id count as the last ones; rows that share an id never affect each other.
     Null texts and texts of fewer than 50 words lose nothing.
     """
-    words = split_words(whole_text(docs[text_column]))
-    texts = (docs.select(docs[id_column].alias("doc_id"), F.coalesce(docs[id_column], F.lit(_NO_ID)).alias("id"), words.alias("words"))
-             .withColumn("copy", F.xxhash64("words")))
+    texts = (docs.select(docs[id_column].alias("doc_id"), F.coalesce(docs[id_column], F.lit(_NO_ID)).alias("id"),
+                         whole_text(docs[text_column]).alias("text")).withColumn("copy", F.xxhash64("text")))
     cut = F.pandas_udf(_without_windows, "array<string>")
-    found = texts.join(repeated_windows(texts.drop("doc_id")), ["id", "copy"], "left")
+    found = texts.join(repeated_windows(texts.drop("doc_id")), ["id", "copy"], "left").withColumn("words", split_words(F.col("text")))
     rest = found.filter("starts IS NULL OR whole").select("doc_id", F.size("words").alias("n_words"), F.when(
         F.coalesce("whole", F.lit(False)), F.array().cast("array<string>")).otherwise(F.col("words")).alias("kept"))
     return rest.union(found.filter("NOT whole").select("doc_id", F.size("words"), cut("words", "starts")))
