@@ -9,7 +9,8 @@ compared exactly.
 
 Exact copies are one node from the start.  In a bucket of up to ``LEADERS`` texts all are
 compared.  In a larger one each text is compared with about that many leaders; texts that
-match none go on to a round with more leaders, until all have matched or met each other.
+match none, in any bucket, go on to a round with more leaders, until all have matched or met
+each other.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from quarry.sources.tables import read_table
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 5
-LEADERS = 8
+LEADERS = 4
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -135,10 +136,9 @@ def similar_pairs(texts: DataFrame, buckets: DataFrame, min_similarity: float =
         found = (pairs.join(side("a"), "a").join(side("b"), "b").filter(similarity("a_words", "b_words") >= min_similarity)
                  .select("a", "b").checkpoint())
         links = found if links is None else links.union(found)
-        # Go on with the members that no leader of their bucket matched.
-        either = found.union(found.select("b", "a")).toDF("node", "leader")
-        matched = met.filter("draw > limit").join(either, ["node", "leader"], "left_semi").select("bucket", "node").distinct()
-        open_rows = members.filter("draw > limit").select("bucket", "node").join(matched, ["bucket", "node"], "left_anti")
+        # Go on with the texts that no leader matched.
+        matched = found.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        open_rows = members.filter("draw > limit").select("bucket", "node").join(matched, "node", "left_anti")
         leaders *= 4
 
 
