@@ -112,11 +112,11 @@ def _similarities(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([weighted_jaccard(a, b) for a, b in zip(left, right)], dtype="float64")
 
 
-
 def similar_pairs(texts: DataFrame, buckets: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Pairs of nodes (``a``, ``b``) that share a bucket and are similar enough.
 
-    ``texts`` has ``node`` and ``words``, ``buckets`` has ``bucket`` and ``node``.
+    ``texts`` has ``node`` and ``words``, ``buckets`` has ``bucket``, ``node`` and ``weight`` (the
+    number of shingles).  Texts whose weights alone rule out the similarity are never paired.
     """
     similarity, links = F.pandas_udf(_similarities, "double"), None
     open_rows, leaders = buckets, LEADERS
@@ -128,17 +128,17 @@ def similar_pairs(texts: DataFrame, buckets: DataFrame, min_similarity: float =
         members = drawn.join(groups, "bucket").checkpoint()
         if members.isEmpty():
             return links if links is not None else texts.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-        led = members.filter("draw <= limit").select("bucket", F.col("node").alias("leader"), F.col("draw").alias("leader_draw"))
-        met = members.join(led, "bucket").filter("node <> leader")
-        pairs = (met.filter("draw > limit OR node < leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-                 .distinct())
+        led = members.filter("draw <= limit").select("bucket", F.col("node").alias("leader"), F.col("weight").alias("leader_weight"))
+        alike = F.least("weight", "leader_weight") >= min_similarity * F.greatest("weight", "leader_weight")
+        met = members.join(led, "bucket").filter("node <> leader AND (draw > limit OR node < leader)").filter(alike)
+        pairs = met.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
         side = lambda name: texts.select(F.col("node").alias(name), F.col("words").alias(f"{name}_words"))
         found = (pairs.join(side("a"), "a").join(side("b"), "b").filter(similarity("a_words", "b_words") >= min_similarity)
                  .select("a", "b").checkpoint())
         links = found if links is None else links.union(found)
         # Go on with the texts that no leader matched.
         matched = found.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        open_rows = members.filter("draw > limit").select("bucket", "node").join(matched, "node", "left_anti")
+        open_rows = members.filter("draw > limit").select("bucket", "node", "weight").join(matched, "node", "left_anti")
         leaders *= 4
 
 
@@ -156,8 +156,9 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     words = split_words(whole_text(docs[text_column]))
     rows = docs.select(docs[id_column].alias("doc_id"), words.alias("list")).withColumn("node", F.md5(F.concat_ws(" ", "list")))
     hashed = rows.select("doc_id", "node", F.transform("list", lambda w: F.hash(w)).alias("words"))
-    keys = hashed.select("doc_id", "node", F.pandas_udf(_band_keys, "array<long>")("words").alias("bands")).checkpoint()
-    buckets = keys.select("node", F.explode("bands").alias("bucket")).distinct()
+    weight = F.greatest(F.lit(1), F.size("words") - (SHINGLE_WORDS - 1))
+    keys = hashed.select("doc_id", "node", weight.alias("weight"), F.pandas_udf(_band_keys, "array<long>")("words").alias("bands")).checkpoint()
+    buckets = keys.select("node", "weight", F.explode("bands").alias("bucket")).distinct()
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
     buckets = buckets.join(shared, "bucket").checkpoint()
     texts = (hashed.select("node", "words").join(buckets.select("node").distinct(), "node", "left_semi")
