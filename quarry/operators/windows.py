@@ -5,25 +5,25 @@ large share of the rows, that task does most of the work, so these operators spl
 rows by a second column and carry what earlier splits contribute through a small summary:
 
 * ranks split a key by the ranked value: per ``(key, value)`` counts are prefix-summed over
-  the key's distinct values (a key has far fewer distinct values than rows), and only ties
+  the key's distinct values (money amounts, so bounded by the possible amounts), and only ties
   are numbered in a window of their own;
 * running totals split a key by time slot (an hour by default): a window per
   ``(key, slot)`` gives the total within the slot, and the per-slot totals, prefix-summed
   over the key's active slots, give the offset;
-* trailing totals over a time span are the difference of two running totals, the second one
-  looked up with the bucketed as-of join.
+* trailing totals over a time span split a key into slots of that span, each with a copy of
+  the slot before.
 
-The final joins are on the same ``(key, split)`` columns the windows were partitioned by,
+The final joins of ranks and running totals are on the same ``(key, split)`` columns the windows were partitioned by,
 so Spark reuses that partitioning instead of shuffling the rows again.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.timecalc import HOUR_MICROS, time_bucket
-from quarry.operators.asof import asof_join
+from quarry.functions.timecalc import HOUR_MICROS, epoch_micros, time_bucket
 
 
 def rank_by_value_desc(df: DataFrame, *, key: str, value: str, tiebreak: str, buckets: int = 4) -> DataFrame:
@@ -97,29 +97,22 @@ def running_total(df: DataFrame, *, key: str, time: str, tiebreak: str, value: s
     return out.drop("_day", "_ps", "_pn", "_pnn", "_os", "_on", "_onn")
 
 
-def trailing_total(df: DataFrame, *, key: str, time: str, row_id: str, value: str, span: str) -> DataFrame:
+def trailing_total(df: DataFrame, *, key: str, time: str, value: str, span: str) -> DataFrame:
     """Add ``trail_sum`` and ``trail_n`` over the rows of the same key with time in
     ``[time - span, time]`` (both ends included, ties at either end counting).
 
-    ``span`` is an interval literal such as ``'7 days'``; ``row_id`` must be unique.  The
-    total is a running total up to ``time`` minus the running total of the last row before
-    ``time - span``, found with the bucketed as-of join, so no window spans a whole key.
-    Rows with a null key or time are dropped.
+    ``span`` is a length of time such as ``'7 days'``.  Time is cut into slots of that length
+    and each row is copied into the next slot, so a window over one slot sees all it needs: one
+    shuffle, no join, and no task holds more than two spans of a key.  Rows with a null key or
+    time are dropped.
     """
-    cum = running_total(df, key=key, time=time, tiebreak=row_id, value=value, include_ties=True, prefix="_c")
-    timeline = cum.select(F.col(key).alias("_k"), F.col(time).alias("_t"), F.col(row_id).alias("_rid"),
-                          F.col("_c_sum").alias("_before_sum"), F.col("_c_n").alias("_before_n"),
-                          F.col("_c_nn").alias("_before_nn"))
-    probes = cum.withColumn("_start", F.col(time) - F.expr(f"INTERVAL {span}"))
-    looked = asof_join(probes, timeline, left_id=row_id, left_key=key, right_key="_k", left_time="_start",
-                       right_time="_t", right_order=["_rid"], payload=["_before_sum", "_before_n", "_before_nn"],
-                       strict=True, order_is_unique=True)
-    sum_type = cum.schema["_c_sum"].dataType
-    nn = F.col("_c_nn") - F.coalesce("_before_nn", F.lit(0))
-    out = (looked.withColumn("trail_n", F.col("_c_n") - F.coalesce("_before_n", F.lit(0)))
-           .withColumn("trail_sum", F.when(nn > 0, (F.coalesce("_c_sum", F.lit(0)) - F.coalesce("_before_sum", F.lit(0)))
-                                           .cast(sum_type))))
-    return out.drop("_start", "_c_sum", "_c_n", "_c_nn", "_before_sum", "_before_n", "_before_nn")
+    micros = pd.Timedelta(span).value // 1000
+    own = time_bucket(time, micros)
+    rows = (df.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+            .withColumns({"_at": epoch_micros(time), "_own": own, "_slot": F.explode(F.array(own, own + 1))}))
+    trail = Window.partitionBy(key, "_slot").orderBy("_at").rangeBetween(-micros, Window.currentRow)
+    return (rows.withColumns({"trail_sum": F.sum(value).over(trail), "trail_n": F.count(F.lit(1)).over(trail)})
+            .where("_slot = _own").drop("_at", "_own", "_slot"))
 
 
 def neighbour_times(df: DataFrame, *, key: str, time: str, tiebreak: str,

@@ -1,12 +1,13 @@
-"""Shop analytics across events and orders: product view-to-order conversion and monthly
-cohort retention."""
+"""Shop analytics across events and orders: product view-to-order conversion, monthly
+cohort retention, abandoned carts and the time between an account's orders."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.jsonprops import top_level_entries
+from quarry.functions.timecalc import DAY_MICROS, epoch_micros, time_bucket
 from quarry.operators.dedup import distinct_rows
 from quarry.plans.common import order_lines, shop_orders, typed_events
 
@@ -92,3 +93,64 @@ SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, m.month) AS INTEGE
 FROM m JOIN c USING (shopper_id)
 GROUP BY 1, 2
 """
+
+
+def cart_abandonment(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: accounts that added to cart, and those of them that did not purchase within the
+    24 hours after one of these events.
+
+    Purchases are copied into the day before, so a window over one day of an account sees every
+    purchase that counts; replays change neither result.
+    """
+    day = time_bucket("event_ts", DAY_MICROS)
+    ev = (typed_events(spark, root, "user_id", "event_ts", "event_type")
+          .where(F.col("user_id").isNotNull() & F.col("event_type").isin("add_to_cart", "purchase"))
+          .select("user_id", epoch_micros("event_ts").alias("at"), (F.col("event_type") == "purchase").alias("purchase"),
+                  F.explode(F.when(F.col("event_type") == "purchase", F.array(day - 1, day)).otherwise(F.array(day))).alias("day")))
+    next_day = Window.partitionBy("user_id", "day").orderBy("at").rangeBetween(Window.currentRow, DAY_MICROS)
+    carts = ev.withColumn("bought", F.max("purchase").over(next_day)).where(~F.col("purchase"))
+    accounts = carts.groupBy("day", "user_id").agg(F.min("bought").alias("always_bought"))
+    return (accounts.groupBy(F.date_from_unix_date(F.col("day").cast("int")).alias("event_date"))
+            .agg(F.count(F.lit(1)).alias("carters"), F.count_if(~F.col("always_bought")).alias("abandoners")))
+
+
+CART_ABANDONMENT_SQL = """
+WITH e AS (SELECT DISTINCT user_id, event_ts, lower(trim(event_type, ' ' || chr(9))) AS kind
+           FROM web_events WHERE user_id IS NOT NULL),
+     c AS (SELECT a.user_id, a.event_ts, count(p.event_ts) = 0 AS abandoned
+           FROM e a LEFT JOIN (SELECT * FROM e WHERE kind = 'purchase') p
+             ON p.user_id = a.user_id AND p.event_ts >= a.event_ts AND p.event_ts <= a.event_ts + INTERVAL 24 HOUR
+           WHERE a.kind = 'add_to_cart' GROUP BY 1, 2)
+SELECT CAST(event_ts AS DATE) AS event_date, count(DISTINCT user_id) AS carters,
+       count(DISTINCT user_id) FILTER (WHERE abandoned) AS abandoners
+FROM c GROUP BY 1
+"""
+
+
+def repeat_purchase_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per account with two orders or more: calendar days between consecutive orders, and their median.
+
+    Orders are counted per account and date first (combined map-side), so a busy account is
+    gathered as one row a day.
+    """
+    dates = (shop_orders(spark, root).where(F.col("shopper_id").isNotNull())
+             .groupBy("shopper_id", F.to_date("placed_at").alias("date")).agg(F.count(F.lit(1)).cast("int").alias("n")))
+    days = dates.groupBy("shopper_id").agg(F.sort_array(F.collect_list(F.struct("date", "n"))).alias("days"))
+    since_last = lambda day, i: F.when(i > 0, F.array(F.date_diff(day["date"], F.get("days", i - 1)["date"]))).otherwise(
+        F.array().cast("array<int>"))
+    gaps = F.flatten(F.transform("days", lambda day, i: F.concat(since_last(day, i), F.array_repeat(F.lit(0), day["n"] - 1))))
+    middle = lambda at: F.get("ordered", F.floor(at).cast("int"))
+    return (days.select("shopper_id", gaps.alias("gaps_days")).where(F.size("gaps_days") > 0)
+            .withColumn("ordered", F.sort_array("gaps_days"))
+            .select("shopper_id", "gaps_days", ((middle((F.size("ordered") - 1) / 2) + middle(F.size("ordered") / 2)) / 2)
+                    .alias("median_gap_days")))
+
+
+REPEAT_PURCHASE_GAPS_SQL = """
+WITH g AS (SELECT shopper_id, placed_at, order_id,
+                  datediff('day', lag(CAST(placed_at AS DATE)) OVER w, CAST(placed_at AS DATE)) AS gap
+           FROM shop_orders WHERE shopper_id IS NOT NULL
+           WINDOW w AS (PARTITION BY shopper_id ORDER BY placed_at, order_id))
+SELECT shopper_id, list(CAST(gap AS INTEGER) ORDER BY placed_at, order_id) AS gaps_days, median(gap) AS median_gap_days
+FROM g WHERE gap IS NOT NULL GROUP BY 1
+"""

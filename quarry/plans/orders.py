@@ -318,7 +318,7 @@ def trailing_week_spend(spark: SparkSession, root: str) -> DataFrame:
     """For each order, the account's order count and total over the 7 days ending at it."""
     o = shop_orders(spark, root).where(F.col("shopper_id").isNotNull()).select(
         "order_id", "shopper_id", "placed_at", "total_amount")
-    t = trailing_total(o, key="shopper_id", time="placed_at", row_id="order_id", value="total_amount", span="7 days")
+    t = trailing_total(o, key="shopper_id", time="placed_at", value="total_amount", span="7 days")
     return t.select("order_id", "shopper_id", F.col("trail_n").alias("week_orders"), F.col("trail_sum").alias("week_total"))
 
 

@@ -180,7 +180,7 @@ def test_running_total_matches_brute_force(spark, orders_rows, ties):
 def test_trailing_total_matches_brute_force(spark, orders_rows):
     df = spark.createDataFrame(orders_rows, "id long, k long, t timestamp_ntz, v decimal(12,2)")
     got = {r.id: (r.trail_sum, r.trail_n) for r in
-           trailing_total(df, key="k", time="t", row_id="id", value="v", span="2 days").collect()}
+           trailing_total(df, key="k", time="t", value="v", span="2 days").collect()}
     for i, k, t, _ in orders_rows:
         if k is None:
             continue

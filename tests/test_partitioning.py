@@ -27,8 +27,7 @@ def _layouts(df):
 OPS = {
     "rank": lambda o: rank_by_value_desc(o, key="shopper_id", value="total_amount", tiebreak="order_id"),
     "running": lambda o: running_total(o, key="shopper_id", time="placed_at", tiebreak="order_id", value="total_amount"),
-    "trailing": lambda o: trailing_total(o, key="shopper_id", time="placed_at", row_id="order_id",
-                                         value="total_amount", span="7 days"),
+    "trailing": lambda o: trailing_total(o, key="shopper_id", time="placed_at", value="total_amount", span="7 days"),
     "neighbours": lambda o: neighbour_times(o, key="shopper_id", time="placed_at", tiebreak="order_id"),
     "asof_self": lambda o: asof_join(o, o.select(F.col("shopper_id").alias("k"), F.col("placed_at").alias("t"),
                                                  F.col("order_id").alias("prev_id")),

@@ -55,3 +55,8 @@ def test_clean_ingest_shuffles_once(spark, data_dir):
 def test_replay_removal_hash_aggregates(spark, data_dir):
     ops = _ops(_plan(events.event_props_entries(spark, f"{data_dir}/sf0.01")))
     assert "HashAggregate" in ops and "SortAggregate" not in ops
+
+
+def test_trailing_week_needs_one_shuffle_and_no_join(spark, data_dir):
+    ops = _ops(_plan(orders.trailing_week_spend(spark, f"{data_dir}/sf0.01")))
+    assert ops.count("Exchange") == 1 and not any("Join" in o for o in ops)

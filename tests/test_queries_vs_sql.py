@@ -28,7 +28,7 @@ JOBS = sorted(_jobs(), key=lambda j: j[0])
 
 # DuckDB type names and the Spark types they correspond to.
 DUCK_TO_SPARK = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "DATE": "date",
-                 "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean", "BIGINT[]": "array<bigint>"}
+                 "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean", "BIGINT[]": "array<bigint>", "INTEGER[]": "array<int>"}
 
 
 def _spark_type(duck_type) -> str:
@@ -40,8 +40,6 @@ def _spark_type(duck_type) -> str:
 @pytest.mark.parametrize("name,fn,sql", JOBS, ids=[j[0] for j in JOBS])
 def test_job_matches_sql(spark, data_dir, scale, name, fn, sql):
     folder = f"{data_dir}/{scale}"
-    if name == "revenue_by_region_year" and scale == "odd":
-        pytest.skip("covered at sf0.01 with the published totals")
     df = fn(spark, folder)
     ref = duck_views(folder).sql(sql)
     assert df.columns == ref.columns
