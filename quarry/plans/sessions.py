@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.timecalc import seconds_between
+from quarry.functions.timecalc import HOUR_MICROS, seconds_between, time_bucket
 from quarry.operators.dedup import distinct_events
-from quarry.operators.windows import neighbour_times, running_total
 from quarry.plans.common import web_events
 
 
@@ -16,22 +15,24 @@ def user_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> Data
 
     An account's events, ordered by time, stay in one session while each gap is under
     ``gap_minutes``.  The same result as the streaming session job, computed from the
-    table: each event learns its predecessor's time (hour-split lag), a new session starts
-    at a gap, the running count of starts numbers the sessions (hour-split running total),
-    and a map-side combined aggregate summarises each session, so a long session of a hot
-    account is not gathered in one task.
+    table: events are first joined into pieces within each account and hour, and the pieces
+    are then stitched together.  An hour has few pieces however many events it has, so no
+    task gathers all events of a hot account, and the log is read once.
     """
-    ev = distinct_events(web_events(spark, root).where(F.col("user_id").isNotNull())
-                         .select("event_id", "user_id", "event_ts"))
-    nb = neighbour_times(ev, key="user_id", time="event_ts", tiebreak="event_id")
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    starts = nb.withColumn("_new", F.when(F.col("prev_time").isNull()
-                                          | (F.col("event_ts") >= F.col("prev_time") + gap), 1).otherwise(0))
-    numbered = running_total(starts, key="user_id", time="event_ts", tiebreak="event_id", value="_new")
-    return (numbered.groupBy("user_id", F.col("run_sum").alias("_session"))
-            .agg(F.min("event_ts").alias("session_start"), (F.max("event_ts") + gap).alias("session_end"),
-                 F.count(F.lit(1)).alias("n_events"))
-            .drop("_session"))
+    ev = (distinct_events(web_events(spark, root).where(F.col("user_id").isNotNull())
+                          .select("event_id", "user_id", "event_ts"))
+          .withColumn("hour", time_bucket("event_ts", HOUR_MICROS)))
+    begins = lambda time, last: F.when(last.isNull() | (time >= last + gap), 1).otherwise(0)
+    in_hour = Window.partitionBy("user_id", "hour").orderBy("event_ts")
+    pieces = (ev.withColumn("new", begins(F.col("event_ts"), F.lag("event_ts").over(in_hour)))
+              .withColumn("piece", F.sum("new").over(in_hour)).groupBy("user_id", "hour", "piece")
+              .agg(F.min("event_ts").alias("start"), F.max("event_ts").alias("last"), F.count(F.lit(1)).alias("n")))
+    in_account = Window.partitionBy("user_id").orderBy("start")
+    return (pieces.withColumn("new", begins(F.col("start"), F.lag("last").over(in_account)))
+            .withColumn("session", F.sum("new").over(in_account)).groupBy("user_id", "session")
+            .agg(F.min("start").alias("session_start"), (F.max("last") + gap).alias("session_end"), F.sum("n").alias("n_events"))
+            .drop("session"))
 
 
 USER_SESSIONS_SQL = """

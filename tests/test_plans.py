@@ -11,7 +11,7 @@ import contextlib
 import io
 import re
 
-from quarry.plans import events, ingest, orders
+from quarry.plans import events, ingest, orders, sessions
 
 
 def _plan(df) -> str:
@@ -60,3 +60,8 @@ def test_replay_removal_hash_aggregates(spark, data_dir):
 def test_trailing_week_needs_one_shuffle_and_no_join(spark, data_dir):
     ops = _ops(_plan(orders.trailing_week_spend(spark, f"{data_dir}/sf0.01")))
     assert ops.count("Exchange") == 1 and not any("Join" in o for o in ops)
+
+
+def test_sessions_read_the_log_once_without_joins(spark, data_dir):
+    ops = _ops(_plan(sessions.user_sessions(spark, f"{data_dir}/sf0.01")))
+    assert ops.count("Scan") == 1 and not any("Join" in o for o in ops)
