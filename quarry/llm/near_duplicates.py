@@ -7,17 +7,20 @@ forms the signature, and two documents agree in a coordinate with a probability
 their weighted Jaccard similarity.  Documents that agree in a whole band of coordinates are
 compared exactly.
 
-Exact copies are one node from the start.  In a bucket of up to ``LEADERS`` texts all are
-compared.  In a larger one each text is compared with about that many leaders; texts that
-match none, in any bucket, go on to a round with more leaders, until all have matched or met
-each other.
+Exact copies are one node from the start.  The texts of a bucket are linked group by group: a
+text is compared with all that are still without a group, and each one found does the same in
+its turn, so every link that joins two groups is found.  A large bucket is cut into blocks, and
+each two blocks are compared by a task of their own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from itertools import chain, groupby
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.common import split_words, whole_text
@@ -28,7 +31,7 @@ from quarry.sources.tables import read_table
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 5
-LEADERS = 4
+BLOCK_SHINGLES = 1 << 18     # of a bucket's texts that are held together; two blocks meet in a task
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -100,46 +103,79 @@ def _band_keys(words: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-def weighted_jaccard(left: np.ndarray, right: np.ndarray) -> float:
-    """Exact weighted Jaccard similarity of the shingles of two texts of hashed words."""
-    (a, m), (b, n) = shingle_weights(left), shingle_weights(right)
-    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    shared = np.minimum(m[i], n[j]).sum()
-    return float(shared / (m.sum() + n.sum() - shared))
+def _numbered_shingles(words: np.ndarray) -> np.ndarray:
+    """Shingles with repeats told apart, so that plain sets of them have the weighted similarity."""
+    elements, times = shingle_weights(words)
+    if len(elements) == times.sum():
+        return elements
+    level = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    return np.where(level == 0, np.repeat(elements, times), _mixed(np.repeat(elements, times) + level.astype(np.uint64) * _STEP))
+
 
+def linked_texts(texts: list[np.ndarray], min_similarity: float) -> list[tuple[int, int]]:
+    """Links (places in ``texts``) that connect the same texts as all similar pairs would.
 
-def _similarities(left: pd.Series, right: pd.Series) -> pd.Series:
-    return pd.Series([weighted_jaccard(a, b) for a, b in zip(left, right)], dtype="float64")
+    Each text found is compared with all that are not yet in a group, so no pair of texts in
+    different groups is left out.
+    """
+    sets = [_numbered_shingles(t) for t in texts]
+    sizes = np.array([len(s) for s in sets])
+    distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    ends = np.cumsum(sizes)
+    held, links = np.zeros(len(distinct), dtype=bool), []
+    rest, rest_numbers, group = np.arange(len(texts)), numbers, []
+    while len(rest):
+        if group:
+            at = group.pop()
+        else:
+            at, rest, rest_numbers = int(rest[0]), rest[1:], rest_numbers[sizes[rest[0]]:]
+            if not len(rest):
+                break
+        own = numbers[ends[at] - sizes[at]:ends[at]]
+        held[own] = True
+        rest_sizes = sizes[rest]
+        shared = np.add.reduceat(held[rest_numbers], np.cumsum(rest_sizes) - rest_sizes, dtype=np.int64)
+        held[own] = False
+        alike = shared / (sizes[at] + rest_sizes - shared) >= min_similarity
+        if alike.any():
+            found = rest[alike].tolist()
+            links += [(at, k) for k in found]
+            group += found
+            rest, rest_numbers = rest[~alike], rest_numbers[np.repeat(~alike, rest_sizes)]
+    return links
+
+
+def _linker(min_similarity: float) -> Callable:
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Links within each group of rows; the rows of a group follow one another."""
+        rows, links = chain.from_iterable(zip(b["met"], b["node"], b["words"]) for b in batches), []
+        for _, members in groupby(rows, key=lambda row: row[0]):
+            _, nodes, words = zip(*members)
+            links += [(nodes[i], nodes[j]) for i, j in linked_texts(words, min_similarity)]
+            if len(links) > 10_000:
+                yield pd.DataFrame(links, columns=["a", "b"])
+                links = []
+        yield pd.DataFrame(links, columns=["a", "b"])
+
+    return link
 
 
 def similar_pairs(texts: DataFrame, buckets: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """Pairs of nodes (``a``, ``b``) that share a bucket and are similar enough.
+    """Similar pairs of nodes (``a``, ``b``) that connect all nodes which similar pairs within buckets connect.
 
     ``texts`` has ``node`` and ``words``, ``buckets`` has ``bucket``, ``node`` and ``weight`` (the
-    number of shingles).  Texts whose weights alone rule out the similarity are never paired.
+    number of shingles).
     """
-    similarity, links = F.pandas_udf(_similarities, "double"), None
-    open_rows, leaders = buckets, LEADERS
-    while True:
-        draw = F.pmod(F.xxhash64("node", F.lit(leaders)), F.lit(1 << 30)) / (1 << 30)    # the same in every bucket
-        drawn = open_rows.withColumn("draw", draw)
-        groups = (drawn.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("draw").alias("first"))
-                  .filter("n > 1").select("bucket", F.greatest("first", leaders / F.col("n")).alias("limit")))
-        members = drawn.join(groups, "bucket").checkpoint()
-        if members.isEmpty():
-            return links if links is not None else texts.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-        led = members.filter("draw <= limit").select("bucket", F.col("node").alias("leader"), F.col("weight").alias("leader_weight"))
-        alike = F.least("weight", "leader_weight") >= min_similarity * F.greatest("weight", "leader_weight")
-        met = members.join(led, "bucket").filter("node <> leader AND (draw > limit OR node < leader)").filter(alike)
-        pairs = met.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-        side = lambda name: texts.select(F.col("node").alias(name), F.col("words").alias(f"{name}_words"))
-        found = (pairs.join(side("a"), "a").join(side("b"), "b").filter(similarity("a_words", "b_words") >= min_similarity)
-                 .select("a", "b").checkpoint())
-        links = found if links is None else links.union(found)
-        # Go on with the texts that no leader matched.
-        matched = found.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        open_rows = members.filter("draw > limit").select("bucket", "node", "weight").join(matched, "node", "left_anti")
-        leaders *= 4
+    # Buckets of the same texts are compared once.
+    sets = (buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("total"), F.bit_xor(F.xxhash64("node")).alias("members"))
+            .filter("n > 1").groupBy("n", "total", "members").agg(F.min("bucket").alias("bucket"))
+            .select("bucket", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks")))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block")))
+    met = (buckets.join(sets, "bucket").withColumn("block", block).withColumn("other", F.explode(others))
+           .select("node", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("met")))
+    return (met.join(texts, "node").select("met", "node", "words").repartition("met").sortWithinPartitions("met")
+            .mapInPandas(_linker(min_similarity), "a string, b string"))
 
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 
+from quarry.llm import near_duplicates
 from quarry.llm.components import connected_components
 from quarry.llm.near_duplicates import dart_signature, near_duplicate_classes
 
@@ -64,3 +65,18 @@ def test_classes_equal_all_pairs(spark):
     for r in got:
         assert r.class_id == (None if r.doc_id is None else top(r.doc_id))
     assert near_duplicate_classes(df.limit(0)).count() == 0
+
+
+def test_copies_that_only_their_original_connects(spark, monkeypatch):
+    rng = random.Random(9)
+    original, texts = [f"w{k}" for k in rng.choices(range(5000), k=200)], []
+    for i in range(300):
+        copy = list(original)
+        for k in (rng.randrange(5, 60), rng.randrange(70, 125), rng.randrange(135, 195)):
+            copy[k] = f"new{i}"
+        texts.append(copy)
+    assert sum(jaccard(texts[0], t) >= 0.8 for t in texts) < 30 and all(jaccard(original, t) >= 0.8 for t in texts)
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([*texts, original])], "doc_id long, text string")
+    for block in (near_duplicates.BLOCK_SHINGLES, 9000):        # in one block, and in several
+        monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+        assert {(r.class_id, r.n_similar) for r in near_duplicate_classes(df).collect()} == {(0, 301)}
