@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.decontamination import benchmark_matches
-from quarry.llm.near_duplicates import near_duplicate_classes
+from quarry.llm.decontamination import without_benchmark
+from quarry.llm.near_duplicates import first_of_each_class
 from quarry.llm.personal_data import find_personal_data, sanitised
 from quarry.llm.piece_tokenizer import encode_and_decode, read_model
 from quarry.llm.quality_classifier import score_documents
@@ -29,17 +29,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near duplicates.
 
-    Of repeated rows one stays; of a group without any id too.
+    Of repeated rows one stays; of a group without any id too.  Different texts under one id, or
+    without an id, are different documents.
     """
-    firsts = near_duplicate_classes(docs).filter("doc_id <=> class_id").select("doc_id").distinct()
-    kept = docs.alias("d").join(firsts.alias("f"), F.expr("d.doc_id <=> f.doc_id"), "left_semi")
-    return kept.dropDuplicates(["doc_id"]).select(*COLUMNS)
+    return first_of_each_class(docs).select(*COLUMNS)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    leaks = benchmark_matches(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.alias("d").join(leaks.alias("l"), F.expr("d.doc_id <=> l.doc_id"), "left_anti").select(*COLUMNS)
+    return without_benchmark(docs, read_table(spark, sf_dir, "benchmark")).select(*COLUMNS)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

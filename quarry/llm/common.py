@@ -19,6 +19,11 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(text, WHITE_SPACE), "")
 
 
+def row_key(*columns: Column) -> Column:
+    """Hash of some columns, never null; nulls are equal to each other only."""
+    return F.md5(F.concat_ws("\u001f", *(F.coalesce(c.cast("string"), F.lit("\u0000")) for c in columns)))
+
+
 def keyed_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **more: Column) -> DataFrame:
     """``docs`` reduced to ``doc_id``, the whole ``text``, the columns ``more`` and a ``row_key``.
 
@@ -27,5 +32,4 @@ def keyed_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     parts again use it, so null ids match and two texts under one id stay apart.
     """
     kept = {"doc_id": docs[id_column], "text": whole_text(docs[text_column]), **more}
-    parts = [F.coalesce(F.col(name).cast("string"), F.lit("\u0000")) for name in kept]
-    return docs.select(*(c.alias(name) for name, c in kept.items())).withColumn("row_key", F.md5(F.concat_ws("\u001f", *parts)))
+    return docs.select(*(c.alias(name) for name, c in kept.items())).withColumn("row_key", row_key(*map(F.col, kept)))

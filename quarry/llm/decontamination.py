@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import keyed_texts, split_words
+from quarry.llm.common import keyed_texts, row_key, split_words, whole_text
 from quarry.operators.broadcast import bounded_broadcast
 from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table
@@ -67,14 +67,8 @@ def _numbered(ordered: Column) -> Column:
     return F.transform(ordered, lambda s, i: F.xxhash64(s, i + 1 - F.array_position(ordered, s)))
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """Benchmark passages in documents: ``doc_id``, ``item_id``, ``start_word``, ``n_words`` and
-    ``similarity``, with the best place for each document and item.
-
-    Documents without a match have no row.  Items and documents of fewer than five words match
-    nothing, nor do null texts.  Upper and lower case count as equal.  Rows with a null id take
-    part; repeated rows of a document or an item give one row.
-    """
+def _similar_windows(docs: DataFrame, benchmark: DataFrame, min_similarity: float) -> DataFrame:
+    """Windows of documents that are similar to a benchmark item, with the ``row_key`` of their document."""
     checkpoint_root(docs.sparkSession)
     items = (benchmark.select("item_id", _word_hashes(F.coalesce(benchmark["text"], F.lit(""))).alias("words")).distinct()
              .withColumn("item_shingles", _shingles(F.col("words"))).filter(F.size("item_shingles") > 0)
@@ -91,22 +85,39 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_similarity: flo
               .select("row_key", "size", F.posexplode_outer("shingles").alias("at", "shingle")).join(phrases, "shingle")
               .select("row_key", start.alias("start"), "length").distinct().checkpoint())
     places, _ = bounded_broadcast(places, _MAX_BROADCAST_ROWS // 10)
-    windows = (texts.join(places, "row_key").select("doc_id", "start", F.slice("words", F.col("start") + 1, F.col("length")).alias("window"))
+    windows = (texts.join(places, "row_key").select("doc_id", "row_key", "start", F.slice("words", F.col("start") + 1, F.col("length")).alias("window"))
                .withColumn("ordered", F.sort_array(_shingles(F.col("window"))))
-               .select("doc_id", "start", _numbered(F.col("ordered")).alias("own"), simhash(F.col("window")).alias("print")).checkpoint())
+               .select("doc_id", "row_key", "start", _numbered(F.col("ordered")).alias("own"), simhash(F.col("window")).alias("print")).checkpoint())
     blocks, _ = bounded_broadcast(items.select("item_id", "item_print", F.col("numbered").alias("item_shingles"), F.explode(_blocks(F.col("item_print"))).alias("block")),
                                   _MAX_BROADCAST_ROWS // 50)
-    near = (windows.select("doc_id", "start", "print", "own", F.explode_outer(_blocks(F.col("print"))).alias("block")).join(blocks, "block")
+    near = (windows.select("doc_id", "row_key", "start", "print", "own", F.explode_outer(_blocks(F.col("print"))).alias("block")).join(blocks, "block")
             .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-            .dropDuplicates(["doc_id", "start", "own", "item_id"]).checkpoint())
+            .dropDuplicates(["row_key", "start", "own", "item_id"]).checkpoint())
     # Jaccard similarity of the shingles, each weighted by its number of occurrences
     shared = F.size(F.array_intersect("own", "item_shingles"))
-    found = near.withColumn("similarity", shared / (F.size("own") + F.size("item_shingles") - shared)).filter(F.col("similarity") >= min_similarity)
+    return near.withColumn("similarity", shared / (F.size("own") + F.size("item_shingles") - shared)).filter(F.col("similarity") >= min_similarity)
+
+
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """Benchmark passages in documents: ``doc_id``, ``item_id``, ``start_word``, ``n_words`` and
+    ``similarity``, with the best place for each document and item.
+
+    Documents without a match have no row.  Items and documents of fewer than five words match
+    nothing, nor do null texts.  Upper and lower case count as equal.  Rows with a null id take
+    part; repeated rows of a document or an item give one row.
+    """
+    found = _similar_windows(docs, benchmark, min_similarity)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("at"), (F.size("own") + SHINGLE_WORDS - 1).alias("n_words"))).alias("best")
     return (found.groupBy("doc_id", "item_id").agg(best)
             .select("doc_id", "item_id", (-F.col("best.at")).alias("start_word"), "best.n_words", "best.similarity"))
 
 
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """Rows of ``docs`` whose own text has no benchmark passage, whatever other texts share their id."""
+    leaks = _similar_windows(docs, benchmark, min_similarity).select(F.col("row_key").alias("_key")).distinct()
+    return docs.withColumn("_key", row_key(F.col("doc_id"), whole_text("text"))).join(leaks, "_key", "left_anti").drop("_key")
+
+
 def document_benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
     """Documents that contain a benchmark item, and where."""
     return benchmark_matches(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

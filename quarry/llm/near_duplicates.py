@@ -20,7 +20,7 @@ from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.common import split_words, whole_text
@@ -178,19 +178,16 @@ def similar_pairs(texts: DataFrame, buckets: DataFrame, min_similarity: float =
             .mapInPandas(_linker(min_similarity), "a string, b string"))
 
 
-def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                           min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """One row for each row of ``docs``: ``doc_id``, ``class_id`` and ``n_similar``.
+def text_node(words: Column) -> Column:
+    """Key of a text by its ``words``: equal for texts that differ in white space only."""
+    return F.md5(F.concat_ws(" ", words))
 
-    ``class_id`` is the smallest id among the documents connected by similarities of at least
-    ``min_similarity``; a document without any is alone in its class.  ``n_similar`` is the size
-    of the class.  Texts that differ in white space only are copies; null texts and texts without
-    words are copies of each other.  Rows with a null id take part; a class of such rows only has
-    a null ``class_id``.
-    """
+
+def _rooted(docs: DataFrame, id_column: str, text_column: str, min_similarity: float) -> DataFrame:
+    """``doc_id``, ``node`` (of the text) and ``root`` (of the class) for each row of ``docs``."""
     checkpoint_root(docs.sparkSession)
     words = split_words(whole_text(docs[text_column]))
-    rows = docs.select(docs[id_column].alias("doc_id"), words.alias("list")).withColumn("node", F.md5(F.concat_ws(" ", "list")))
+    rows = docs.select(docs[id_column].alias("doc_id"), words.alias("list")).withColumn("node", text_node(F.col("list")))
     hashed = rows.select("doc_id", "node", F.transform("list", lambda w: F.hash(w)).alias("words"))
     weight = F.greatest(F.lit(1), F.size("words") - (SHINGLE_WORDS - 1))
     keys = hashed.select("doc_id", "node", weight.alias("weight"), F.pandas_udf(_band_keys, "array<long>")("words").alias("bands")).checkpoint()
@@ -200,12 +197,36 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     texts = (hashed.select("node", "words").join(buckets.select("node").distinct(), "node", "left_semi")
              .dropDuplicates(["node"]).checkpoint())
     roots = connected_components(similar_pairs(texts, buckets, min_similarity))
-    rooted = (keys.select("doc_id", "node").join(roots, "node", "left")
-              .select("doc_id", F.coalesce("root", "node").alias("root")))
+    return keys.select("doc_id", "node").join(roots, "node", "left").select("doc_id", "node", F.coalesce("root", "node").alias("root"))
+
+
+def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                           min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """One row for each row of ``docs``: ``doc_id``, ``class_id`` and ``n_similar``.
+
+    ``class_id`` is the smallest id among the documents connected by similarities of at least
+    ``min_similarity``; a document without any is alone in its class.  ``n_similar`` is the size
+    of the class.  Texts that differ in white space only are copies; null texts and texts without
+    words are copies of each other.  Rows with a null id take part; a class of such rows only has
+    a null ``class_id``.
+    """
+    rooted = _rooted(docs, id_column, text_column, min_similarity)
     classes = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("n_similar"))
     return rooted.join(classes, "root").select("doc_id", "class_id", "n_similar")
 
 
+def first_of_each_class(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """One row of ``docs`` for each class of near duplicates: that with the smallest ``doc_id``.
+
+    A row without an id is taken only where no row of its class has one.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node")).alias("first")
+    firsts = _rooted(docs, "doc_id", "text", min_similarity).groupBy("root").agg(first).select("first.doc_id", "first.node")
+    noded = docs.withColumn("_node", text_node(split_words(whole_text("text"))))
+    kept = noded.alias("d").join(firsts.alias("f"), F.expr("d._node = f.node AND d.doc_id <=> f.doc_id"), "left_semi")
+    return kept.dropDuplicates(["_node"]).drop("_node")         # a row may be repeated
+
+
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate class of every document."""
     return near_duplicate_classes(read_table(spark, root, "documents").select("doc_id", "text"))

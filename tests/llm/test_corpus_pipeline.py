@@ -33,6 +33,19 @@ def test_stages(spark, tmp_path):
     assert text == rows[304][1].replace("me.x@example.com", "[EMAIL]")
 
 
+def test_texts_with_one_id_or_none_stay_apart(spark, tmp_path):
+    rng = random.Random(8)
+    prose = lambda: " ".join("".join(rng.choices("aeinorstl", k=6)) for _ in range(60))
+    item, texts = prose(), [prose() for _ in range(6)]
+    rows = [(None, t) for t in texts[:3]] + [(7, t) for t in texts[3:]] + [(None, texts[0]), (7, texts[1]), (None, item), (7, item + " end")]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    pairs = lambda df: sorted(((r.doc_id, r.text) for r in df.collect()), key=repr)
+    once = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path))
+    assert pairs(once) == sorted([(None, texts[0]), (7, texts[1]), (None, texts[2]), *((7, t) for t in texts[3:]), (7, item + " end")], key=repr)
+    assert pairs(corpus_pipeline.drop_benchmark_documents(spark, docs, str(tmp_path))) == sorted(rows[:8], key=repr)
+
+
 def test_empty_tables(spark, tmp_path):
     for name, schema in (("documents", "doc_id long, text string, lang string, source string, n_chars long"),
                          ("labels", "doc_id long, quality int, toxic int"), ("benchmark", "item_id long, text string")):
