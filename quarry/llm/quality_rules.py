@@ -2,7 +2,9 @@
 
 A line that many documents of one host carry is a menu, a notice or a slogan.  Lines are
 normalised and hashed, the distinct documents of each host that hold them are counted, and
-lines above the limit are removed; a document with too little left is rejected.
+lines above the limit are removed; a document with too little left is rejected.  Near copies of
+one text share its lines too, so of the documents left with too little that have the same shared
+lines, the first is kept.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ from quarry.sources.tables import read_table
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50   # words in repeated three-word windows
-MAX_LINE_DOCUMENTS = 50     # documents of a host that may share a line
+MAX_LINE_DOCUMENTS = 50     # documents of a host that may share a line,
+MAX_LINE_SHARE = 0.001      # or this share of them, if that is more
 MIN_SHARE_LEFT = 0.3        # characters that must remain without the shared lines
 
 _PLACE_BITS = 24            # of a window's key; texts of over 16 million words do not fit in a row
@@ -73,7 +76,8 @@ def line_hashes(text: Column) -> Column:
 
 
 def shared_line_chars(texts: DataFrame, max_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
-    """Characters in lines above the limit, by ``row_key``; rows without such lines are left out.
+    """Characters in lines above the limit, and a hash of these lines (``shared_lines``), by
+    ``row_key``; rows without such lines are left out.
 
     ``texts`` has ``row_key``, ``host``, ``copy`` (a hash of the text: exact copies count as one
     document) and ``lines`` from :func:`line_hashes`.
@@ -81,9 +85,11 @@ def shared_line_chars(texts: DataFrame, max_documents: int = MAX_LINE_DOCUMENTS)
     lines = (texts.select("row_key", "host", "copy", F.posexplode("lines").alias("at", "l"))
              .select("row_key", "host", "copy", "at", "l.line", "l.chars").filter(F.col("line") != F.xxhash64(F.lit(""))))
     common = (lines.groupBy("host", "line").agg(F.count_distinct("copy").alias("n_documents"))
-              .filter(F.col("n_documents") > max_documents).select("host", "line"))
+              .filter(F.col("n_documents") > max_documents))
+    hosts = texts.groupBy("host").agg(F.count_distinct("copy").alias("host_documents"))
+    common = common.join(hosts, "host").filter(F.col("n_documents") > MAX_LINE_SHARE * F.col("host_documents")).select("host", "line")
     return (lines.join(common, ["host", "line"]).dropDuplicates(["row_key", "at"])
-            .groupBy("row_key").agg(F.sum("chars").alias("shared_chars")))
+            .groupBy("row_key").agg(F.sum("chars").alias("shared_chars"), F.xxhash64(F.sort_array(F.collect_set("line"))).alias("shared_lines")))
 
 
 def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source",
@@ -94,7 +100,7 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     ``base_failed``: fewer than ``min_words`` words, or more than half of them in repeated
     three-word windows.  ``share_left`` is the share of characters left without lines that more
     than ``max_line_documents`` documents of the host hold; below ``min_share_left`` the text is
-    rejected.  A null text counts as empty, null hosts are one host, repeated rows get equal results.
+    rejected, unless it has the smallest id of the host's texts with the same shared lines.  A null text counts as empty, null hosts are one host, repeated rows get equal results.
     """
     texts = keyed_texts(docs, id_column, text_column, host=F.coalesce(docs[host_column].cast("string"), F.lit("")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
@@ -103,9 +109,13 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     checkpoint_root(docs.sparkSession)
     measured = (text_measures(texts.withColumns({"lines": line_hashes(F.col("text")), "copy": F.xxhash64("text")}))
                 .withColumn("n_chars", F.length("text")).drop("text").checkpoint())
-    return (measured.drop("host", "copy", "lines").join(shared_line_chars(measured, max_line_documents), "row_key", "left")
-            .withColumns({"base_failed": failed, "share_left": left})
-            .withColumn("kept", ~F.col("base_failed") & (F.col("share_left") >= min_share_left)))
+    shared = shared_line_chars(measured, max_line_documents).checkpoint()
+    judged = measured.drop("copy", "lines").join(shared, "row_key", "left").withColumns({"base_failed": failed, "share_left": left})
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")
+    spared = (judged.filter(~F.col("base_failed") & (F.col("share_left") < min_share_left)).groupBy("host", "shared_lines").agg(first)
+              .select("first.row_key", F.lit(True).alias("spared")))
+    enough = (F.col("share_left") >= min_share_left) | F.col("spared").isNotNull()
+    return judged.join(spared, "row_key", "left").withColumn("kept", ~F.col("base_failed") & enough).drop("host", "shared_lines", "spared")
 
 
 def document_quality_verdicts(spark: SparkSession, root: str) -> DataFrame:

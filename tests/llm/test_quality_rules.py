@@ -44,3 +44,11 @@ def test_shared_lines_deplete_documents(spark):
     assert out.count() == len(rows)
     assert all(got[i][0] < 0.1 for i in range(8)) and all(0.3 < got[20 + i][0] < 0.9 for i in range(4))
     assert got[40] == (1.0, None) and all(got[50 + i] == (1.0, None) for i in range(9))
+
+
+def test_one_of_many_near_copies_is_kept(spark):
+    lines = ["\n".join(" ".join(f"{text}{'abcdef'[k]}{chr(97 + j)}" for j in range(15)) for k in range(6)) for text in ("x", "y")]
+    rows = [(100 * n + i, f"{text}\ncopy {'z' * (i + 1)}", "a") for n, text in enumerate(lines) for i in range(60)]
+    out = judge_quality(spark.createDataFrame(rows + rows[:1], "doc_id long, text string, source string")).collect()
+    assert len(out) == 121 and all(r.shared_chars for r in out)
+    assert sorted(r.doc_id for r in out if r.kept) == [0, 0, 100]
