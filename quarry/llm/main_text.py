@@ -22,8 +22,9 @@ from quarry.llm.common import whole_text
 from quarry.llm.labelled_pages import labelled_pages
 from quarry.sources.tables import read_table
 
-# Comments, elements whose text is never shown as text, tags, other markup, text.
-_TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|svg|textarea|select|button|iframe)\b.*?(?:</\1\s*>|\Z)"
+# Comments, empty drawings, elements whose text is never shown as text, tags, other markup, text.
+_TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:\"[^\"]*\"|'[^']*'|[^'\">])*+(?<=/)>"
+                     r"|<(script|style|title|noscript|template|svg|textarea|select|button|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
                      r"|<(/?)([a-z][a-z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[/!?][^>]*>|[^<]+|<", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 

@@ -39,6 +39,12 @@ def test_other_layouts():
         assert main_text(html, model) == text
 
 
+def test_text_after_empty_drawings_and_custom_elements():
+    model = PageModel(labelled_pages())
+    for tag in ("<svg class='i'/>", "<svg/>", "<svg-icon></svg-icon>", "<button-bar>", "<svg a='/>'><text>no</text></svg>", "<button>no</button>"):
+        assert main_text(f"<article><p>{LONG}{tag}</p><p>{LONG}</p></article>", model) == f"{LONG}{LONG}".strip(), tag
+
+
 def test_odd_pages(spark):
     rng = random.Random(3)
     odd = [None, "", "no markup at all", "<", "<p", "</p></div>", "<div>" * 20000, "</div>" * 20000, "<!--" * 9000, "<a " + "'" * 9001, "<p>" + "x " * 200000]
