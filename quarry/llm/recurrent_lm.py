@@ -1,6 +1,7 @@
 """Log-likelihood of documents under a gated recurrent language model trained on the corpus.
 
-The vocabulary is the most frequent words.  The output softmax is factored: first the class of
+The vocabulary is the most frequent words, and grows with the corpus: it has room for every word
+that occurs often enough to be learned.  The output softmax is factored: first the class of
 the next word, then the word within its class.  All other words share a last class, in which
 the smoothed counts of the corpus decide, so the probabilities of all words add up to one.
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 import heapq
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain, compress, repeat
 
 import numpy as np
@@ -25,7 +27,9 @@ from quarry.llm.common import whole_text
 from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table
 
-CLASSES, CLASS_WORDS = 15, 32           # vocabulary: 480 entries; class 15 holds the other words
+CLASSES, CLASS_WORDS = 15, 32           # of the smallest vocabulary; both grow by the same factor, the
+                                        # scale, and one more class holds the other words
+LEARNED_TIMES = 100                     # words that occur so often are always in the vocabulary
 HIDDEN = 16
 STREAMS, WINDOW = 512, 12               # texts read side by side, and words between updates;
                                         # windows get longer when only a few long texts are left
@@ -33,9 +37,27 @@ LEARNING_RATE = 0.01
 COMMON_WORDS = 200_000                  # counts sent to all executors; rarer words are joined
 _END = b""                              # ends each text; words are never empty
 _SIZE = CLASSES * CLASS_WORDS
-_SHAPES = {"embed": (_SIZE + 1, 3 * HIDDEN), "recur": (HIDDEN, 3 * HIDDEN), "class": (HIDDEN + 1, CLASSES + 1),
-           "word": (CLASSES, HIDDEN + 1, CLASS_WORDS)}
-_N_PARAMETERS = sum(int(np.prod(s)) for s in _SHAPES.values())
+
+
+def _shapes(scale: int) -> dict[str, tuple[int, ...]]:
+    classes, words = CLASSES * scale, CLASS_WORDS * scale
+    return {"embed": (classes * words + 1, 3 * HIDDEN), "recur": (HIDDEN, 3 * HIDDEN), "class": (HIDDEN + 1, classes + 1),
+            "word": (classes, HIDDEN + 1, words)}
+
+
+def _n_parameters(scale: int) -> int:
+    return sum(int(np.prod(s)) for s in _shapes(scale).values())
+
+
+_N_PARAMETERS = _n_parameters(1)
+
+
+@lru_cache
+def _shapes_of(n_parameters: int) -> dict[str, tuple[int, ...]]:
+    scale = 1
+    while _n_parameters(scale) < n_parameters:
+        scale += 1
+    return _shapes(scale)
 
 
 def tokens(text: str) -> list[bytes]:
@@ -45,18 +67,18 @@ def tokens(text: str) -> list[bytes]:
 
 def _parts(flat: np.ndarray) -> dict[str, np.ndarray]:
     out, at = {}, 0
-    for name, shape in _SHAPES.items():
+    for name, shape in _shapes_of(len(flat)).items():
         out[name] = flat[at:at + int(np.prod(shape))].reshape(shape)
         at += int(np.prod(shape))
     return out
 
 
-def first_parameters(counts: np.ndarray, rest: int) -> np.ndarray:
+def first_parameters(counts: np.ndarray, rest: int, scale: int = 1) -> np.ndarray:
     """Small random weights, with output biases that give each word its share of the corpus."""
-    flat = np.random.default_rng(6).normal(scale=0.1, size=_N_PARAMETERS)
-    p, filled = _parts(flat), np.full(_SIZE, 0.01)
+    flat = np.random.default_rng(6).normal(scale=0.1, size=_n_parameters(scale))
+    p, filled = _parts(flat), np.full(_SIZE * scale ** 2, 0.01)
     filled[:len(counts)] += counts
-    by_class = filled.reshape(CLASSES, CLASS_WORDS)
+    by_class = filled.reshape(CLASSES * scale, CLASS_WORDS * scale)
     p["class"][-1] = np.log(np.append(by_class.sum(axis=1), rest + 0.01) / (filled.sum() + rest + 0.01))
     p["word"][:, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
     return flat
@@ -111,6 +133,7 @@ def window_pass(p: dict[str, np.ndarray], words: np.ndarray, starts: np.ndarray,
     those of the mean log loss are added to it, through the window only.
     """
     steps, streams = words.shape
+    n_classes, _, class_words = p["word"].shape
     hidden, gates, previous = np.empty((steps, streams, HIDDEN), np.float32), [], []
     inputs = p["embed"][before]
     for t in range(steps):
@@ -126,7 +149,7 @@ def window_pass(p: dict[str, np.ndarray], words: np.ndarray, starts: np.ndarray,
     real = np.flatnonzero(words.ravel() >= 0)
     target = words.ravel()[real]
     h = np.hstack([hidden.reshape(-1, HIDDEN)[real], np.ones((len(real), 1), np.float32)])
-    classes = target // CLASS_WORDS
+    classes = target // class_words
     chances = _softmax(h @ p["class"])
     rows = np.arange(len(real))
     logs = np.log(chances[rows, classes] + 1e-30)
@@ -137,13 +160,13 @@ def window_pass(p: dict[str, np.ndarray], words: np.ndarray, starts: np.ndarray,
         gradients["class"] += h.T @ chances
         dh = chances @ p["class"].T
     order = np.argsort(classes, kind="stable")
-    bounds = np.searchsorted(classes[order], np.arange(CLASSES + 1))
-    for c in range(CLASSES):
+    bounds = np.searchsorted(classes[order], np.arange(n_classes + 1))
+    for c in range(n_classes):
         own = order[bounds[c]:bounds[c + 1]]
         if not len(own):
             continue
         inside, at = _softmax(h[own] @ p["word"][c]), np.arange(len(own))
-        member = target[own] % CLASS_WORDS
+        member = target[own] % class_words
         logs[own] += np.log(inside[at, member] + 1e-30)
         if gradients is not None:
             inside[at, member] -= 1
@@ -180,8 +203,9 @@ def _back(p: dict, starts: np.ndarray, before: np.ndarray, previous: list, gates
     gradients["embed"][at[order][firsts]] += np.add.reduceat(flat[order], firsts, axis=0)
 
 
-def _numbers(text: list[bytes], vocabulary: dict[bytes, int]) -> np.ndarray:
-    return np.fromiter(map(vocabulary.get, text, repeat(_SIZE)), np.int32, len(text))
+def _numbers(text: list[bytes], vocabulary: dict[bytes, int], other: int) -> np.ndarray:
+    """Number of each word, ``other`` for those outside the vocabulary."""
+    return np.fromiter(map(vocabulary.get, text, repeat(other)), np.int32, len(text))
 
 
 def _before(grid: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray:
@@ -198,7 +222,7 @@ def _trainer(vocabulary: dict[bytes, int], start: np.ndarray) -> Callable:
         for batch in batches:
             if not len(batch):
                 continue
-            grid, starts, _, _ = pack([_numbers(tokens(t), vocabulary) for t in batch["text"]])
+            grid, starts, _, _ = pack([_numbers(tokens(t), vocabulary, len(p["embed"]) - 1) for t in batch["text"]])
             before, state = _before(grid, starts, end), np.zeros((grid.shape[1], HIDDEN), np.float32)
             for w in windows(grid):
                 slope = np.zeros_like(flat)
@@ -210,23 +234,25 @@ def _trainer(vocabulary: dict[bytes, int], start: np.ndarray) -> Callable:
                 flat -= rate * mean / (np.sqrt(square) + 1e-7)
             seen += int((grid >= 0).sum())
         if seen:
-            yield pd.DataFrame({"weight": [float(seen)], "flat": [flat.astype(np.float64) * seen]})
+            yield pd.DataFrame({"weight": [float(seen)], "flat": [(flat.astype(np.float64) * seen).tobytes()]})
 
     return train
 
 
 def _average(models: DataFrame, n_partitions: int, otherwise: np.ndarray) -> np.ndarray:
     """Mean of the partitions' parameters by their words, added up in groups first."""
+    n_parameters = len(otherwise)
+
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        weight, total = 0.0, np.zeros(_N_PARAMETERS)
+        weight, total = 0.0, np.zeros(n_parameters)
         for batch in batches:
             for w, flat in zip(batch["weight"], batch["flat"]):
-                weight, total = weight + w, total + flat
-        yield pd.DataFrame({"weight": [weight], "flat": [total]})
+                weight, total = weight + w, total + np.frombuffer(flat)
+        yield pd.DataFrame({"weight": [weight], "flat": [total.tobytes()]})
 
     parts = models.repartition(max(1, int(n_partitions ** 0.5))).mapInPandas(add, models.schema).collect()
     weight = sum(r.weight for r in parts)
-    return np.sum([r.flat for r in parts], axis=0) / weight if weight else otherwise
+    return np.sum([np.frombuffer(r.flat) for r in parts], axis=0) / weight if weight else otherwise
 
 
 def learned_from(doc_id: Column) -> Column:
@@ -256,19 +282,21 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = docs.select(docs[id_column].alias("doc_id"), whole_text(docs[text_column]).alias("text"))
     learned = texts.filter(learned_from(F.col("doc_id")))
     counts = word_counts(learned).checkpoint()
-    n_all, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    n_all, n_distinct, n_often = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") >= LEARNED_TIMES)).first()
+    scale = max(1, int(np.ceil(np.sqrt(n_often / _SIZE))))
+    size = _SIZE * scale ** 2
+    common = counts.orderBy(F.desc("n"), "word").limit(max(COMMON_WORDS, size if scale > 1 else 0)).toPandas()
     words, n = [bytes(w) for w in common["word"]], common["n"].to_numpy(dtype=np.float64)
-    ranked = ([_END] + [w for w in words[:_SIZE] if w != _END])[:_SIZE]
+    ranked = ([_END] + [w for w in words[:size] if w != _END])[:size]
     vocabulary = {w: k for k, w in enumerate(ranked)}
 
     known = dict(zip(words, n))
     rest = n_all - sum(known.get(w, 0) for w in ranked)             # occurrences outside the vocabulary
-    flat = first_parameters(np.array([known.get(w, 0) for w in ranked]), rest)
+    flat = first_parameters(np.array([known.get(w, 0) for w in ranked]), rest, scale)
     n_partitions = learned.rdd.getNumPartitions()
     early = F.pmod(F.xxhash64("text"), F.lit(20)) == 0
     for part in (early, ~early):
-        models = learned.filter(part).select("text").mapInPandas(_trainer(vocabulary, flat), "weight double, flat array<double>")
+        models = learned.filter(part).select("text").mapInPandas(_trainer(vocabulary, flat), "weight double, flat binary")
         flat = _average(models, n_partitions, flat)
 
     norms = (np.log10(n_all + 0.5 * (n_distinct + 1)), np.log10(rest + 0.5 * (n_distinct - len(vocabulary) + 1) + 1e-9))
@@ -298,7 +326,7 @@ def _scorer(shared) -> Callable:
             if not len(batch):
                 continue
             split = [tokens(t) for t in batch["text"]]
-            numbers = [_numbers(t, vocabulary) for t in split]
+            numbers = [_numbers(t, vocabulary, len(p["embed"]) - 1) for t in split]
             grid, starts, stream, first = pack(numbers)
             before, state, chances = _before(grid, starts, end), np.zeros((grid.shape[1], HIDDEN), np.float32), np.zeros(grid.shape)
             for w in windows(grid):
@@ -306,7 +334,7 @@ def _scorer(shared) -> Callable:
             rows = []
             for i, text in enumerate(split):
                 found = np.array(list(map(logs.get, text)), dtype=np.float64)      # NaN: not among the common words
-                missing, other = np.isnan(found), numbers[i] == _SIZE
+                missing, other = np.isnan(found), numbers[i] == len(p["embed"]) - 1
                 found[missing] = 0
                 rare = Counter(compress(text, missing.tolist()))
                 model = chances[first[i]:first[i] + len(text), stream[i]].sum() / np.log(10)

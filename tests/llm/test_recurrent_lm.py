@@ -54,3 +54,14 @@ def test_scores(spark, monkeypatch):
     tested = [r for r in got if r.held_out and r.n_tokens > 50]
     assert len(tested) > 50 and sum(r.score for r in tested) > sum(r.base_score for r in tested)
     assert lm.score_documents(df.limit(0)).count() == 0
+
+
+def test_vocabulary_grows_with_the_corpus(spark, monkeypatch):
+    models, scorer = [], lm._scorer
+    monkeypatch.setattr(lm, "_scorer", lambda shared: models.append(shared.value) or scorer(shared))
+    words = [f"k{i}" for i in range(1000)]
+    df = spark.createDataFrame([(i, " ".join(words[i:] + words[:i])) for i in range(150)], "doc_id long, text string")
+    got = lm.score_documents(df).collect()
+    vocabulary, _, flat = models[0]
+    assert {w.encode() for w in words} <= set(vocabulary) and len(lm._parts(flat)["embed"]) > 1000
+    assert len(got) == 150 and all(r.score > 1.1 * r.base_score for r in got)
