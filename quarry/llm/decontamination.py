@@ -1,10 +1,8 @@
 """Documents that contain passages of a benchmark.
 
 Where a document shares a five-word phrase with a benchmark item, the window of the item's
-length that would line the two up is a candidate; no other window can be similar.  Each window
-gets a SimHash fingerprint of its words.  Fingerprints within ``RADIUS`` bits of each other
-agree in at least one of ``RADIUS + 1`` blocks, so a join on blocks finds all of them.  These
-pairs are compared exactly, by the weighted Jaccard similarity of their five-word shingles.
+length that would line the two up is a candidate; no other window can be similar.  Each is compared
+exactly with that item, by the weighted Jaccard similarity of their five-word shingles.
 """
 
 from __future__ import annotations
@@ -19,8 +17,6 @@ from quarry.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-RADIUS = 15
-_BLOCK_BITS = 64 // (RADIUS + 1)
 _MAX_BROADCAST_ROWS = 2_000_000     # of 24 bytes each; larger benchmarks are joined by a shuffle
 
 
@@ -37,31 +33,6 @@ def _shingles(words: Column) -> Column:
     return out
 
 
-def simhash(words: Column) -> Column:
-    """64-bit SimHash of an array of word hashes: each bit is the majority of the words' bits.
-
-    Four counters of 16 bits share a number, so 16 sums count all bits; a window may have up to
-    65,535 words.
-    """
-    lanes = 0x0001000100010001
-    shifted = lambda number, by: F.call_function("shiftrightunsigned", number, by)
-    sums = F.transform(F.sequence(F.lit(0), F.lit(15)), lambda k: F.aggregate(
-        words, F.lit(0).cast("long"), lambda acc, w: acc + shifted(w, k).bitwiseAND(F.lit(lanes))))
-
-    def vote(sums: Column) -> Column:
-        count = lambda bit: shifted(F.get(sums, bit % 16), F.floor(bit / 16).cast("int") * 16).bitwiseAND(F.lit(0xFFFF))
-        return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda acc, bit: acc.bitwiseOR(
-            F.when(2 * count(bit) > F.size(words), F.call_function("shiftleft", F.lit(1).cast("long"), bit)).otherwise(F.lit(0).cast("long"))))
-
-    return F.get(F.transform(F.array(sums), vote), 0)       # binds the sums to a name, so they are added up once
-
-
-def _blocks(fingerprint: Column) -> Column:
-    """One number for each block of a fingerprint, different for different blocks."""
-    return F.array(*(F.shiftrightunsigned(fingerprint, k * _BLOCK_BITS).bitwiseAND(F.lit((1 << _BLOCK_BITS) - 1)) + (k << _BLOCK_BITS)
-                     for k in range(RADIUS + 1)))
-
-
 def _numbered(ordered: Column) -> Column:
     """Sorted shingles with repeats told apart, so that set operations respect how often each occurs."""
     return F.transform(ordered, lambda s, i: F.xxhash64(s, i + 1 - F.array_position(ordered, s)))
@@ -74,8 +45,8 @@ def _similar_windows(docs: DataFrame, benchmark: DataFrame, min_similarity: floa
              .withColumn("item_shingles", _shingles(F.col("words"))).filter(F.size("item_shingles") > 0)
              .withColumn("ordered", F.sort_array("item_shingles"))
              .select("item_id", "item_shingles", _numbered(F.col("ordered")).alias("numbered"), F.size("words").alias("length"),
-                     simhash(F.col("words")).alias("item_print")).checkpoint())
-    phrases = items.select("length", F.posexplode("item_shingles").alias("offset", "shingle")).distinct()
+                     F.xxhash64("words").alias("item")).checkpoint())
+    phrases = items.select("item", "length", F.posexplode("item_shingles").alias("offset", "shingle")).distinct()
     phrases, _ = bounded_broadcast(phrases, _MAX_BROADCAST_ROWS)
     texts = keyed_texts(docs).select("doc_id", "row_key", _word_hashes(F.col("text")).alias("words"))
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.col("size") - F.col("length")))
@@ -83,16 +54,13 @@ def _similar_windows(docs: DataFrame, benchmark: DataFrame, min_similarity: floa
     # (An outer explosion, because the filter Spark infers for an inner one computes all shingles again.)
     places = (texts.select("row_key", F.size("words").alias("size"), _shingles(F.col("words")).alias("shingles"))
               .select("row_key", "size", F.posexplode_outer("shingles").alias("at", "shingle")).join(phrases, "shingle")
-              .select("row_key", start.alias("start"), "length").distinct().checkpoint())
+              .select("row_key", start.alias("start"), "length", "item").distinct().checkpoint())
     places, _ = bounded_broadcast(places, _MAX_BROADCAST_ROWS // 10)
-    windows = (texts.join(places, "row_key").select("doc_id", "row_key", "start", F.slice("words", F.col("start") + 1, F.col("length")).alias("window"))
+    windows = (texts.join(places, "row_key").select("doc_id", "row_key", "start", "item", F.slice("words", F.col("start") + 1, F.col("length")).alias("window"))
                .withColumn("ordered", F.sort_array(_shingles(F.col("window"))))
-               .select("doc_id", "row_key", "start", _numbered(F.col("ordered")).alias("own"), simhash(F.col("window")).alias("print")).checkpoint())
-    blocks, _ = bounded_broadcast(items.select("item_id", "item_print", F.col("numbered").alias("item_shingles"), F.explode(_blocks(F.col("item_print"))).alias("block")),
-                                  _MAX_BROADCAST_ROWS // 50)
-    near = (windows.select("doc_id", "row_key", "start", "print", "own", F.explode_outer(_blocks(F.col("print"))).alias("block")).join(blocks, "block")
-            .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-            .dropDuplicates(["row_key", "start", "own", "item_id"]).checkpoint())
+               .select("doc_id", "row_key", "start", "item", _numbered(F.col("ordered")).alias("own")).checkpoint())
+    sought, _ = bounded_broadcast(items.select("item", "item_id", F.col("numbered").alias("item_shingles")), _MAX_BROADCAST_ROWS // 50)
+    near = windows.join(sought, "item")
     # Jaccard similarity of the shingles, each weighted by its number of occurrences
     shared = F.size(F.array_intersect("own", "item_shingles"))
     return near.withColumn("similarity", shared / (F.size("own") + F.size("item_shingles") - shared)).filter(F.col("similarity") >= min_similarity)

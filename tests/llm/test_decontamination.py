@@ -42,3 +42,12 @@ def test_matches_equal_all_windows(spark):
     assert {(r.doc_id, r.item_id) for r in got if r.doc_id is not None} == want
     assert {r.item_id for r in got if r.doc_id is None} == {i for d, i in want if d == 1}
     assert benchmark_matches(df, bench.limit(0)).count() == benchmark_matches(df.limit(0), bench).count() == 0
+
+
+def test_passages_cut_at_the_edge(spark):
+    rng = random.Random(5)
+    new = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    items = [new(50) for _ in range(4000)]
+    df = spark.createDataFrame([(i, " ".join(new(20) + item[5:])) for i, item in enumerate(items)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in benchmark_matches(df, bench).collect()) == [(i, i) for i in range(4000)]
