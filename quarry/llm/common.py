@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,3 +35,9 @@ def keyed_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """
     kept = {"doc_id": docs[id_column], "text": whole_text(docs[text_column]), **more}
     return docs.select(*(c.alias(name) for name, c in kept.items())).withColumn("row_key", row_key(*map(F.col, kept)))
+
+
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A-Z lower-cased and every other character as it is."""
+    plain = F.octet_length(text) == F.length(text)      # ASCII only: the general function does the same, faster
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
