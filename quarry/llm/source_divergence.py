@@ -10,10 +10,15 @@ which tasks add.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.common import lower_ascii, whole_text
+from quarry.llm.common import whole_text
 from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table
 
@@ -22,29 +27,56 @@ SMOOTHING = 5           # added to every count
 SCALE = 1_000_000_000   # shares are whole numbers of this part of one
 TOP_TERMS = 50
 
-NO_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"     # terms are runs of letters and of anything beyond ASCII
+# Terms are runs of letters and of anything beyond ASCII, which UTF-8 writes in bytes above 127.
+_LETTERS = bytes(b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
+_MAX_COUNTS = 500_000   # counts that a task gathers before it passes them on
 
 
 def collapsed_texts(docs: DataFrame) -> DataFrame:
-    """Distinct texts per ``lang``, each with ``copies``: an array of (source, n).
+    """Distinct texts per ``lang`` with their ``sources`` and the number of ``copies`` in each.
 
-    Copies are counted within each task before anything moves, so a text that fills a third of
-    the rows is a handful of rows in the shuffle.
+    ``docs`` has ``lang``, ``source``, ``text`` and ``id``.  Copies are counted on hashes, within
+    each task first; the texts themselves move once, spread by id, and one row of each text
+    survives the join with its counts.
     """
-    counted = docs.groupBy("lang", "text", "source").agg(F.count(F.lit(1)).alias("n"))
-    return counted.groupBy("lang", "text").agg(F.sort_array(F.collect_list(F.struct("source", "n"))).alias("copies"))
+    text = [F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"), F.xxhash64("id").alias("row")]
+    counted = (docs.select("lang", "source", *text).groupBy("lang", "h1", "h2", "source")
+               .agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("row"))
+               .groupBy("lang", "h1", "h2").agg(F.min("row").alias("row"), F.sort_array(F.collect_list(F.struct("source", "n"))).alias("c")))
+    keys = ["lang", "h1", "h2", "row"]
+    return (docs.select("lang", "text", *text).join(counted, keys).dropDuplicates(keys)
+            .select("lang", "text", F.col("c.source").alias("sources"), F.col("c.n").alias("copies")))
+
+
+def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Document frequency and count of each term, weighted by the copies of the texts."""
+    documents, uses = defaultdict(Counter), defaultdict(Counter)
+
+    def gathered() -> Iterator[pd.DataFrame]:
+        for (lang, sources, copies), seen in documents.items():
+            terms = list(seen)
+            d = np.fromiter(seen.values(), dtype=np.int64, count=len(terms))
+            c = np.fromiter(map(uses[lang, sources, copies].__getitem__, terms), dtype=np.int64, count=len(terms))
+            for source, n in zip(sources, copies):
+                yield pd.DataFrame({"lang": lang, "source": source, "term": terms, "d": d * n, "c": c * n})
+        documents.clear()
+        uses.clear()
+
+    for batch in batches:
+        for lang, text, sources, copies in zip(batch["lang"], batch["text"], batch["sources"], batch["copies"]):
+            words, group = text.encode().translate(_LETTERS).split(), (lang, tuple(sources), tuple(copies))
+            documents[group].update(set(words))
+            uses[group].update(words)
+        if sum(map(len, documents.values())) > _MAX_COUNTS:
+            yield from gathered()
+    yield from gathered()
 
 
 def term_counts(collapsed: DataFrame) -> DataFrame:
     """``n_documents`` and ``n`` (occurrences) of every term of each ``lang`` and ``source``."""
-    words = F.array_remove(F.split(lower_ascii(F.col("text")), NO_TERM), "")
-    one = lambda term, document, n: F.struct(term.alias("term"), F.lit(document).alias("d"), F.lit(n).alias("c"))
-    seen = F.concat(F.transform(F.array_distinct("words"), lambda w: one(w, 1, 0)), F.transform("words", lambda w: one(w, 0, 1)))
-    return (collapsed.select("lang", "copies", words.alias("words")).select("lang", "copies", F.explode(seen).alias("t"))
-            .groupBy("lang", "copies", "t.term").agg(F.sum("t.d").alias("d"), F.sum("t.c").alias("c"))
-            .select("lang", "term", "d", "c", F.explode("copies").alias("of"))
-            .groupBy("lang", "of.source", "term").agg(F.sum(F.col("d") * F.col("of.n")).alias("n_documents"),
-                                                      F.sum(F.col("c") * F.col("of.n")).alias("n")))
+    counted = collapsed.mapInPandas(_count_terms, "lang string, source string, term binary, d long, c long")
+    return (counted.groupBy("lang", "source", F.col("term").cast("string").alias("term"))
+            .agg(F.sum("d").alias("n_documents"), F.sum("c").alias("n")))
 
 
 def smoothed_share(n: Column, total: Column, terms: Column) -> Column:
@@ -54,7 +86,7 @@ def smoothed_share(n: Column, total: Column, terms: Column) -> Column:
     return F.call_function("div", part, whole(total + SMOOTHING * terms)) + 1
 
 
-def audit_sources(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", source_column: str = "source",
+def audit_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang", source_column: str = "source",
                   min_documents: int = MIN_DOCUMENTS, top_terms: int = TOP_TERMS) -> DataFrame:
     """``lang``, ``source``, ``part``, ``item``, ``value`` and ``rank`` for every source of each language.
 
@@ -62,12 +94,13 @@ def audit_sources(docs: DataFrame, text_column: str = "text", lang_column: str =
     differences between the shares of all terms that ``min_documents`` documents of the language
     have.  Part ``term`` ranks the ``top_terms`` terms that the source has in a larger share than
     its language.  Equal values are ranked by name.  Null texts, languages and sources count as
-    empty; every row counts, repeated ones too.  A source without terms, and a language without
-    frequent ones, still have their pairs.
+    empty; every row counts, repeated ones too.  The id only spreads the copies of a text.  A
+    source without terms, and a language without frequent ones, still have their pairs.
     """
     checkpoint_root(docs.sparkSession)
     rows = docs.select(*(whole_text(docs[c]).alias(name) for name, c in
-                         (("lang", lang_column), ("source", source_column), ("text", text_column))))
+                         (("lang", lang_column), ("source", source_column), ("text", text_column))),
+                       docs[id_column].alias("id"))
     counts = term_counts(collapsed_texts(rows))
     # One row per frequent term with its sources: no more of them than the language has.
     terms = (counts.groupBy("lang", "term").agg(F.sum("n_documents").alias("n_documents"), F.sum("n").alias("lang_n"),

@@ -43,7 +43,8 @@ def test_audit_equals_plain_sums(spark):
         docs.append((rng.choice(["en", "de", None]), source, text if rng.random() < 0.9 else None))
     docs += [("en", rng.choice("ab"), docs[0][2] or "wa wb")] * 60                   # copies
     docs += [("fr", s, "rare words only") for s in ("a", "b", "c")] + [("en", "void", "12 34"), ("it", "a", "alone")]
-    df = spark.createDataFrame([(*d, 1) for d in docs], "lang string, source string, text string, term int")
+    df = spark.createDataFrame([(*d, i // 2 or None, 1) for i, d in enumerate(docs)],
+                               "lang string, source string, text string, doc_id long, term int")
     got = [tuple(r) for r in audit_sources(df, min_documents=20, top_terms=5).collect()]
     want = expected(docs, 20, 5)
     assert len(got) == len(set(got)) == len(want)
