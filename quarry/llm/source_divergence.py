@@ -74,8 +74,10 @@ def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def term_counts(collapsed: DataFrame) -> DataFrame:
     """``n_documents`` and ``n`` (occurrences) of every term of each ``lang`` and ``source``."""
-    counted = collapsed.mapInPandas(_count_terms, "lang string, source string, term binary, d long, c long")
-    return (counted.groupBy("lang", "source", F.col("term").cast("string").alias("term"))
+    counted = (collapsed.mapInPandas(_count_terms, "lang string, source string, term binary, d long, c long")
+               .withColumn("term", F.col("term").cast("string")))
+    # Tasks have added up their texts already; dealt by term, the sums per language need no second shuffle.
+    return (counted.repartition("lang", "term").groupBy("lang", "source", "term")
             .agg(F.sum("d").alias("n_documents"), F.sum("c").alias("n")))
 
 
