@@ -12,8 +12,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from quarry.plans import (catalogue, events, funnels, ingest, journeys, orders, quality, sessions, shared_orders,
-                          shopper_sets)
+from quarry.plans import (baskets, campaigns, catalogue, events, experiments, facts, funnels, ingest, journeys, orders,
+                          quality, segments, sessions, shared_orders, shopper_sets)
 
 JOBS = {
     fn.__name__: fn
@@ -39,6 +39,9 @@ JOBS = {
         sessions.user_sessions, sessions.late_arrival_report,
         quality.line_resends, quality.orphan_order_lines,
         funnels.product_view_conversion, funnels.monthly_cohort_retention,
+        funnels.cart_abandonment, funnels.repeat_purchase_gaps,
+        facts.load_sales_facts, baskets.products_bought_together, segments.shopper_rfm_scores,
+        experiments.experiment_results, campaigns.campaign_attribution,
     )
 }
 

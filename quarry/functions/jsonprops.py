@@ -14,9 +14,10 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# A number outside string literals, after anything else since the last match.
-_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-_NEXT_NUMBER = r"""\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(""" + _NUMBER + ")"
+# A JSON number that is a value: outside string literals, and before a comma or a closing
+# bracket.  Anything else that looks like a number stays as it is and breaks the parse.
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_NEXT_NUMBER = r"""\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(""" + _NUMBER + r")(?=\s*[,\]}])"
 _MARK = "\ue000"
 
 
@@ -26,15 +27,17 @@ def _objects(text: Column) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit(',{"#end":1}]')), "array<map<string,string>>", STRICT_JSON)
 
 
+def _one_object(parsed: Column) -> Column:
+    return (F.size(parsed) == 2) & F.get(parsed, 0).isNotNull() & F.map_contains_key(F.get(parsed, 1), "#end")
+
+
 def is_json_object(c: Column | str) -> Column:
     """True when the whole text parses as a JSON object, false otherwise (also for null text).
 
     Arrays, scalars, truncated text, text after the object and the lenient forms (single
     quotes, unquoted names, NaN) are no objects.
     """
-    parsed = _objects(_col(c))
-    valid = (F.size(parsed) == 2) & F.get(parsed, 0).isNotNull() & F.map_contains_key(F.get(parsed, 1), "#end")
-    return F.coalesce(valid, F.lit(False))
+    return F.coalesce(_one_object(_objects(_col(c))), F.lit(False))
 
 
 def props_valid(c: Column | str) -> Column:
@@ -50,10 +53,11 @@ def top_level_entries(c: Column | str) -> Column:
     compact JSON, and JSON null as null.  When a key repeats, its last value counts.  Spark
     would render ``1.50`` as ``1.5``, so numbers are turned into marked strings for the parse.
     """
-    text = _col(c)
-    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
-    entries = F.map_entries(F.get(_objects(marked), 0))
-    last = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"]))
-    plain = F.transform(last, lambda e: F.struct(e["key"].alias("key"), F.regexp_replace(
-        e["value"], f'"?{_MARK}({_NUMBER}){_MARK}"?', "$1").alias("value")))
-    return F.when(is_json_object(text), F.map_from_entries(plain))
+    marked = F.regexp_replace(_col(c), _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    last = lambda entries: F.filter(entries, lambda e, i: ~F.exists(
+        F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"]))
+    # transform over one array binds a value to a name, so that the text is parsed once
+    bound = lambda value, use: F.get(F.transform(F.array(value), use), 0)
+    entries = bound(_objects(marked), lambda parsed: F.when(_one_object(parsed), F.map_entries(F.get(parsed, 0))))
+    return F.map_from_entries(F.transform(bound(entries, last), lambda e: F.struct(e["key"].alias("key"), F.regexp_replace(
+        e["value"], f'"?{_MARK}({_NUMBER}){_MARK}"?', "$1").alias("value"))))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import pandas as pd
@@ -69,3 +70,8 @@ def words(c: Column | str) -> Column:
 def nfkc(s: pd.Series) -> pd.Series:
     """Unicode NFKC normal form of each text (Arrow-batched; Spark has no built-in)."""
     return s.map(lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else v)
+
+
+def query_parameter(url: Column | str, name: str) -> Column:
+    """First non-empty value of the query parameter ``name`` in a page address, as written; else null."""
+    return F.nullif(F.regexp_extract(_col(url), rf"^[^?#]*\?(?:[^#]*?&)?{re.escape(name)}=([^&#]+)", 1), F.lit(""))

@@ -86,7 +86,9 @@ GROUP BY 1, 2
 def event_props_entries(spark: SparkSession, root: str) -> DataFrame:
     """One row per event and top-level key of its JSON properties, value as text."""
     ev = distinct_events(web_events(spark, root).select("event_id", "props"))
-    return (ev.select("event_id", F.explode(top_level_entries("props")).alias("prop_key", "prop_value")))
+    # explode_outer: for explode, the optimizer would repeat the parse in a filter on empty maps.
+    entries = ev.select("event_id", F.explode_outer(top_level_entries("props")).alias("prop_key", "prop_value"))
+    return entries.where(F.col("prop_key").isNotNull())
 
 
 EVENT_PROPS_ENTRIES_SQL = """

@@ -30,7 +30,8 @@ def product_view_conversion(spark: SparkSession, root: str) -> DataFrame:
     """
     views = (typed_events(spark, root, "event_id", "user_id", "event_type", "props")
              .where(F.col("event_type") == "view")
-             .select("event_id", "user_id", product_id_from_props("props").alias("product_id"))
+             # As the result of a generator, the id is parsed once and not again for the filter.
+             .select("event_id", "user_id", F.explode_outer(F.array(product_id_from_props("props"))).alias("product_id"))
              .where(F.col("product_id").isNotNull())
              .groupBy("product_id")
              .agg(F.count_distinct("event_id").alias("n_views"), F.count_distinct("user_id").alias("n_viewers")))

@@ -75,7 +75,8 @@ def test_top_level_entries_keep_numbers_as_written(spark):
 
 
 def test_text_after_an_object_is_not_valid(spark):
-    bad = ['{"a":1} x', '{"a":1}}', '{"a":1}]', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '', '[]', '{"a":1', '{"a":1},']
+    bad = ['{"a":1} x', '{"a":1}}', '{"a":1}]', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '', '[]', '{"a":1', '{"a":1},',
+           '{1: 2}', '{"a": 01}', '{"a": 1.}', '{"a": .5}', '{"a": 1e}', '{"a": -}', '{"a": 1 2}', '{"a": 1, 2}', '{"a": [1 2]}']
     df = spark.createDataFrame([(t,) for t in bad], "p string")
     for r in df.select(is_json_object("p").alias("ok"), top_level_entries("p").alias("m"), props_valid("p").alias("valid")).collect():
         assert (r.ok, r.m, r.valid) == (False, None, False)

@@ -65,3 +65,8 @@ def test_trailing_week_needs_one_shuffle_and_no_join(spark, data_dir):
 def test_sessions_read_the_log_once_without_joins(spark, data_dir):
     ops = _ops(_plan(sessions.user_sessions(spark, f"{data_dir}/sf0.01")))
     assert ops.count("Scan") == 1 and not any("Join" in o for o in ops)
+
+
+def test_event_properties_are_parsed_once(spark, data_dir):
+    plan = _plan(events.event_props_entries(spark, f"{data_dir}/sf0.01"))
+    assert plan.count("from_json") == 1

@@ -9,11 +9,12 @@ import inspect
 
 import pytest
 
-from quarry.plans import (catalogue, events, funnels, ingest, journeys, orders, quality, sessions, shared_orders,
-                          shopper_sets)
+from quarry.plans import (baskets, campaigns, catalogue, events, experiments, facts, funnels, ingest, journeys, orders,
+                          quality, segments, sessions, shared_orders, shopper_sets)
 from tests.conftest import duck_views, normalise
 
-MODULES = [catalogue, events, funnels, ingest, journeys, orders, quality, sessions, shared_orders, shopper_sets]
+MODULES = [baskets, campaigns, catalogue, events, experiments, facts, funnels, ingest, journeys, orders, quality, segments, sessions,
+           shared_orders, shopper_sets]
 
 
 def _jobs():
