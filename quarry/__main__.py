@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from quarry.plans import (baskets, campaigns, catalogue, events, experiments, facts, funnels, ingest, journeys, orders,
+from quarry.plans import (baskets, buyers, campaigns, catalogue, events, experiments, facts, funnels, ingest, journeys, orders,
                           quality, segments, sessions, shared_orders, shopper_sets)
 
 JOBS = {
@@ -41,7 +41,7 @@ JOBS = {
         funnels.product_view_conversion, funnels.monthly_cohort_retention,
         funnels.cart_abandonment, funnels.repeat_purchase_gaps,
         facts.load_sales_facts, baskets.products_bought_together, segments.shopper_rfm_scores,
-        experiments.experiment_results, campaigns.campaign_attribution,
+        experiments.experiment_results, campaigns.campaign_attribution, buyers.next_month_buyers,
     )
 }
 

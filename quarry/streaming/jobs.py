@@ -8,10 +8,9 @@ it stopped: the file source's log says which files were taken, the state store h
 aggregates, the file sink's log makes appended output exactly-once, and the changelog sink
 rewrites a retried batch in place.
 
-All jobs count every event, however late its event time: no event-time watermark drops
-anything.  Replays are removed with a watermark on the receive time instead (see
-:func:`quarry.streaming.events.drop_replays`).  The price is that window, user and session
-state is kept for all time; on a cluster, use the RocksDB state store provider so that
+All jobs count every event, however late it arrives: no watermark drops anything.  The price is
+that event ids (to remove replays) and window, user, session and purchase state are kept for all
+time; on a cluster, use the RocksDB state store provider so that
 state lives on local disk and in checkpoints rather than in executor memory.
 """
 
@@ -26,9 +25,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from quarry.functions.text import lower_code
+from quarry.functions.timecalc import MINUTE_MICROS, time_bucket
 from quarry.plans.ingest import CLEAN_EVENTS_SCHEMA, QUARANTINE_SCHEMA, clean_rows, quarantine_rows, validate_events
-from quarry.sources.tables import WEB_EVENTS_SCHEMA
-from quarry.streaming.events import drop_replays, read_event_stream
+from quarry.sources.tables import SHOP_ORDERS_SCHEMA, WEB_EVENTS_SCHEMA
+from quarry.streaming.events import drop_replays, read_event_stream, read_table_stream
 from quarry.streaming.sessions import SESSION_PIECE_SCHEMA, SESSION_STATE_SCHEMA, session_updater
 from quarry.streaming.sinks import changelog_writer, read_latest
 
@@ -230,3 +230,45 @@ def await_all(queries: StreamingQuery | list[StreamingQuery]) -> None:
         q.awaitTermination()
         if q.exception():
             raise q.exception()
+
+
+# Purchases and their orders ---------------------------------------------------------------
+
+_PURCHASES_SCHEMA = "event_id long, user_id long, event_ts timestamp_ntz"
+_ANSWERS_SCHEMA = "event_id long, order_id long, placed_at timestamp_ntz"
+
+
+def start_purchase_orders(spark: SparkSession, event_landing: str, order_landing: str, out: str, checkpoint: str, *,
+                          max_files_per_trigger: int | None = None, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Keep the purchases of the event stream, and the orders that answer them, up to date.
+
+    An order answers a purchase of its account if it was placed within a minute after it.  The two
+    streams are joined on account and minute, so an account with many orders spreads over the
+    state partitions; each order is entered for its own minute and the one before.  Both sides
+    stay in state for all time: whichever arrives late, the pair is found.  Purchases are also
+    written by themselves, so one without an order is a purchase without a pair until its order
+    arrives.
+    """
+    minute = lambda time: time_bucket(time, MINUTE_MICROS)
+
+    def purchases() -> DataFrame:
+        return (_events(spark, event_landing, max_files_per_trigger)
+                .where(F.col("user_id").isNotNull() & (lower_code("event_type") == "purchase")).select("event_id", "user_id", "event_ts"))
+
+    orders = read_table_stream(spark, order_landing, SHOP_ORDERS_SCHEMA, max_files_per_trigger).where(F.col("shopper_id").isNotNull())
+    answers = orders.select("order_id", "shopper_id", "placed_at", F.explode(F.array(
+        minute("placed_at"), minute("placed_at") - 1)).alias("minute"))
+    in_time = F.col("placed_at").between(F.col("event_ts"), F.col("event_ts") + F.expr("INTERVAL 1 MINUTE"))
+    pairs = (purchases().withColumn("bought_in", minute("event_ts"))
+             .join(answers, (F.col("user_id") == F.col("shopper_id")) & (F.col("bought_in") == F.col("minute")) & in_time)
+             .select("event_id", "order_id", "placed_at"))
+    return [_start(rows.writeStream.format("parquet").option("path", f"{out}/{name}").outputMode("append"), f"{checkpoint}/{name}", trigger)
+            for name, rows in (("purchases", purchases()), ("answers", pairs))]
+
+
+def read_purchase_orders(spark: SparkSession, out: str) -> DataFrame:
+    """Each purchase with the first order that answers it, null as long as there is none."""
+    answers = (spark.read.schema(_ANSWERS_SCHEMA).parquet(f"{out}/answers").groupBy("event_id")
+               .agg(F.min(F.struct("placed_at", "order_id")).alias("first")))
+    return (spark.read.schema(_PURCHASES_SCHEMA).parquet(f"{out}/purchases").join(answers, "event_id", "left")
+            .select("event_id", "user_id", "event_ts", "first.order_id", "first.placed_at"))

@@ -163,3 +163,27 @@ def test_dedup_survives_a_stop_midway(spark, tmp_path):
         spark, l, o, c, max_files_per_trigger=1, trigger=trig))
     ids = [r.event_id for r in jobs.read_dedup(spark, out).collect()]
     assert sorted(ids) == sorted(ALL)
+
+
+def test_purchases_find_their_orders_however_late(spark, tmp_path):
+    """Orders and purchases of different deliveries meet, before and after a restart."""
+    at = lambda seconds: T0 + timedelta(seconds=seconds)
+    buy = lambda i, seconds, user=1: {**_event(i, 0, 0, user, " Purchase\t"), "event_ts": at(seconds)}
+    order = lambda i, seconds, user=1: {"order_id": i, "shopper_id": user, "placed_at": at(seconds)}
+    events = [[buy(1, 10), buy(1, 10), buy(2, 100), buy(3, 59, 2), buy(4, 0, None), _event(5, 0, 0, 1)],
+              [buy(6, 500), buy(1, 10), buy(7, 1000, 3)], [buy(8, -90), buy(9, 3000, 4), buy(2, 100)]]
+    orders = [[order(11, 5000), order(12, 119, 2), order(13, 60.5, None)],                  # exactly a minute after
+              [order(14, 70), order(15, 100), order(16, 100), order(17, 1060.000001, 3)],   # two at once; a moment too late
+              [order(18, 20), order(19, 499), order(20, -30), order(21, 3000, 4)]]          # an earlier order for a purchase answered before
+    read = lambda: {r.event_id: (r.order_id, r.placed_at) for r in jobs.read_purchase_orders(spark, f"{tmp_path}/out").collect()}
+    schema = pa.schema([("order_id", pa.int64()), ("shopper_id", pa.int64()), ("placed_at", pa.timestamp("us"))])
+    seen = []
+    for upto in (1, 2, 3):
+        for name, files, kind in (("events", events, _schema()), ("orders", orders, schema)):
+            os.makedirs(f"{tmp_path}/{name}", exist_ok=True)
+            pq.write_table(pa.Table.from_pylist(files[upto - 1], schema=kind), f"{tmp_path}/{name}/part-{upto}.parquet")
+        jobs.await_all(jobs.start_purchase_orders(spark, f"{tmp_path}/events", f"{tmp_path}/orders", f"{tmp_path}/out", f"{tmp_path}/ck"))
+        seen.append(read())
+    assert seen[0] == {1: (None, None), 2: (None, None), 3: (12, at(119))}
+    assert seen[1] == {1: (14, at(70)), 2: (15, at(100)), 3: (12, at(119)), 6: (None, None), 7: (None, None)}
+    assert seen[2] == {1: (18, at(20)), 2: (15, at(100)), 3: (12, at(119)), 6: (None, None), 7: (None, None), 8: (20, at(-30)), 9: (21, at(3000))}
