@@ -13,7 +13,7 @@ import argparse
 import sys
 
 from quarry.plans import (baskets, buyers, campaigns, catalogue, events, experiments, facts, funnels, ingest, journeys, orders,
-                          quality, segments, sessions, shared_orders, shopper_sets)
+                          quality, segments, sessions, shared_orders, shopper_sets, traffic)
 
 JOBS = {
     fn.__name__: fn

@@ -10,11 +10,11 @@ import inspect
 import pytest
 
 from quarry.plans import (baskets, campaigns, catalogue, events, experiments, facts, funnels, ingest, journeys, orders,
-                          quality, segments, sessions, shared_orders, shopper_sets)
+                          quality, segments, sessions, shared_orders, shopper_sets, traffic)
 from tests.conftest import duck_views, normalise
 
 MODULES = [baskets, campaigns, catalogue, events, experiments, facts, funnels, ingest, journeys, orders, quality, segments, sessions,
-           shared_orders, shopper_sets]
+           shared_orders, shopper_sets, traffic]
 
 
 def _jobs():
