@@ -13,7 +13,7 @@ import argparse
 import sys
 
 from quarry.plans import (baskets, buyers, campaigns, catalogue, events, experiments, facts, funnels, ingest, journeys, orders,
-                          quality, segments, sessions, shared_orders, shopper_sets, traffic)
+                          pages, paths, quality, segments, sessions, shared_orders, shopper_sets, traffic)
 
 JOBS = {
     fn.__name__: fn
@@ -42,6 +42,7 @@ JOBS = {
         funnels.cart_abandonment, funnels.repeat_purchase_gaps,
         facts.load_sales_facts, baskets.products_bought_together, segments.shopper_rfm_scores,
         experiments.experiment_results, campaigns.campaign_attribution, buyers.next_month_buyers,
+        paths.event_path_matches, traffic.rolling_active_accounts, traffic.hourly_event_anomalies, pages.page_importance,
     )
 }
 

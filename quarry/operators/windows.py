@@ -10,8 +10,8 @@ rows by a second column and carry what earlier splits contribute through a small
 * running totals split a key by time slot (an hour by default): a window per
   ``(key, slot)`` gives the total within the slot, and the per-slot totals, prefix-summed
   over the key's active slots, give the offset;
-* trailing totals over a time span split a key into slots of that span, each with a copy of
-  the slot before.
+* trailing totals over a time span split a key into slots, a small part of the span each: whole
+  slots come from a summary, and the slot where the span begins is copied to where it ends.
 
 The final joins of ranks and running totals are on the same ``(key, split)`` columns the windows were partitioned by,
 so Spark reuses that partitioning instead of shuffling the rows again.
@@ -97,22 +97,40 @@ def running_total(df: DataFrame, *, key: str, time: str, tiebreak: str, value: s
     return out.drop("_day", "_ps", "_pn", "_pnn", "_os", "_on", "_onn")
 
 
-def trailing_total(df: DataFrame, *, key: str, time: str, value: str, span: str) -> DataFrame:
+def trailing_total(df: DataFrame, *, key: str, time: str, value: str, span: str,
+                   slot_micros: int = HOUR_MICROS) -> DataFrame:
     """Add ``trail_sum`` and ``trail_n`` over the rows of the same key with time in
     ``[time - span, time]`` (both ends included, ties at either end counting).
 
-    ``span`` is a length of time such as ``'7 days'``.  Time is cut into slots of that length
-    and each row is copied into the next slot, so a window over one slot sees all it needs: one
-    shuffle, no join, and no task holds more than two spans of a key.  Rows with a null key or
-    time are dropped.
+    ``span`` is a length of time such as ``'7 days'``, a whole number of slots of ``slot_micros``
+    (hours by default).  The span of a row then is the part of its own slot up to the row, the whole
+    slots before, from a summary with one row per key and active slot, and the end of the slot where
+    the span begins.  That oldest slot is copied into the row's own, so a window never holds more than
+    two slots of a key.  Rows with a null key or time are dropped.
     """
     micros = pd.Timedelta(span).value // 1000
-    own = time_bucket(time, micros)
-    rows = (df.where(F.col(key).isNotNull() & F.col(time).isNotNull())
-            .withColumns({"_at": epoch_micros(time), "_own": own, "_slot": F.explode(F.array(own, own + 1))}))
-    trail = Window.partitionBy(key, "_slot").orderBy("_at").rangeBetween(-micros, Window.currentRow)
-    return (rows.withColumns({"trail_sum": F.sum(value).over(trail), "trail_n": F.count(F.lit(1)).over(trail)})
-            .where("_slot = _own").drop("_at", "_own", "_slot"))
+    slots = micros // slot_micros
+    if slots * slot_micros != micros or not slots:
+        raise ValueError("the span must be a whole number of slots")
+    rows = df.where(F.col(key).isNotNull() & F.col(time).isNotNull()).withColumn("_slot", time_bucket(time, slot_micros))
+    totals = rows.groupBy(key, "_slot").agg(F.sum(value).alias("_s"), F.count(F.lit(1)).alias("_n"))
+    # An active slot needs the totals of those before it, and nothing else does.
+    before = Window.partitionBy(key).orderBy("_slot").rangeBetween(1 - slots, -1)
+    totals = totals.select(key, "_slot", F.sum("_s").over(before).alias("_whole"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_whole"))
+
+    copies = (rows.withColumn("_old", F.explode(F.array(F.lit(False), F.lit(True))))
+              .withColumns({"_at": epoch_micros(time) + F.when(F.col("_old"), micros).otherwise(0),
+                            "_slot": F.col("_slot") + F.when(F.col("_old"), slots).otherwise(0)}))
+    slot = Window.partitionBy(key, "_slot").orderBy("_at")
+    so_far, from_here = slot.rangeBetween(Window.unboundedPreceding, 0), slot.rangeBetween(0, Window.unboundedFollowing)
+    own, old = (lambda c: F.when(~F.col("_old"), c)), (lambda c: F.when(F.col("_old"), c))
+    found = (copies.withColumns({"_own_s": F.sum(own(F.col(value))).over(so_far), "_own_n": F.count(own(F.lit(1))).over(so_far),
+                                 "_old_s": F.sum(old(F.col(value))).over(from_here), "_old_n": F.count(old(F.lit(1))).over(from_here)})
+             .where(~F.col("_old")).join(totals, [key, "_slot"]))
+    sums = ["_own_s", "_old_s", "_whole"]
+    total = sum((F.coalesce(c, F.lit(0)) for c in sums[1:]), F.coalesce(sums[0], F.lit(0)))
+    return found.select(*df.columns, F.when(F.coalesce(*sums).isNotNull(), total).cast(found.schema["_own_s"].dataType).alias("trail_sum"),
+                        (F.col("_own_n") + F.col("_old_n") + F.col("_n_whole")).alias("trail_n"))
 
 
 def neighbour_times(df: DataFrame, *, key: str, time: str, tiebreak: str,
@@ -139,3 +157,20 @@ def neighbour_times(df: DataFrame, *, key: str, time: str, tiebreak: str,
            .withColumn("prev_time", F.coalesce("_prev", "_prev_day_last"))
            .withColumn("next_time", F.coalesce("_next", "_next_day_first")))
     return out.drop("_day", "_prev", "_next", "_prev_day_last", "_next_day_first")
+
+
+def next_row(df: DataFrame, *, key: str, time: str, tiebreak: str, carry: str, bucket_micros: int = HOUR_MICROS) -> DataFrame:
+    """Add ``next_time`` and ``next_{carry}``: ``time`` and ``carry`` of the next row within ``key``,
+    in order of ``(time, tiebreak)``; null after the last one.
+
+    As in :func:`neighbour_times`, the last row of a time slot finds its successor in a summary
+    with one row per key and active slot.  Rows with a null key or time are dropped.
+    """
+    rows = (df.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+            .withColumns({"_slot": time_bucket(time, bucket_micros), "_row": F.struct(time, tiebreak, carry)}))
+    rows = rows.withColumn("_next", F.lead("_row").over(Window.partitionBy(key, "_slot").orderBy("_row")))
+    slots = (rows.groupBy(key, "_slot").agg(F.min("_row").alias("_first"))
+             .withColumn("_after", F.lead("_first").over(Window.partitionBy(key).orderBy("_slot"))).drop("_first"))
+    return (rows.join(slots, [key, "_slot"]).withColumn("_next", F.coalesce("_next", "_after"))
+            .withColumns({"next_time": F.col(f"_next.{time}"), f"next_{carry}": F.col(f"_next.{carry}")})
+            .drop("_slot", "_row", "_next", "_after"))

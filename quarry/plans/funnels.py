@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.jsonprops import top_level_entries
-from quarry.functions.timecalc import DAY_MICROS, epoch_micros, time_bucket
+from quarry.functions.timecalc import DAY_MICROS, HOUR_MICROS, epoch_micros, time_bucket
 from quarry.operators.dedup import distinct_rows
 from quarry.plans.common import order_lines, shop_orders, typed_events
 
@@ -100,19 +100,22 @@ def cart_abandonment(spark: SparkSession, root: str) -> DataFrame:
     """Per day: accounts that added to cart, and those of them that did not purchase within the
     24 hours after one of these events.
 
-    Purchases are copied into the day before, so a window over one day of an account sees every
-    purchase that counts; replays change neither result.
+    The next purchase after a cart is looked up in the same hour of the account, and else in a
+    summary with the first purchase of each of its hours.  So no task gets more than an hour of
+    one account, and replays change neither result.
     """
-    day = time_bucket("event_ts", DAY_MICROS)
     ev = (typed_events(spark, root, "user_id", "event_ts", "event_type")
           .where(F.col("user_id").isNotNull() & F.col("event_type").isin("add_to_cart", "purchase"))
-          .select("user_id", epoch_micros("event_ts").alias("at"), (F.col("event_type") == "purchase").alias("purchase"),
-                  F.explode(F.when(F.col("event_type") == "purchase", F.array(day - 1, day)).otherwise(F.array(day))).alias("day")))
-    next_day = Window.partitionBy("user_id", "day").orderBy("at").rangeBetween(Window.currentRow, DAY_MICROS)
-    carts = ev.withColumn("bought", F.max("purchase").over(next_day)).where(~F.col("purchase"))
-    accounts = carts.groupBy("day", "user_id").agg(F.min("bought").alias("always_bought"))
-    return (accounts.groupBy(F.date_from_unix_date(F.col("day").cast("int")).alias("event_date"))
-            .agg(F.count(F.lit(1)).alias("carters"), F.count_if(~F.col("always_bought")).alias("abandoners")))
+          .select("user_id", F.to_date("event_ts").alias("event_date"), time_bucket("event_ts", HOUR_MICROS).alias("hour"),
+                  epoch_micros("event_ts").alias("at"), (F.col("event_type") == "purchase").alias("purchase")))
+    bought_at = F.when(F.col("purchase"), F.col("at"))
+    later = Window.partitionBy("user_id").orderBy("hour").rowsBetween(1, Window.unboundedFollowing)
+    hours = ev.groupBy("user_id", "hour").agg(F.min(bought_at).alias("first")).select("user_id", "hour", F.min("first").over(later).alias("later"))
+    same_hour = Window.partitionBy("user_id", "hour").orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    carts = ev.withColumn("next", F.min(bought_at).over(same_hour)).where(~F.col("purchase")).join(hours, ["user_id", "hour"])
+    bought = F.coalesce(F.coalesce("next", "later") <= F.col("at") + DAY_MICROS, F.lit(False))
+    accounts = carts.groupBy("event_date", "user_id").agg(F.min(bought).alias("always_bought"))
+    return accounts.groupBy("event_date").agg(F.count(F.lit(1)).alias("carters"), F.count_if(~F.col("always_bought")).alias("abandoners"))
 
 
 CART_ABANDONMENT_SQL = """
