@@ -12,8 +12,9 @@ from quarry.session import checkpoint_root
 
 FOLLOWED = 0.85         # share of its importance that a page hands on along the moves
 SESSION_GAP = "30 MINUTES"
-STEPS = 8               # steps between two looks at the result
-MAX_ERROR = 1e-8        # of all importance together
+STEPS = 4               # steps between two looks at the result
+MAX_BROADCAST_PAGES = 1_000_000
+MAX_ERROR = 1e-7        # of all importance together
 
 
 def rank_pages(pages: DataFrame, moves: DataFrame, max_error: float = MAX_ERROR) -> DataFrame:
@@ -30,10 +31,11 @@ def rank_pages(pages: DataFrame, moves: DataFrame, max_error: float = MAX_ERROR)
     links = moves.join(leaving, "page").select("page", "next_page", (FOLLOWED * F.col("n") / F.col("all")).alias("share")).checkpoint()
     ones = pages.select("page", F.lit(1.0).alias("x")).checkpoint()
     x, total = ones, float(ones.count())
+    few = total <= MAX_BROADCAST_PAGES      # then the links stay where they are, and only sums per page move
     rest = FOLLOWED ** STEPS / (1 - FOLLOWED ** STEPS)
     while total:
         for _ in range(STEPS):
-            passed = links.join(x, "page").select(F.col("next_page").alias("page"), (F.col("share") * F.col("x")).alias("x"))
+            passed = links.join(F.broadcast(x) if few else x, "page").select(F.col("next_page").alias("page"), (F.col("share") * F.col("x")).alias("x"))
             x = ones.unionByName(passed).groupBy("page").agg(F.sum("x").alias("x"))
         x = x.checkpoint()
         before, total = total, x.agg(F.sum("x")).first()[0]

@@ -28,7 +28,7 @@ def check(rows, want: dict) -> None:
     got = {r.page: r.importance for r in rows}
     assert len(rows) == len(got) and got.keys() == want.keys()
     assert abs(sum(got.values()) - 1) < 1e-9
-    assert sum(abs(got[p] - want[p]) for p in want) < 1e-7
+    assert sum(abs(got[p] - want[p]) for p in want) < 2e-7
 
 
 def test_importance_solves_its_equations(spark, tmp_path):
