@@ -1,21 +1,26 @@
 """Removal of long passages that an earlier document already has.
 
 Two equal windows of ``WINDOW`` words choose the same eight-word phrase in them, the one with
-the smallest hash.  So only phrases so chosen are counted, and those that different texts
-share are the recurring ones.  The texts with such phrases are then taken in shards: the
-phrases of a shard are compiled into one Aho-Corasick automaton over word numbers, each text
-streams through it, and the windows around every occurrence are compared by hash.  A window
-that also starts in a document with a smaller id is removed.
+the smallest hash.  Only phrases so chosen are counted, and those that different texts share are
+the recurring ones.  They are compiled into Aho-Corasick automata over word numbers, a shard of
+them at a time, and all documents stream through each automaton where they lie.  Every occurrence
+marks the windows around it, which are then compared by hash: a window that also starts in a
+document with a smaller id is removed.
+
+Only phrases, and hashes of windows near recurring ones, are shuffled; texts move once, to meet
+the places of what they lose.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import compress
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +30,7 @@ from quarry.sources.tables import read_table
 
 WINDOW = 50
 PHRASE = 8
+SHARD = 250_000             # phrases in one automaton; it takes some 100 MB in each Python worker
 _NO_ID = 2 ** 63 - 1        # rows without an id come last
 
 
@@ -45,45 +51,58 @@ def _run_hashes(words: np.ndarray, length: int, seed: int) -> np.ndarray:
     return _mixed((sums[length:] - sums[:-length]) * back[:len(words) - length + 1])
 
 
-def chosen_phrases(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the phrases that the windows of a text choose."""
+def _numbers(words: np.ndarray) -> np.ndarray:
+    """Word numbers, the letters of the automata; different words may share one."""
+    return (words & 0x7FFFFFFF).astype(np.uint32)
+
+
+def chosen_phrases(words: np.ndarray) -> list[bytes]:
+    """The phrases that the windows of a text choose, each as its eight word numbers."""
     if len(words) < WINDOW:
-        return np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64)
-    hashes = _run_hashes(words, PHRASE, 0)
+        return []
+    numbers = _numbers(words)
+    hashes = _run_hashes(numbers, PHRASE, 0)
     windows = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW - PHRASE + 1)
     places = np.unique(np.arange(len(windows)) + windows.argmin(axis=1))
-    return places.astype(np.int32), hashes[places].view(np.int64)
+    return list({phrase.tobytes() for phrase in np.lib.stride_tricks.sliding_window_view(numbers, PHRASE)[places]})
 
 
-def _numbers(words: np.ndarray) -> np.ndarray:
-    return np.asarray(words).astype(np.int64) & 0x7FFFFFFF
-
-
-def _choose(texts: pd.Series) -> pd.DataFrame:
-    places, phrases = zip(*(chosen_phrases(_numbers(words)) for words in texts)) if len(texts) else ((), ())
-    return pd.DataFrame({"places": list(places), "phrases": list(phrases)})
-
-
-def _compared_windows(shards: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each text the windows around recurring phrases: ``starts`` and two hashes of each."""
-    for shard in shards:
-        texts = [_numbers(words) for words in shard["words"]]
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-        for words, places in zip(texts, shard["places"]):
-            for at in places:
-                automaton.add_word(tuple(words[at:at + PHRASE].tolist()))
-        automaton.make_automaton()
-        rows = []
-        for words in texts:
-            n, edges = len(words) - WINDOW + 1, np.zeros(len(words) + 1, dtype=np.int64)
-            ends = np.array([end for end, _ in automaton.iter(tuple(words.tolist()))], dtype=np.int64)
-            starts = ends - PHRASE + 1          # of phrases; the windows that hold one start up to 42 words before
-            np.add.at(edges, np.maximum(starts - (WINDOW - PHRASE), 0), 1)
-            np.add.at(edges, starts + 1, -1)
-            near = np.flatnonzero(np.cumsum(edges)[:n] > 0)
-            rows.append((near.astype(np.int32), *(_run_hashes(words, WINDOW, s)[near].view(np.int64) for s in (1, 2))))
-        starts, first, second = zip(*rows) if rows else ((), (), ())
-        yield pd.DataFrame({"id": shard["id"], "copy": shard["copy"], "starts": list(starts), "first": list(first), "second": list(second)})
+def _choose(texts: pd.Series) -> pd.Series:
+    return texts.map(chosen_phrases)
+
+
+@lru_cache(maxsize=1)
+def compiled(phrases: bytes) -> ahocorasick.Automaton:
+    """The automaton of one shard; a Python worker keeps it for its next tasks."""
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
+    for phrase in np.frombuffer(phrases, dtype=np.uint32).reshape(-1, PHRASE).tolist():
+        automaton.add_word(tuple(phrase))
+    automaton.make_automaton()
+    return automaton
+
+
+def windows_near_phrases(words: np.ndarray, automaton: ahocorasick.Automaton) -> tuple[np.ndarray, ...]:
+    """Starts and two hashes of the windows that hold an occurrence of a phrase."""
+    ends = np.array([end for end, _ in automaton.iter(tuple(_numbers(words).tolist()))] if len(words) >= WINDOW else [], dtype=np.int64)
+    if not len(ends):
+        return (np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))
+    starts, edges = ends - PHRASE + 1, np.zeros(len(words) + 1, dtype=np.int64)
+    np.add.at(edges, np.maximum(starts - (WINDOW - PHRASE), 0), 1)      # windows start up to 42 words before the phrase
+    np.add.at(edges, starts + 1, -1)
+    near = np.flatnonzero(np.cumsum(edges)[:len(words) - WINDOW + 1] > 0)
+    return (near.astype(np.int32), *(_run_hashes(words, WINDOW, seed)[near].view(np.int64) for seed in (1, 2)))
+
+
+def _search(phrases: Broadcast) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        automaton = compiled(phrases.value)
+        for batch in batches:
+            found = [windows_near_phrases(words, automaton) for words in batch["words"]]
+            sizes = [len(starts) for starts, _, _ in found]
+            if sum(sizes):
+                columns = {name: np.concatenate([f[i] for f in found]) for i, name in enumerate(("start", "first", "second"))}
+                yield pd.DataFrame({"id": np.repeat(batch["id"].to_numpy(), sizes), "copy": np.repeat(batch["copy"].to_numpy(), sizes), **columns})
+    return search
 
 
 def _without_windows(lists: pd.Series, starts: pd.Series) -> pd.Series:
@@ -98,31 +117,31 @@ def _without_windows(lists: pd.Series, starts: pd.Series) -> pd.Series:
 
 
 def repeated_windows(texts: DataFrame) -> DataFrame:
-    """Windows to remove, for texts with any: ``id``, ``copy`` (hash of the text), ``whole`` (all
-    of it goes) and ``starts``.  ``texts`` has ``id``, ``copy`` and ``text``."""
-    checkpoint_root(texts.sparkSession)
-    # Texts are split after each shuffle: they are far smaller than arrays of their words.
-    hashed = lambda rows: rows.withColumn("words", F.transform(split_words(F.col("text")), lambda w: F.hash(w)))
-    choose = F.pandas_udf(_choose, "places array<int>, phrases array<long>")
-    chosen = (hashed(texts).select("id", "copy", choose("words").alias("c"))
-              .select("id", "copy", "c.places", "c.phrases").filter(F.size("places") > 0).checkpoint())
-    # Of exact copies the first stands for all; the others go as a whole.
-    firsts = chosen.groupBy("copy").agg(F.min("id").alias("first_id"))
-    ranked = chosen.join(firsts, "copy")
-    copies = ranked.filter("id > first_id").select("id", "copy").distinct()
-    phrases = (ranked.filter("id = first_id").select("id", "copy", F.explode(F.arrays_zip("places", "phrases")).alias("p"))
-               .select("id", "copy", "p.places", "p.phrases"))
-    recurring = phrases.groupBy("phrases").agg(F.min("copy").alias("a"), F.max("copy").alias("b")).filter("a <> b").select("phrases")
-    located = phrases.join(recurring, "phrases").groupBy("id", "copy").agg(F.collect_set("places").alias("places"))
-    schema = "id long, copy long, starts array<int>, first array<long>, second array<long>"
-    windows = (hashed(texts.join(located, ["id", "copy"])).select("id", "copy", "words", "places").mapInPandas(_compared_windows, schema)
-               .select("id", "copy", F.explode(F.arrays_zip("starts", "first", "second")).alias("w"))
-               .select("id", "copy", "w.starts", "w.first", "w.second").checkpoint())
-    earliest = windows.groupBy("first", "second").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
-    again = (windows.join(earliest, ["first", "second"]).filter("id > least").groupBy("id", "copy")
-             .agg(F.collect_set("starts").alias("starts")))
-    return again.select("id", "copy", F.lit(False).alias("whole"), "starts").union(
-        copies.select("id", "copy", F.lit(True), F.array().cast("array<int>")))
+    """Windows to remove, for texts with any: ``id``, ``copy``, ``whole`` (all of it goes) and
+    ``starts``.  ``texts`` has ``id``, ``text`` and two hashes of it, ``copy`` and ``copy_too``."""
+    spark = texts.sparkSession
+    checkpoint_root(spark)
+    hashed = texts.select("id", "copy", F.transform(split_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
+    phrases = hashed.select("copy", F.explode(F.pandas_udf(_choose, "array<binary>")("words")).alias("phrase"))
+    recurring = (phrases.groupBy("phrase").agg(F.min("copy").alias("a"), F.max("copy").alias("b")).filter("a <> b")
+                 .select("phrase", F.xxhash64("phrase").alias("h")).checkpoint())
+    shards = max(1, -(-recurring.count() // SHARD))
+    schema, found = "id long, copy long, start int, first long, second long", None
+    for shard in range(shards):
+        # One shard at a time passes through the driver: its size is bounded, whatever the corpus.
+        rows = recurring.filter(F.pmod("h", F.lit(shards)) == shard).select("phrase").toArrow()
+        of_shard = spark.sparkContext.broadcast(b"".join(rows["phrase"].to_pylist()))
+        windows = hashed.mapInPandas(_search(of_shard), schema).checkpoint()
+        found = windows if found is None else found.union(windows)
+    earliest = found.groupBy("first", "second").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
+    again = (found.join(earliest, ["first", "second"]).filter("id > least").groupBy("id", "copy")
+             .agg(F.collect_set("start").alias("starts")))
+    # Phrases that only copies of one text share are not recurring: the copies go as a whole.
+    keys = ["copy", "copy_too"]
+    copies = (texts.select("id", *keys).join(texts.groupBy(*keys).agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most"), keys)
+              .filter("id > least").select("id", "copy").distinct())
+    return (again.withColumn("whole", F.lit(False)).unionByName(copies.withColumn("whole", F.lit(True)), allowMissingColumns=True)
+            .groupBy("id", "copy").agg(F.max("whole").alias("whole"), F.first("starts", ignorenulls=True).alias("starts")))
 
 
 def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -133,11 +152,12 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     Null texts and texts of fewer than 50 words lose nothing.
     """
     texts = (docs.select(docs[id_column].alias("doc_id"), F.coalesce(docs[id_column], F.lit(_NO_ID)).alias("id"),
-                         whole_text(docs[text_column]).alias("text")).withColumn("copy", F.xxhash64("text")))
+                         whole_text(docs[text_column]).alias("text")).withColumns({"copy": F.xxhash64("text"), "copy_too": F.xxhash64(F.lit(1), "text")}))
     cut = F.pandas_udf(_without_windows, "array<string>")
     found = texts.join(repeated_windows(texts.drop("doc_id")), ["id", "copy"], "left").withColumn("words", split_words(F.col("text")))
+    gone = F.coalesce("whole", F.lit(False)) & (F.size("words") >= WINDOW)
     rest = found.filter("starts IS NULL OR whole").select("doc_id", F.size("words").alias("n_words"), F.when(
-        F.coalesce("whole", F.lit(False)), F.array().cast("array<string>")).otherwise(F.col("words")).alias("kept"))
+        gone, F.array().cast("array<string>")).otherwise(F.col("words")).alias("kept"))
     return rest.union(found.filter("NOT whole").select("doc_id", F.size("words"), cut("words", "starts")))
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 import re
 
-from quarry.llm.repeated_passages import WINDOW, drop_repeated_passages
+import numpy as np
+
+from quarry.llm import repeated_passages
+from quarry.llm.repeated_passages import WINDOW, compiled, drop_repeated_passages, windows_near_phrases
 
 
 def expected(docs: list[tuple[int, str]]) -> dict[int, list[str]]:
@@ -46,6 +49,32 @@ def test_removal_equals_all_windows(spark):
     assert drop_repeated_passages(df.limit(0)).count() == 0
 
 
+def test_words_with_one_number_are_different_words(spark):
+    """The automata take n4290 and n310118 for one word; the comparison of windows does not."""
+    text = [f"t{i}" for i in range(71)]
+    docs = [(i, " ".join(text[:35] + [word] + text[36:])) for i, word in enumerate(("n4290", "n310118"))]
+    got = {r.doc_id: r.kept for r in drop_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {i: t.split() for i, t in docs}
+
+
+def test_an_automaton_finds_every_occurrence_of_its_phrases():
+    rng = np.random.default_rng(1)
+    words = rng.integers(-2 ** 63, 2 ** 63 - 1, 400)
+    words[300:308] = words[100:108]
+    phrases = (words[[*range(100, 108), *range(390, 398)]] & 0x7FFFFFFF).astype(np.uint32)
+    starts, first, second = windows_near_phrases(words, compiled(phrases.tobytes()))
+    assert starts.tolist() == [*range(58, 101), *range(258, 301), *range(348, 351)]
+    assert len(set(zip(first, second))) == len(starts)
+    assert len(windows_near_phrases(words[150:250], compiled(phrases.tobytes()))[0]) == 0
+
+
+def test_several_shards(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SHARD", 3)
+    passages = [" ".join(f"p{k}x{i}" for i in range(200)) for k in range(3)]
+    df = spark.createDataFrame([(i, f"{passages[i % 3]} own {i}") for i in range(9)], "doc_id long, text string")
+    assert {r.doc_id: len(r.kept) for r in drop_repeated_passages(df).collect()} == {i: 202 if i < 3 else 1 for i in range(9)}
+
+
 def test_rows_without_id_come_last(spark):
     text = " ".join(f"t{i}" for i in range(60))
     df = spark.createDataFrame([(None, text), (None, text), (4, text + " more")], "doc_id long, text string")
