@@ -2,7 +2,7 @@
 
 Two equal windows of ``WINDOW`` words choose the same eight-word phrase in them, the one with
 the smallest hash.  Only phrases so chosen are counted, and those that different texts share are
-the recurring ones.  They are compiled into Aho-Corasick automata over word numbers, a shard of
+the recurring ones.  They are compiled into Aho-Corasick automata over words, a shard of
 them at a time, and all documents stream through each automaton where they lie.  Every occurrence
 marks the windows around it, which are then compared by hash: a window that also starts in a
 document with a smaller id is removed.
@@ -30,7 +30,7 @@ from quarry.sources.tables import read_table
 
 WINDOW = 50
 PHRASE = 8
-SHARD = 250_000             # phrases in one automaton; it takes some 100 MB in each Python worker
+SHARD = 500_000             # phrases in one automaton; it takes some 250 MB in each Python worker
 _NO_ID = 2 ** 63 - 1        # rows without an id come last
 
 
@@ -51,20 +51,21 @@ def _run_hashes(words: np.ndarray, length: int, seed: int) -> np.ndarray:
     return _mixed((sums[length:] - sums[:-length]) * back[:len(words) - length + 1])
 
 
-def _numbers(words: np.ndarray) -> np.ndarray:
-    """Word numbers, the letters of the automata; different words may share one."""
-    return (words & 0x7FFFFFFF).astype(np.uint32)
+def _letters(words: np.ndarray) -> np.ndarray:
+    """One byte for each word, the letters of the automata: nodes of a trie then have few children.
+    Different words may share a letter, which the comparison of windows makes good."""
+    return words.astype(np.uint8)
 
 
-def chosen_phrases(words: np.ndarray) -> list[bytes]:
-    """The phrases that the windows of a text choose, each as its eight word numbers."""
+def chosen_phrases(words: np.ndarray) -> np.ndarray:
+    """The phrases that the windows of a text choose, each as its eight letters in one number."""
     if len(words) < WINDOW:
-        return []
-    numbers = _numbers(words)
-    hashes = _run_hashes(numbers, PHRASE, 0)
+        return np.zeros(0, dtype=np.int64)
+    hashes = _run_hashes(words, PHRASE, 0)
     windows = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW - PHRASE + 1)
     places = np.unique(np.arange(len(windows)) + windows.argmin(axis=1))
-    return list({phrase.tobytes() for phrase in np.lib.stride_tricks.sliding_window_view(numbers, PHRASE)[places]})
+    phrases = np.lib.stride_tricks.sliding_window_view(_letters(words), PHRASE)[places]
+    return np.unique(np.ascontiguousarray(phrases).view(np.int64))
 
 
 def _choose(texts: pd.Series) -> pd.Series:
@@ -74,16 +75,17 @@ def _choose(texts: pd.Series) -> pd.Series:
 @lru_cache(maxsize=1)
 def compiled(phrases: bytes) -> ahocorasick.Automaton:
     """The automaton of one shard; a Python worker keeps it for its next tasks."""
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-    for phrase in np.frombuffer(phrases, dtype=np.uint32).reshape(-1, PHRASE).tolist():
-        automaton.add_word(tuple(phrase))
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    text = phrases.decode("latin-1")
+    for at in range(0, len(text), PHRASE):
+        automaton.add_word(text[at:at + PHRASE])
     automaton.make_automaton()
     return automaton
 
 
 def windows_near_phrases(words: np.ndarray, automaton: ahocorasick.Automaton) -> tuple[np.ndarray, ...]:
     """Starts and two hashes of the windows that hold an occurrence of a phrase."""
-    ends = np.array([end for end, _ in automaton.iter(tuple(_numbers(words).tolist()))] if len(words) >= WINDOW else [], dtype=np.int64)
+    ends = np.array([end for end, _ in automaton.iter(_letters(words).tobytes().decode("latin-1"))] if len(words) >= WINDOW else [], dtype=np.int64)
     if not len(ends):
         return (np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))
     starts, edges = ends - PHRASE + 1, np.zeros(len(words) + 1, dtype=np.int64)
@@ -122,15 +124,15 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     spark = texts.sparkSession
     checkpoint_root(spark)
     hashed = texts.select("id", "copy", F.transform(split_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
-    phrases = hashed.select("copy", F.explode(F.pandas_udf(_choose, "array<binary>")("words")).alias("phrase"))
+    phrases = hashed.select("copy", F.explode(F.pandas_udf(_choose, "array<long>")("words")).alias("phrase"))
     recurring = (phrases.groupBy("phrase").agg(F.min("copy").alias("a"), F.max("copy").alias("b")).filter("a <> b")
-                 .select("phrase", F.xxhash64("phrase").alias("h")).checkpoint())
+                 .select("phrase").checkpoint())
     shards = max(1, -(-recurring.count() // SHARD))
     schema, found = "id long, copy long, start int, first long, second long", None
     for shard in range(shards):
         # One shard at a time passes through the driver: its size is bounded, whatever the corpus.
-        rows = recurring.filter(F.pmod("h", F.lit(shards)) == shard).select("phrase").toArrow()
-        of_shard = spark.sparkContext.broadcast(b"".join(rows["phrase"].to_pylist()))
+        phrases = recurring.filter(F.pmod(F.xxhash64("phrase"), F.lit(shards)) == shard).toArrow()["phrase"].to_numpy()
+        of_shard = spark.sparkContext.broadcast(phrases.astype(np.int64).tobytes())
         windows = hashed.mapInPandas(_search(of_shard), schema).checkpoint()
         found = windows if found is None else found.union(windows)
     earliest = found.groupBy("first", "second").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")

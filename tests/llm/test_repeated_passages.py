@@ -49,10 +49,10 @@ def test_removal_equals_all_windows(spark):
     assert drop_repeated_passages(df.limit(0)).count() == 0
 
 
-def test_words_with_one_number_are_different_words(spark):
-    """The automata take n4290 and n310118 for one word; the comparison of windows does not."""
+def test_texts_that_differ_in_one_word_keep_it_all(spark):
+    """Among 600 words many share a letter of the automata; n4290 and n310118 also a 32-bit hash."""
     text = [f"t{i}" for i in range(71)]
-    docs = [(i, " ".join(text[:35] + [word] + text[36:])) for i, word in enumerate(("n4290", "n310118"))]
+    docs = [(i, " ".join(text[:35] + [word] + text[36:])) for i, word in enumerate(["n4290", "n310118", *(f"m{i}" for i in range(600))])]
     got = {r.doc_id: r.kept for r in drop_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     assert got == {i: t.split() for i, t in docs}
 
@@ -61,7 +61,7 @@ def test_an_automaton_finds_every_occurrence_of_its_phrases():
     rng = np.random.default_rng(1)
     words = rng.integers(-2 ** 63, 2 ** 63 - 1, 400)
     words[300:308] = words[100:108]
-    phrases = (words[[*range(100, 108), *range(390, 398)]] & 0x7FFFFFFF).astype(np.uint32)
+    phrases = words[[*range(100, 108), *range(390, 398)]].astype(np.uint8)
     starts, first, second = windows_near_phrases(words, compiled(phrases.tobytes()))
     assert starts.tolist() == [*range(58, 101), *range(258, 301), *range(348, 351)]
     assert len(set(zip(first, second))) == len(starts)
