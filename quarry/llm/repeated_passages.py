@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.common import split_words, whole_text
-from quarry.session import checkpoint_root
+from quarry.session import checkpoint_root, work_folder
 from quarry.sources.tables import read_table
 
 WINDOW = 50
@@ -128,13 +128,14 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     recurring = (phrases.groupBy("phrase").agg(F.min("copy").alias("a"), F.max("copy").alias("b")).filter("a <> b")
                  .select("phrase").checkpoint())
     shards = max(1, -(-recurring.count() // SHARD))
-    schema, found = "id long, copy long, start int, first long, second long", None
+    schema, folder = "id long, copy long, start int, first long, second long", work_folder(spark, "passages")
     for shard in range(shards):
         # One shard at a time passes through the driver: its size is bounded, whatever the corpus.
         phrases = recurring.filter(F.pmod(F.xxhash64("phrase"), F.lit(shards)) == shard).toArrow()["phrase"].to_numpy()
         of_shard = spark.sparkContext.broadcast(phrases.astype(np.int64).tobytes())
-        windows = hashed.mapInPandas(_search(of_shard), schema).checkpoint()
-        found = windows if found is None else found.union(windows)
+        # Columns of one document's windows take little room in a file, much less than in a checkpoint.
+        hashed.mapInPandas(_search(of_shard), schema).write.parquet(f"{folder}/{shard}")
+    found = spark.read.schema(schema).parquet(*(f"{folder}/{shard}" for shard in range(shards)))
     earliest = found.groupBy("first", "second").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
     again = (found.join(earliest, ["first", "second"]).filter("id > least").groupBy("id", "copy")
              .agg(F.collect_set("start").alias("starts")))
