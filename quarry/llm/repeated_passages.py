@@ -21,7 +21,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.common import split_words, whole_text
@@ -95,6 +95,17 @@ def windows_near_phrases(words: np.ndarray, automaton: ahocorasick.Automaton) ->
     return (near.astype(np.int32), *(_run_hashes(words, WINDOW, seed)[near].view(np.int64) for seed in (1, 2)))
 
 
+def _seen_before(ids: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Whether a row with a smaller id has the same two hashes."""
+    order = np.lexsort((ids, second, first))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (np.diff(first[order]) != 0) | (np.diff(second[order]) != 0)
+    least = ids[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
+    out = np.empty(len(order), dtype=bool)
+    out[order] = ids[order] > least
+    return out
+
+
 def _search(phrases: Broadcast) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton = compiled(phrases.value)
@@ -102,8 +113,10 @@ def _search(phrases: Broadcast) -> Callable[[Iterator[pd.DataFrame]], Iterator[p
             found = [windows_near_phrases(words, automaton) for words in batch["words"]]
             sizes = [len(starts) for starts, _, _ in found]
             if sum(sizes):
-                columns = {name: np.concatenate([f[i] for f in found]) for i, name in enumerate(("start", "first", "second"))}
-                yield pd.DataFrame({"id": np.repeat(batch["id"].to_numpy(), sizes), "copy": np.repeat(batch["copy"].to_numpy(), sizes), **columns})
+                start, first, second = (np.concatenate([f[i] for f in found]) for i in range(3))
+                ids = np.repeat(batch["id"].to_numpy(), sizes)
+                yield pd.DataFrame({"id": ids, "copy": np.repeat(batch["copy"].to_numpy(), sizes), "start": start, "first": first,
+                                    "second": second, "again": _seen_before(ids, first, second)})
     return search
 
 
@@ -128,7 +141,7 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     recurring = (phrases.groupBy("phrase").agg(F.min("copy").alias("a"), F.max("copy").alias("b")).filter("a <> b")
                  .select("phrase").checkpoint())
     shards = max(1, -(-recurring.count() // SHARD))
-    schema, folder = "id long, copy long, start int, first long, second long", work_folder(spark, "passages")
+    schema, folder = "id long, copy long, start int, first long, second long, again boolean", work_folder(spark, "passages")
     for shard in range(shards):
         # One shard at a time passes through the driver: its size is bounded, whatever the corpus.
         phrases = recurring.filter(F.pmod(F.xxhash64("phrase"), F.lit(shards)) == shard).toArrow()["phrase"].to_numpy()
@@ -136,9 +149,12 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
         # Columns of one document's windows take little room in a file, much less than in a checkpoint.
         hashed.mapInPandas(_search(of_shard), schema).write.parquet(f"{folder}/{shard}")
     found = spark.read.schema(schema).parquet(*(f"{folder}/{shard}" for shard in range(shards)))
-    earliest = found.groupBy("first", "second").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
-    again = (found.join(earliest, ["first", "second"]).filter("id > least").groupBy("id", "copy")
-             .agg(F.collect_set("start").alias("starts")))
+    # Windows repeated within one batch of a task are settled there.  What is left has at most one
+    # document a batch for each window, however common it is, and is shuffled once.
+    same = Window.partitionBy("first", "second")
+    later = found.filter("NOT again").withColumn("least", F.min("id").over(same)).filter("id > least")
+    again = (found.filter("again").select("id", "copy", "start").unionByName(later.select("id", "copy", "start"))
+             .groupBy("id", "copy").agg(F.collect_set("start").alias("starts")))
     # Phrases that only copies of one text share are not recurring: the copies go as a whole.
     keys = ["copy", "copy_too"]
     copies = (texts.select("id", *keys).join(texts.groupBy(*keys).agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most"), keys)
