@@ -123,6 +123,9 @@ def _search(phrases: Broadcast) -> Callable[[Iterator[pd.DataFrame]], Iterator[p
 def _without_windows(lists: pd.Series, starts: pd.Series) -> pd.Series:
     out = []
     for words, places in zip(lists, starts):
+        if words is None:
+            out.append(None)
+            continue
         edges = np.zeros(len(words) + 1, dtype=np.int64)
         places = np.asarray(places)
         np.add.at(edges, places, 1)
@@ -174,10 +177,11 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
                          whole_text(docs[text_column]).alias("text")).withColumns({"copy": F.xxhash64("text"), "copy_too": F.xxhash64(F.lit(1), "text")}))
     cut = F.pandas_udf(_without_windows, "array<string>")
     found = texts.join(repeated_windows(texts.drop("doc_id")), ["id", "copy"], "left").withColumn("words", split_words(F.col("text")))
-    gone = F.coalesce("whole", F.lit(False)) & (F.size("words") >= WINDOW)
-    rest = found.filter("starts IS NULL OR whole").select("doc_id", F.size("words").alias("n_words"), F.when(
-        gone, F.array().cast("array<string>")).otherwise(F.col("words")).alias("kept"))
-    return rest.union(found.filter("NOT whole").select("doc_id", F.size("words"), cut("words", "starts")))
+    whole = F.coalesce("whole", F.lit(False)) & (F.size("words") >= WINDOW)
+    cuts = F.col("starts").isNotNull() & ~whole
+    # Only the words of texts that lose some of them go through Python.
+    kept = F.when(whole, F.array().cast("array<string>")).when(cuts, cut(F.when(cuts, F.col("words")), F.when(cuts, F.col("starts")))).otherwise(F.col("words"))
+    return found.select("doc_id", F.size("words").alias("n_words"), kept.alias("kept"))
 
 
 def document_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
