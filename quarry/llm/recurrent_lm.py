@@ -34,6 +34,7 @@ HIDDEN = 16
 STREAMS, WINDOW = 512, 12               # texts read side by side, and words between updates;
                                         # windows get longer when only a few long texts are left
 LEARNING_RATE = 0.01
+SLICE = 4096                            # parameters in one row when models are averaged
 COMMON_WORDS = 200_000                  # counts sent to all executors; rarer words are joined
 _END = b""                              # ends each text; words are never empty
 _SIZE = CLASSES * CLASS_WORDS
@@ -216,7 +217,7 @@ def _before(grid: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray:
 
 def _trainer(vocabulary: dict[bytes, int], start: np.ndarray) -> Callable:
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        flat = start.astype(np.float32)
+        flat = start.astype(np.float32)         # a copy, changed in place
         p, end = _parts(flat), vocabulary[_END]
         mean, square, updates, seen = np.zeros_like(flat), np.zeros_like(flat), 0, 0
         for batch in batches:
@@ -234,25 +235,25 @@ def _trainer(vocabulary: dict[bytes, int], start: np.ndarray) -> Callable:
                 flat -= rate * mean / (np.sqrt(square) + 1e-7)
             seen += int((grid >= 0).sum())
         if seen:
-            yield pd.DataFrame({"weight": [float(seen)], "flat": [(flat.astype(np.float64) * seen).tobytes()]})
+            pieces = [flat[at:at + SLICE].tobytes() for at in range(0, len(flat), SLICE)]
+            yield pd.DataFrame({"slice": range(len(pieces)), "weight": float(seen), "flat": pieces})
 
     return train
 
 
-def _average(models: DataFrame, n_partitions: int, otherwise: np.ndarray) -> np.ndarray:
-    """Mean of the partitions' parameters by their words, added up in groups first."""
-    n_parameters = len(otherwise)
-
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        weight, total = 0.0, np.zeros(n_parameters)
+def _average(models: DataFrame, otherwise: np.ndarray) -> np.ndarray:
+    """Mean of the partitions' parameters by their words, worked out slice by slice on the executors."""
+    def mean(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        weights, totals = Counter(), {}
         for batch in batches:
-            for w, flat in zip(batch["weight"], batch["flat"]):
-                weight, total = weight + w, total + np.frombuffer(flat)
-        yield pd.DataFrame({"weight": [weight], "flat": [total.tobytes()]})
+            for k, weight, flat in zip(batch["slice"], batch["weight"], batch["flat"]):
+                weights[k] += weight
+                totals[k] = totals.get(k, 0) + weight * np.frombuffer(flat, np.float32).astype(np.float64)
+        yield pd.DataFrame({"slice": list(totals), "weight": [weights[k] for k in totals],
+                            "flat": [(total / weights[k]).astype(np.float32).tobytes() for k, total in totals.items()]})
 
-    parts = models.repartition(max(1, int(n_partitions ** 0.5))).mapInPandas(add, models.schema).collect()
-    weight = sum(r.weight for r in parts)
-    return np.sum([np.frombuffer(r.flat) for r in parts], axis=0) / weight if weight else otherwise
+    rows = sorted(models.repartition("slice").mapInPandas(mean, models.schema).select("slice", "flat").collect())
+    return np.frombuffer(b"".join(bytes(r.flat) for r in rows), np.float32) if rows else otherwise
 
 
 def learned_from(doc_id: Column) -> Column:
@@ -292,12 +293,11 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     known = dict(zip(words, n))
     rest = n_all - sum(known.get(w, 0) for w in ranked)             # occurrences outside the vocabulary
-    flat = first_parameters(np.array([known.get(w, 0) for w in ranked]), rest, scale)
-    n_partitions = learned.rdd.getNumPartitions()
+    flat = first_parameters(np.array([known.get(w, 0) for w in ranked]), rest, scale).astype(np.float32)
     early = F.pmod(F.xxhash64("text"), F.lit(20)) == 0
     for part in (early, ~early):
-        models = learned.filter(part).select("text").mapInPandas(_trainer(vocabulary, flat), "weight double, flat binary")
-        flat = _average(models, n_partitions, flat)
+        models = learned.filter(part).select("text").mapInPandas(_trainer(vocabulary, flat), "slice int, weight double, flat binary")
+        flat = _average(models, flat)
 
     norms = (np.log10(n_all + 0.5 * (n_distinct + 1)), np.log10(rest + 0.5 * (n_distinct - len(vocabulary) + 1) + 1e-9))
     shared = spark.sparkContext.broadcast((vocabulary, known, flat))
