@@ -219,20 +219,24 @@ def _trainer(vocabulary: dict[bytes, int], start: np.ndarray) -> Callable:
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         flat = start.astype(np.float32)         # a copy, changed in place
         p, end = _parts(flat), vocabulary[_END]
-        mean, square, updates, seen = np.zeros_like(flat), np.zeros_like(flat), 0, 0
+        slope, mean, square = (_parts(np.zeros_like(flat)) for _ in range(3))
+        updates, seen = 0, 0
         for batch in batches:
             if not len(batch):
                 continue
             grid, starts, _, _ = pack([_numbers(tokens(t), vocabulary, len(p["embed"]) - 1) for t in batch["text"]])
             before, state = _before(grid, starts, end), np.zeros((grid.shape[1], HIDDEN), np.float32)
             for w in windows(grid):
-                slope = np.zeros_like(flat)
-                _, state = window_pass(p, grid[w], starts[w], before[w], state[w[1]], _parts(slope))
+                _, state = window_pass(p, grid[w], starts[w], before[w], state[w[1]], slope)
                 updates += 1
-                mean += 0.1 * (slope - mean)
-                square += 0.01 * (slope * slope - square)
                 rate = LEARNING_RATE * np.sqrt(1 - 0.99 ** updates) / (1 - 0.9 ** updates)
-                flat -= rate * mean / (np.sqrt(square) + 1e-7)
+                for name in p:
+                    # Of the word vectors, by far the most parameters, only those in the window change.
+                    at = np.unique(before[w]) if name == "embed" else slice(None)
+                    g = slope[name][at]
+                    m, v = mean[name][at] + 0.1 * (g - mean[name][at]), square[name][at] + 0.01 * (g * g - square[name][at])
+                    p[name][at] -= rate * m / (np.sqrt(v) + 1e-7)
+                    mean[name][at], square[name][at], slope[name][at] = m, v, 0
             seen += int((grid >= 0).sum())
         if seen:
             pieces = [flat[at:at + SLICE].tobytes() for at in range(0, len(flat), SLICE)]
