@@ -1,12 +1,22 @@
 """Documents that contain passages of a benchmark.
 
-Where a document shares a five-word phrase with a benchmark item, the window of the item's
-length that would line the two up is a candidate; no other window can be similar.  Each is compared
-exactly with that item, by the weighted Jaccard similarity of their five-word shingles.
+A document is cut into windows of the items' lengths.  Each window gets a SimHash fingerprint of
+its words, and is compared with the items whose fingerprints lie within ``RADIUS`` bits: two such
+fingerprints are almost equal in at least one of ``BLOCKS`` blocks, so a join on blocks finds all of
+them.  These pairs are then compared exactly, by the weighted Jaccard similarity of their five-word
+shingles.
+
+Only windows that hold enough phrases of the benchmark to be similar to an item get a fingerprint,
+and of those only the ones that start with such a phrase: moving a window on to its next known
+phrase never makes it less similar.  No radius is certain to hold all similar windows, as some
+differ in many words at one end.  Pairs beyond it are found by the phrases that two similar texts
+must share.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +27,9 @@ from quarry.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
+BLOCKS, BLOCK_CHANGES = 4, 2
+RADIUS = BLOCKS * (BLOCK_CHANGES + 1) - 1       # more differing bits could spread over all blocks
+_BLOCK_BITS = 64 // BLOCKS
 _MAX_BROADCAST_ROWS = 2_000_000     # of 24 bytes each; larger benchmarks are joined by a shuffle
 
 
@@ -38,29 +51,85 @@ def _numbered(ordered: Column) -> Column:
     return F.transform(ordered, lambda s, i: F.xxhash64(s, i + 1 - F.array_position(ordered, s)))
 
 
+def simhash(words: Column) -> Column:
+    """64-bit SimHash of an array of word hashes: each bit is the majority of the words' bits.
+
+    Four counters of 16 bits share a number, so 16 sums count all bits of up to 65,535 words.
+    """
+    lanes = 0x0001000100010001
+    shifted = lambda number, by: F.call_function("shiftrightunsigned", number, by)
+    sums = F.transform(F.sequence(F.lit(0), F.lit(15)), lambda k: F.aggregate(
+        words, F.lit(0).cast("long"), lambda acc, w: acc + shifted(w, k).bitwiseAND(F.lit(lanes))))
+
+    def vote(sums: Column) -> Column:
+        count = lambda bit: shifted(F.get(sums, bit % 16), F.floor(bit / 16).cast("int") * 16).bitwiseAND(F.lit(0xFFFF))
+        return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda acc, bit: acc.bitwiseOR(
+            F.when(2 * count(bit) > F.size(words), F.call_function("shiftleft", F.lit(1).cast("long"), bit)).otherwise(F.lit(0).cast("long"))))
+
+    return F.get(F.transform(F.array(sums), vote), 0)       # binds the sums to a name, so they are added up once
+
+
+def _blocks(fingerprint: Column, changes: int = 0) -> Column:
+    """The blocks of a fingerprint, with all that differ from them in up to ``changes`` bits."""
+    masks = [sum(1 << bit for bit in bits) for n in range(changes + 1) for bits in combinations(range(_BLOCK_BITS), n)]
+
+    def variants(k: int) -> Column:
+        block = F.shiftrightunsigned(fingerprint, k * _BLOCK_BITS).bitwiseAND(F.lit((1 << _BLOCK_BITS) - 1))
+        return F.transform(F.lit(masks), lambda mask: block.bitwiseXOR(mask.cast("long")) + (k << _BLOCK_BITS))
+
+    return F.flatten(F.array(*map(variants, range(BLOCKS))))
+
+
+def _window_starts(places: Column, size: Column, length: Column, min_similarity: float) -> Column:
+    """Where windows of ``length`` words start that may be similar to an item.
+
+    ``places`` has the sorted places of the benchmark's phrases in a text of ``size`` words.
+    """
+    phrases, own = length - (SHINGLE_WORDS - 1), F.least(size, length) - (SHINGLE_WORDS - 1)
+    needed = F.greatest(F.lit(1), F.ceil((phrases + own) * min_similarity / (1 + min_similarity) - 1e-9).cast("int"))
+    enough = F.filter(places, lambda at, i: F.get(places, i + needed - 1) < at + phrases)
+    return F.array_distinct(F.transform(enough, lambda at: F.least(at, F.greatest(F.lit(0), size - length))))
+
+
+def _telling_phrases(numbered: Column, min_similarity: float) -> Column:
+    """The lowest hashes of a text's phrases, so many that similar texts have one of them in common."""
+    needed = F.ceil(F.size(numbered) * min_similarity - 1e-9).cast("int")
+    return F.slice(F.sort_array(numbered), F.lit(1), F.size(numbered) - needed + 1)
+
+
 def _similar_windows(docs: DataFrame, benchmark: DataFrame, min_similarity: float) -> DataFrame:
     """Windows of documents that are similar to a benchmark item, with the ``row_key`` of their document."""
     checkpoint_root(docs.sparkSession)
     items = (benchmark.select("item_id", _word_hashes(F.coalesce(benchmark["text"], F.lit(""))).alias("words")).distinct()
-             .withColumn("item_shingles", _shingles(F.col("words"))).filter(F.size("item_shingles") > 0)
-             .withColumn("ordered", F.sort_array("item_shingles"))
-             .select("item_id", "item_shingles", _numbered(F.col("ordered")).alias("numbered"), F.size("words").alias("length"),
-                     F.xxhash64("words").alias("item")).checkpoint())
-    phrases = items.select("item", "length", F.posexplode("item_shingles").alias("offset", "shingle")).distinct()
-    phrases, _ = bounded_broadcast(phrases, _MAX_BROADCAST_ROWS)
+             .withColumn("shingles", _shingles(F.col("words"))).filter(F.size("shingles") > 0)
+             .withColumn("ordered", F.sort_array("shingles"))
+             .select("item_id", F.xxhash64("words").alias("item"), F.size("words").alias("length"), "shingles",
+                     _numbered(F.col("ordered")).alias("item_shingles"), simhash(F.col("words")).alias("item_print")).checkpoint())
+    phrases, _ = bounded_broadcast(items.select("length", F.explode("shingles").alias("shingle")).distinct(), _MAX_BROADCAST_ROWS)
     texts = keyed_texts(docs).select("doc_id", "row_key", _word_hashes(F.col("text")).alias("words"))
-    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.col("size") - F.col("length")))
-    # Only keys and numbers go through the explosion; the few places found then fetch their words.
+    # Only keys and numbers go through the explosion; the few windows found then fetch their words.
     # (An outer explosion, because the filter Spark infers for an inner one computes all shingles again.)
+    starts = _window_starts(F.col("places"), F.col("size"), F.col("length"), min_similarity)
     places = (texts.select("row_key", F.size("words").alias("size"), _shingles(F.col("words")).alias("shingles"))
               .select("row_key", "size", F.posexplode_outer("shingles").alias("at", "shingle")).join(phrases, "shingle")
-              .select("row_key", start.alias("start"), "length", "item").distinct().checkpoint())
+              .groupBy("row_key", "size", "length").agg(F.sort_array(F.collect_set("at")).alias("places"))
+              .select("row_key", "length", F.explode(starts).alias("start")).checkpoint())
     places, _ = bounded_broadcast(places, _MAX_BROADCAST_ROWS // 10)
-    windows = (texts.join(places, "row_key").select("doc_id", "row_key", "start", "item", F.slice("words", F.col("start") + 1, F.col("length")).alias("window"))
+    windows = (texts.join(places, "row_key").select("doc_id", "row_key", "length", "start", F.slice("words", F.col("start") + 1, F.col("length")).alias("window"))
                .withColumn("ordered", F.sort_array(_shingles(F.col("window"))))
-               .select("doc_id", "row_key", "start", "item", _numbered(F.col("ordered")).alias("own")).checkpoint())
-    sought, _ = bounded_broadcast(items.select("item", "item_id", F.col("numbered").alias("item_shingles")), _MAX_BROADCAST_ROWS // 50)
-    near = windows.join(sought, "item")
+               .select("doc_id", "row_key", "length", "start", _numbered(F.col("ordered")).alias("own"), simhash(F.col("window")).alias("print")).checkpoint())
+
+    def pairs(window_keys: Column, item_keys: Column, within: bool) -> DataFrame:
+        """Windows and items that have a key in common, within the radius or beyond it."""
+        keyed, _ = bounded_broadcast(items.select("item", "item_print", F.explode(item_keys).alias("key")).distinct(), _MAX_BROADCAST_ROWS)
+        apart = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
+        return (windows.select("row_key", "length", "start", "print", F.explode_outer(window_keys).alias("key")).join(keyed, "key")
+                .filter(apart <= RADIUS if within else apart > RADIUS).select("row_key", "length", "start", "item"))
+
+    close = pairs(_blocks(F.col("print")), _blocks(F.col("item_print"), BLOCK_CHANGES), True)
+    rest = pairs(_telling_phrases(F.col("own"), min_similarity), _telling_phrases(F.col("item_shingles"), min_similarity), False)
+    near = (windows.join(close.union(rest).distinct(), ["row_key", "length", "start"])
+            .join(items.select("item", "item_id", "item_shingles"), "item"))
     # Jaccard similarity of the shingles, each weighted by its number of occurrences
     shared = F.size(F.array_intersect("own", "item_shingles"))
     return near.withColumn("similarity", shared / (F.size("own") + F.size("item_shingles") - shared)).filter(F.col("similarity") >= min_similarity)
