@@ -9,6 +9,8 @@ lines, the first is kept.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ MAX_LINE_DOCUMENTS = 50     # documents of a host that may share a line,
 MAX_LINE_SHARE = 0.001      # or this share of them, if that is more
 MIN_SHARE_LEFT = 0.3        # characters that must remain without the shared lines
 
-_PLACE_BITS = 24            # of a window's key; texts of over 16 million words do not fit in a row
+_PLACE_BITS = 24            # of a window's key; longer texts are sorted by hash and place, which is slower
 
 
 def _repeated_words(windows: Column) -> Column:
@@ -34,18 +36,23 @@ def _repeated_words(windows: Column) -> Column:
     """
     low = (1 << _PLACE_BITS) - 1
     place = lambda key: key.bitwiseAND(F.lit(low)).cast("int")
-    hash_at = lambda keys, i: F.get(windows, place(F.get(keys, i)))
     keys = F.sort_array(F.transform(windows, lambda h, i: h.bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long"))))
+    pairs = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+
+    def counter(place: Callable[[Column], Column], hash_of: Callable[[Column], Column]) -> Callable[[Column], Column]:
+        def count(ordered: Column) -> Column:
+            same = lambda one, i: F.coalesce(hash_of(one) == hash_of(F.get(ordered, i)), F.lit(False))
+            repeated = F.filter(ordered, lambda one, i: same(one, i + 1) | same(one, i - 1))
+            places = F.sort_array(F.transform(repeated, place))
+            return F.aggregate(places, F.struct(F.lit(-3).alias("last"), F.lit(0).alias("n")), lambda acc, at: F.struct(
+                at.alias("last"), (acc["n"] + F.least(F.lit(3), at - acc["last"])).alias("n")), lambda acc: acc["n"])
 
-    def count(keys: Column) -> Column:
-        repeated = F.filter(keys, lambda key, i: F.coalesce(F.get(windows, place(key)) == hash_at(keys, i + 1), F.lit(False))
-                            | F.coalesce((i > 0) & (F.get(windows, place(key)) == hash_at(keys, F.greatest(i - 1, F.lit(0)))), F.lit(False)))
-        places = F.sort_array(F.transform(repeated, place))
-        return F.aggregate(places, F.struct(F.lit(-3).alias("last"), F.lit(0).alias("n")), lambda acc, at: F.struct(
-            at.alias("last"), (acc["n"] + F.least(F.lit(3), at - acc["last"])).alias("n")), lambda acc: acc["n"])
+        return count
 
     # transform over one row's keys binds them to a name, so that they are sorted once
-    counted = F.get(F.transform(F.array(keys), count), 0)
+    by_key = F.get(F.transform(F.array(keys), counter(place, lambda key: F.get(windows, place(key)))), 0)
+    by_pair = F.get(F.transform(F.array(pairs), counter(lambda pair: pair["at"], lambda pair: pair["hash"])), 0)
+    counted = F.when(F.size(windows) <= low, by_key).otherwise(by_pair)
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), counted).otherwise(0)
 
 

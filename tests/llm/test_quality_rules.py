@@ -6,6 +6,9 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
+from quarry.llm import quality_rules
 from quarry.llm.quality_rules import judge_quality
 
 
@@ -17,7 +20,9 @@ def measures(text: str) -> tuple:
     return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered))
 
 
-def test_measures(spark):
+@pytest.mark.parametrize("place_bits", [24, 4])        # with 4, most texts count as very long
+def test_measures(spark, monkeypatch, place_bits):
+    monkeypatch.setattr(quality_rules, "_PLACE_BITS", place_bits)
     rng = random.Random(2)
     texts = [None, "", " \t\n", "a b c a b c", "a a a a", "x" * 50000, "one two " * 9000, "é b \x85c\n\n##\n##"]
     texts += ["".join(rng.choices(["a ", "b ", "c\n", "the ", "#|", "\t", "中 "], k=rng.randint(0, 80))) for _ in range(500)]
