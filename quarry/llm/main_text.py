@@ -36,7 +36,7 @@ _GROUPS = {"h1": "heading", "h2": "heading", "h3": "heading", "h4": "heading", "
            "td": "cell", "th": "cell", "tr": "cell", "table": "cell", "section": "div"}
 _MAIN_NAMES = {"article", "content", "entry", "main", "post", "story", "text"}
 _OTHER_NAMES = {"ad", "ads", "advert", "advertisement", "aside", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
-                "copyright", "disqus", "footer", "form", "login", "menu", "nav", "navigation", "newsletter", "notice", "pagination",
+                "copyright", "disqus", "disclaimer", "footer", "form", "login", "menu", "nav", "navigation", "newsletter", "notice", "pagination",
                 "popup", "promo", "related", "reply", "search", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
 
 
@@ -51,9 +51,10 @@ class PageTree:
 
 
 def _name_hint(tag: str, attributes: str) -> str:
-    """Whether an element's tag, class, id or role calls it main text, or something else."""
+    """Whether an element's tag, class, id or role calls it main text, a header, or something else."""
     words = {w for m in _NAMES.finditer(attributes) for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", m[1] or m[2] or m[3] or "").lower())} | {tag}
-    return "names:other" if words & _OTHER_NAMES else "names:main" if words & _MAIN_NAMES else "names:none"
+    return ("names:other" if words & _OTHER_NAMES else "names:header" if "header" in words
+            else "names:main" if words & _MAIN_NAMES else "names:none")
 
 
 def parse_page(html: str) -> PageTree:
@@ -105,8 +106,12 @@ def parse_page(html: str) -> PageTree:
             stack.append((len(lengths) - 1, tag))
             is_open[tag] += 1
     end_block()
-    for seen, (words, linked) in zip(tree.seen, lengths):
-        seen.append(f"length:{0 if not words else 1 if words < 6 else 2 if words < 20 else 3}")
+    for seen, parent, (words, linked) in zip(tree.seen, tree.parents, lengths):
+        # Long text speaks for an article, but not in an element that is called a notice; a heading
+        # in a header may be the title, a paragraph there is not the story.
+        names = tree.seen[parent][1] if seen[1] == "names:none" and parent >= 0 else seen[1]
+        seen[0] = f"{names} {seen[0]}"
+        seen.append(f"{names} length:{0 if not words else 1 if words < 6 else 2 if words < 20 else 3}")
         seen.append("links:none" if not words else f"links:{int(2.9 * linked / words)}")
     return tree
 
@@ -126,7 +131,7 @@ class PageModel:
                     seen[feature, label] += 1
         # potential of (parent's label, label) for parents with such names, and of a feature with each label
         self.links = {names: [[(links[names, a, b] + 0.5) / (links[names, a, 0] + links[names, a, 1] + 1) for b in (0, 1)] for a in (0, 1)]
-                      for names in ("names:none", "names:main", "names:other")}
+                      for names in ("names:none", "names:main", "names:header", "names:other")}
         self.potentials = {f: tuple((seen[f, b] + 0.5) / (labels[b] + 2) for b in (0, 1)) for f, _ in seen}
 
     def marginals(self, tree: PageTree) -> list[float]:

@@ -39,6 +39,19 @@ def test_other_layouts():
         assert main_text(html, model) == text
 
 
+def test_junk_inside_the_article():
+    model = PageModel(labelled_pages())
+    long, short = "Please read these terms of the site with care before you go on to the next part. " * 5, "Sign up for more of this today."
+    shapes = ["<p class='notice'>{}</p>", "<div class='advert'>{}</div>", "<div class='advert'><p>{}</p><p>More here.</p></div>", "<aside>{}</aside>",
+              "<aside><h4>More</h4><p>{0}</p></aside>", "<div class='comments'><p>{0}</p><p>{0}</p></div>", "<footer><p>{}</p></footer>", "<form><p>{}</p></form>",
+              "<section id='comments'><h3>Comments</h3><div class='comment'><p>{0}</p></div><div class='comment'><p>{0}</p></div></section>"]
+    for junk, article in itertools.product([s.format(t) for s in shapes for t in (long, short)], ["<article>{}</article>", "<div class='post'>{}</div>"]):
+        for body in (f"<h1>Big news</h1><p>{LONG}</p>{junk}<p>{LONG}</p><p>Yes.</p>", f"<h1>Big news</h1><p>{LONG}</p><p>{LONG}</p><p>Yes.</p>{junk}"):
+            assert main_text(f"<body>{article.format(body)}</body>", model) == f"Big news {LONG}{LONG}Yes.", junk[:60]
+    for header in (f"<header><h1>Big news</h1><p>{short}</p></header>", f"<header><p>{long}</p></header><h1>Big news</h1>"):
+        assert main_text(f"<article>{header}<p>{LONG}</p></article>", model) == f"Big news {LONG}".strip()
+
+
 def test_text_after_empty_drawings_and_custom_elements():
     model = PageModel(labelled_pages())
     for tag in ("<svg class='i'/>", "<svg/>", "<svg-icon></svg-icon>", "<button-bar>", "<svg a='/>'><text>no</text></svg>", "<button>no</button>"):
