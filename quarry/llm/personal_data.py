@@ -6,7 +6,7 @@ e-mail address, the word stands for the address.  How strongly a term reveals a
 value is their pointwise mutual information over the corpus, as a share of the information in
 the value itself: 0 for unrelated terms, 1 for a term that never occurs without the value.
 Terms above a first threshold are generalised to the kind of word they are, terms above a
-second one are removed.
+second one are removed, wherever they occur: also far from the value and in texts without it.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.common import keyed_texts
+from quarry.session import work_folder
 from quarry.sources.tables import read_table
 
 # Kinds in the order in which spans with one start are listed.  Possessive repeats (++) and the
@@ -30,13 +31,13 @@ PATTERNS = {
 _TERM = r"(?<![\p{L}\p{N}])\p{L}[\p{L}\p{M}\p{N}]{2,}+"
 _SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
 
-CONTEXT_CHARS = 80          # a term belongs to a protected value this close to it
+CONTEXT_CHARS = 80          # a term this close to a protected value may stand for it
 MIN_SHARED_TEXTS = 3        # fewer texts with both say nothing about the corpus
 GENERALISE_ABOVE = 0.7
 REMOVE_ABOVE = 0.9
 
 
-def _located(text: Column, pattern: str, kind: str, rank: int, found: Column) -> Column:
+def _located(text: Column, pattern: str | Column, kind: str, rank: int, found: Column) -> Column:
     """Spans of the matches ``found`` of ``pattern``; offsets in code points, end exclusive."""
     def step(acc: Column, pair: Column) -> Column:
         start = acc["at"] + F.length(pair["gap"])
@@ -74,42 +75,37 @@ def add_personal_spans(texts: DataFrame) -> DataFrame:
             .drop(*found))
 
 
-def revealing_terms(texts: DataFrame, context_chars: int = CONTEXT_CHARS, min_shared: int = MIN_SHARED_TEXTS,
+def revealing_words(searched: DataFrame, context_chars: int = CONTEXT_CHARS, min_shared: int = MIN_SHARED_TEXTS,
                     above: float = GENERALISE_ABOVE) -> DataFrame:
-    """Spans of terms near protected values that reveal them: ``row_key``, ``start``, ``end``,
-    ``value`` and ``disclosure`` (0 to 1).
+    """Lower-case words that reveal a protected value near which they occur, with their ``disclosure`` (0 to 1).
 
-    ``texts`` has ``row_key``, ``text`` and ``base``.  A term must share ``min_shared`` different
-    texts with a value, so exact copies alone prove nothing.  Word counts are combined before
-    they are shuffled.
+    ``searched`` has ``row_key``, ``witness`` (a hash of the text), ``chars`` (its length), ``base``,
+    ``contexts`` (the text around each span of ``base``) and ``words``.  A word must share
+    ``min_shared`` different texts with a value, so exact copies alone prove nothing.  Counts are
+    combined before they are shuffled.
     """
-    near = (texts.filter(F.size("base") > 0)
-            .select("row_key", "text", "base", F.xxhash64("text").alias("witness"), F.explode("base").alias("entity"))
+    near = (searched.select("row_key", "witness", "chars", "base", F.explode(F.arrays_zip("base", "contexts")).alias("at"))
+            .select("row_key", "witness", "chars", "base", F.col("at.base").alias("entity"), F.col("at.contexts").alias("context"))
             .withColumn("first", F.greatest(F.lit(0), F.col("entity.start") - context_chars))
-            .withColumn("context", F.substr("text", F.col("first") + 1, F.col("entity.end") - F.col("first") + context_chars))
             .withColumn("found", F.regexp_extract_all("context", F.lit(_TERM), F.lit(0)))
             .withColumn("term", F.explode(_located(F.col("context"), _TERM, "term", len(PATTERNS), F.col("found"))))
             .withColumns({"start": F.col("first") + F.col("term.start"), "end": F.col("first") + F.col("term.end")})
             # words cut by the edge of the context, and parts of protected values, are no terms
             .filter((F.col("first") == 0) | (F.col("term.start") > 0))
-            .filter((F.col("term.end") < F.length("context")) | (F.col("end") == F.length("text")))
+            .filter((F.col("term.end") < F.length("context")) | (F.col("end") == F.col("chars")))
             .filter(~F.exists("base", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start"))))
-            .select("row_key", "witness", F.concat_ws(":", "entity.kind", F.lower("entity.value")).alias("entity"),
-                    F.lower("term.value").alias("word"), "start", "end", F.col("term.value").alias("value")))
+            .select("row_key", "witness", F.concat_ws(":", "entity.kind", F.lower("entity.value")).alias("entity"), F.lower("term.value").alias("word")))
     shared = (near.groupBy("entity", "word").agg(F.count_distinct("witness").alias("n_witnesses"), F.count_distinct("row_key").alias("n_both"))
               .filter(F.col("n_witnesses") >= min_shared).drop("n_witnesses"))
     holders = near.groupBy("entity").agg(F.count_distinct("row_key").alias("n_entity"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))
-    # Outer, because the filter Spark infers for an inner explosion searches all texts again.
-    spread = texts.select(F.explode_outer(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
-    total = texts.agg(F.count(F.lit(1)).alias("n_texts"))
+    spread = (searched.select(F.explode(F.array_distinct(F.transform("words", lambda w: F.lower(w)))).alias("word"))
+              .groupBy("word").agg(F.count(F.lit(1)).alias("n_word")))
+    total = searched.agg(F.count(F.lit(1)).alias("n_texts"))
     pmi = F.log(F.col("n_texts") * F.col("n_both") / (F.col("n_entity") * F.greatest("n_word", "n_both")))
-    telling = (shared.join(holders, "entity").join(spread, "word").crossJoin(F.broadcast(total))     # one row
-               .filter(F.col("n_texts") > F.col("n_entity"))
-               .withColumn("disclosure", F.least(F.lit(1.0), pmi / F.log(F.col("n_texts") / F.col("n_entity"))))
-               .filter(F.col("disclosure") >= above).select("entity", "word", "disclosure"))
-    return (near.join(telling, ["entity", "word"]).groupBy("row_key", "start", "end", "value")
-            .agg(F.max("disclosure").alias("disclosure")))
+    return (shared.join(holders, "entity").join(spread, "word").crossJoin(F.broadcast(total))     # one row
+            .filter(F.col("n_texts") > F.col("n_entity"))
+            .withColumn("disclosure", F.least(F.lit(1.0), pmi / F.log(F.col("n_texts") / F.col("n_entity"))))
+            .filter(F.col("disclosure") >= above).groupBy("word").agg(F.max("disclosure").alias("disclosure")))
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -117,12 +113,40 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     (spans of personal data) and ``terms`` (spans of revealing terms with their ``disclosure``).
 
     A null text counts as empty; rows with a null id are kept; repeated rows get equal results.
+    The texts are read twice: once to search them, whose findings go to the shared work folder,
+    and once to place the revealing terms.
     """
-    texts = add_personal_spans(keyed_texts(docs, id_column, text_column, **{name: docs[name] for name in keep}))
-    terms = revealing_terms(texts).groupBy("row_key").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end", "value", "disclosure"))).alias("terms"))
+    spark, texts = docs.sparkSession, keyed_texts(docs, id_column, text_column, **{name: docs[name] for name in keep})
+    folder, text = work_folder(spark, "personal-data"), F.col("text")
+
+    def around(span: Column) -> Column:
+        first = F.greatest(F.lit(0), span["start"] - CONTEXT_CHARS)
+        return F.substr(text, first + 1, span["end"] - first + CONTEXT_CHARS)
+
+    (add_personal_spans(texts.select("row_key", "text"))
+     .select("row_key", "base", F.transform("base", around).alias("contexts"), F.xxhash64("text").alias("witness"), F.length("text").alias("chars"),
+             F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM), F.lit(0))).alias("words"))
+     .write.parquet(f"{folder}/searched"))
+    searched = spark.read.parquet(f"{folder}/searched")
+    revealing_words(searched).write.parquet(f"{folder}/words")
+    told = (searched.select("row_key", F.explode("words").alias("value")).withColumn("word", F.lower("value"))
+            .join(spark.read.parquet(f"{folder}/words"), "word")
+            .groupBy("row_key").agg(F.collect_set(F.struct("value", "disclosure")).alias("told")))
+    # Only texts with something to replace; as a table its size is known, so Spark broadcasts it while it is small.
+    (searched.select("row_key", "base").dropDuplicates(["row_key"]).join(told, "row_key", "left")
+     .filter((F.size("base") > 0) | F.col("told").isNotNull()).write.parquet(f"{folder}/marks"))
+
+    # The words consist of letters, marks and digits, so they are patterns as they are.
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("told.value", "|"), F.lit(r")(?![\p{L}\p{M}\p{N}])"))
+    spans = _located(text, F.col("pattern"), "term", len(PATTERNS), F.regexp_extract_all("text", F.col("pattern"), F.lit(0)))
+    disclosure = lambda span: F.get(F.filter("told", lambda t: t["value"] == span["value"]), F.lit(0))["disclosure"]
+    free = lambda span: ~F.exists("base", lambda b: (b["start"] < span["end"]) & (b["end"] > span["start"]))
+    terms = F.transform(F.filter(spans, free), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
+                                                                  disclosure(s).alias("disclosure")))
     none = F.array().cast("array<struct<start:int,end:int,value:string,disclosure:double>>")
-    return texts.join(terms, "row_key", "left").withColumn("terms", F.coalesce("terms", none))
+    return (texts.join(spark.read.parquet(f"{folder}/marks"), "row_key", "left").withColumn("pattern", pattern)
+            .withColumns({"base": F.coalesce("base", F.array().cast(f"array<{_SPAN}>")), "terms": F.when(F.col("told").isNotNull(), terms).otherwise(none)})
+            .drop("told", "pattern"))
 
 
 def sanitised(found: DataFrame) -> Column:

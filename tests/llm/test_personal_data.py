@@ -64,3 +64,15 @@ def test_revealing_terms_are_generalised_or_removed(spark, tmp_path):
     digest = document_personal_data(spark, str(tmp_path)).filter(F.col("doc_id") == 101).first()
     assert digest.base_sha256 == hashlib.sha256(b"email:23:36").hexdigest()
     assert digest.spans == "term:4:11,term:12:17,term:18:22,email:23:36"
+
+
+def test_revealing_terms_go_wherever_they_occur(spark):
+    filler = ["plain words about the weather number", "other words on trade and the harbour", "words about music and the sea"]
+    rows = [(i, f"{filler[i % 3]} {i}") for i in range(60)]
+    rows += [(100 + i, f"the Zorblax wrote from z@example.com about thing{i} words") for i in range(4)]
+    rows += [(200, "Zorblax came back " + "to the harbour " * 20 + "and ZORBLAX left, Zorblaxes stayed"),      # no address here
+             (201, "mail z@example.com now, " + "on the weather " * 20 + "said zorblax")]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    out = {r.doc_id: r.clean for r in found.select("doc_id", sanitised(found).alias("clean")).collect()}
+    assert out[200] == "[NAME] came back " + "to the harbour " * 20 + "and [NAME] left, Zorblaxes stayed"
+    assert out[201] == "mail [EMAIL] now, " + "on the weather " * 20 + "said [WORD]"
