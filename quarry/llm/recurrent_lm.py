@@ -1,9 +1,10 @@
 """Log-likelihood of documents under a gated recurrent language model trained on the corpus.
 
 The vocabulary is the most frequent words, and grows with the corpus: it has room for every word
-that occurs often enough to be learned.  The output softmax is factored: first the class of
-the next word, then the word within its class.  All other words share a last class, in which
-the smoothed counts of the corpus decide, so the probabilities of all words add up to one.
+that occurs often enough to be learned.  The next word is found by a row of choices between more
+and less frequent words, each halving what is left, so its cost grows only with the logarithm of
+the vocabulary.  All other words share one place, in which the smoothed counts of the corpus
+decide, so the probabilities of all words add up to one.
 
 Each partition trains on its own documents, with back-propagation cut to windows of some
 words and the state carried from window to window; the parameters are then averaged.  A short
@@ -20,6 +21,8 @@ from itertools import chain, compress, repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,38 +30,49 @@ from quarry.llm.common import whole_text
 from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table
 
-CLASSES, CLASS_WORDS = 15, 32           # of the smallest vocabulary; both grow by the same factor, the
-                                        # scale, and one more class holds the other words
+SMALLEST_VOCABULARY = 480               # larger ones are this times a square number
 LEARNED_TIMES = 100                     # words that occur so often are always in the vocabulary
 HIDDEN = 16
 STREAMS, WINDOW = 512, 12               # texts read side by side, and words between updates;
                                         # windows get longer when only a few long texts are left
-LEARNING_RATE = 0.01
+LEARNING_RATE = 0.1                     # of each row of parameters, over the root of its squared slopes so far
 SLICE = 4096                            # parameters in one row when models are averaged
 COMMON_WORDS = 200_000                  # counts sent to all executors; rarer words are joined
 _END = b""                              # ends each text; words are never empty
-_SIZE = CLASSES * CLASS_WORDS
+_SIZE = SMALLEST_VOCABULARY
 
 
-def _shapes(scale: int) -> dict[str, tuple[int, ...]]:
-    classes, words = CLASSES * scale, CLASS_WORDS * scale
-    return {"embed": (classes * words + 1, 3 * HIDDEN), "recur": (HIDDEN, 3 * HIDDEN), "class": (HIDDEN + 1, classes + 1),
-            "word": (classes, HIDDEN + 1, words)}
+def _shapes(size: int) -> dict[str, tuple[int, ...]]:
+    return {"embed": (size + 1, 3 * HIDDEN), "recur": (HIDDEN, 3 * HIDDEN), "choice": (size + 1, HIDDEN + 1)}
 
 
-def _n_parameters(scale: int) -> int:
-    return sum(int(np.prod(s)) for s in _shapes(scale).values())
+def _n_parameters(size: int) -> int:
+    return sum(int(np.prod(s)) for s in _shapes(size).values())
 
 
-_N_PARAMETERS = _n_parameters(1)
+_N_PARAMETERS = _n_parameters(_SIZE)
 
 
-@lru_cache
-def _shapes_of(n_parameters: int) -> dict[str, tuple[int, ...]]:
-    scale = 1
-    while _n_parameters(scale) < n_parameters:
-        scale += 1
-    return _shapes(scale)
+@lru_cache(2)
+def _choices(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The choices that lead to each of ``size`` words, the most frequent first, and the others.
+
+    Choice ``k`` is between the words below number ``k`` and those from ``k`` on.  Returns the next
+    choice after either answer (0: only one word is left), and the first word and the end of the
+    range that each choice divides.  The choice ``size`` comes first: it sets the other words
+    apart.  Then the ranges are cut in the middle of their logarithms, which halves the
+    occurrences where these fall with the rank.
+    """
+    after, low, high = np.zeros((2, size + 1), np.int32), np.zeros(size + 1, np.int64), np.full(size + 1, size + 1)
+    lows, highs, parents, sides = np.array([0]), np.array([size]), np.array([size]), np.array([0])
+    while len(lows):
+        cut = np.clip(np.sqrt((lows + 1.0) * (highs + 1.0)).astype(np.int64) - 1, lows + 1, highs - 1)
+        after[sides, parents], low[cut], high[cut] = cut, lows, highs
+        lows, highs, parents = np.append(lows, cut), np.append(cut, highs), np.append(cut, cut)
+        sides = np.repeat([0, 1], len(cut))
+        more = highs - lows > 1
+        lows, highs, parents, sides = lows[more], highs[more], parents[more], sides[more]
+    return after, low, high
 
 
 def tokens(text: str) -> list[bytes]:
@@ -68,20 +82,22 @@ def tokens(text: str) -> list[bytes]:
 
 def _parts(flat: np.ndarray) -> dict[str, np.ndarray]:
     out, at = {}, 0
-    for name, shape in _shapes_of(len(flat)).items():
+    size = (len(flat) - _n_parameters(0)) // (_n_parameters(1) - _n_parameters(0))
+    for name, shape in _shapes(size).items():
         out[name] = flat[at:at + int(np.prod(shape))].reshape(shape)
         at += int(np.prod(shape))
     return out
 
 
-def first_parameters(counts: np.ndarray, rest: int, scale: int = 1) -> np.ndarray:
-    """Small random weights, with output biases that give each word its share of the corpus."""
-    flat = np.random.default_rng(6).normal(scale=0.1, size=_n_parameters(scale))
-    p, filled = _parts(flat), np.full(_SIZE * scale ** 2, 0.01)
+def first_parameters(counts: np.ndarray, rest: int, size: int = _SIZE) -> np.ndarray:
+    """Small random weights, with biases that give each word its share of the corpus."""
+    flat = np.random.default_rng(6).standard_normal(_n_parameters(size), np.float32) * np.float32(0.1)
+    filled = np.full(size + 1, 0.01)
     filled[:len(counts)] += counts
-    by_class = filled.reshape(CLASSES * scale, CLASS_WORDS * scale)
-    p["class"][-1] = np.log(np.append(by_class.sum(axis=1), rest + 0.01) / (filled.sum() + rest + 0.01))
-    p["word"][:, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+    filled[size] += rest
+    _, low, high = _choices(size)
+    before, cut = np.append(0, np.cumsum(filled)), np.arange(1, size + 1)
+    _parts(flat)["choice"][1:, -1] = np.log((before[high[1:]] - before[cut]) / (before[cut] - before[low[1:]]))
     return flat
 
 
@@ -121,9 +137,52 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    e = np.exp(x - x.max(axis=-1, keepdims=True))
-    return e / e.sum(axis=-1, keepdims=True)
+def _sums(weights: np.ndarray, rows: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Weighted sums of the groups of ``rows`` that begin at ``firsts``."""
+    if len(firsts) * 30 > len(rows):
+        return np.add.reduceat(weights[:, None] * rows, firsts, axis=0)
+    return np.stack([w @ r for w, r in zip(np.split(weights, firsts[1:]), np.split(rows, firsts[1:]))])
+
+
+def _choose(choice: np.ndarray, h: np.ndarray, target: np.ndarray, gradients: dict | None) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probabilities of the words ``target``, in ascending order, from the states ``h``.
+
+    With ``gradients``, those of ``choice`` are added to it, and those of ``h`` returned too.
+    """
+    after, _, _ = _choices(len(choice) - 1)
+    logs, dh = np.zeros(len(h)), np.zeros_like(h)
+    at, k, log, back, n = np.arange(len(h)), np.full(len(h), len(choice) - 1, np.int32), logs, dh, len(h)
+    while len(at):
+        weights, higher = choice.take(k, 0), target >= k
+        x = np.einsum("ij,ij->i", h, weights)
+        log = log - np.log(1 + np.exp(np.where(higher, -x, x)))
+        if gradients is not None:
+            slope = ((_sigmoid(x) - higher) / n).astype(h.dtype)
+            # The words are in order, so those that face the same choice stand together.
+            firsts = np.flatnonzero(np.diff(k, prepend=-1))
+            gradients["choice"][k[firsts]] += _sums(slope, h, firsts)
+            weights *= slope[:, None]
+            back = back + weights
+        k = after[higher.astype(np.int8), k]
+        done, more = np.flatnonzero(k == 0), np.flatnonzero(k)
+        if len(done):
+            logs[at[done]] = log[done]
+            if gradients is not None:
+                dh[at[done]], back = back.take(done, 0), back.take(more, 0)
+            at, k, log, h, target = at[more], k[more], log[more], h.take(more, 0), target[more]
+    return logs, dh
+
+
+def _faced(size: int, words: np.ndarray) -> np.ndarray:
+    """All choices, each once, that lead to any of ``words``."""
+    after, _, _ = _choices(size)
+    words = np.unique(words[words >= 0])
+    faced, k = [], np.full(len(words), size)
+    while len(k):
+        faced.append(k[np.flatnonzero(np.diff(k, prepend=-1))])
+        k = after[(words >= k).astype(np.int8), k]
+        words, k = words[k > 0], k[k > 0]
+    return np.concatenate(faced)
 
 
 def window_pass(p: dict[str, np.ndarray], words: np.ndarray, starts: np.ndarray, before: np.ndarray, state: np.ndarray,
@@ -134,7 +193,6 @@ def window_pass(p: dict[str, np.ndarray], words: np.ndarray, starts: np.ndarray,
     those of the mean log loss are added to it, through the window only.
     """
     steps, streams = words.shape
-    n_classes, _, class_words = p["word"].shape
     hidden, gates, previous = np.empty((steps, streams, HIDDEN), np.float32), [], []
     inputs = p["embed"][before]
     for t in range(steps):
@@ -148,32 +206,9 @@ def window_pass(p: dict[str, np.ndarray], words: np.ndarray, starts: np.ndarray,
         state = state + z * (new - state)
         hidden[t] = state
     real = np.flatnonzero(words.ravel() >= 0)
-    target = words.ravel()[real]
+    real = real[np.argsort(words.ravel()[real], kind="stable")]
     h = np.hstack([hidden.reshape(-1, HIDDEN)[real], np.ones((len(real), 1), np.float32)])
-    classes = target // class_words
-    chances = _softmax(h @ p["class"])
-    rows = np.arange(len(real))
-    logs = np.log(chances[rows, classes] + 1e-30)
-    dh = None
-    if gradients is not None:
-        chances[rows, classes] -= 1
-        chances /= max(1, len(real))
-        gradients["class"] += h.T @ chances
-        dh = chances @ p["class"].T
-    order = np.argsort(classes, kind="stable")
-    bounds = np.searchsorted(classes[order], np.arange(n_classes + 1))
-    for c in range(n_classes):
-        own = order[bounds[c]:bounds[c + 1]]
-        if not len(own):
-            continue
-        inside, at = _softmax(h[own] @ p["word"][c]), np.arange(len(own))
-        member = target[own] % class_words
-        logs[own] += np.log(inside[at, member] + 1e-30)
-        if gradients is not None:
-            inside[at, member] -= 1
-            inside /= len(real)
-            gradients["word"][c] += h[own].T @ inside
-            dh[own] += inside @ p["word"][c].T
+    logs, dh = _choose(p["choice"], h, words.ravel()[real], gradients)
     out = np.zeros(words.size)
     out[real] = logs
     if gradients is not None:
@@ -215,12 +250,13 @@ def _before(grid: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray:
     return np.where(starts | (shifted < 0), end, shifted)
 
 
-def _trainer(vocabulary: dict[bytes, int], start: np.ndarray) -> Callable:
+def _trainer(shared: Broadcast) -> Callable:
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        flat = start.astype(np.float32)         # a copy, changed in place
+        words, start = shared.value
+        vocabulary, flat = {w: k for k, w in enumerate(words)}, start.copy()        # changed in place
         p, end = _parts(flat), vocabulary[_END]
-        slope, mean, square = (_parts(np.zeros_like(flat)) for _ in range(3))
-        updates, seen = 0, 0
+        slope, square = _parts(np.zeros_like(flat)), {name: np.zeros((len(x), 1), np.float32) for name, x in p.items()}
+        seen = 0
         for batch in batches:
             if not len(batch):
                 continue
@@ -228,15 +264,12 @@ def _trainer(vocabulary: dict[bytes, int], start: np.ndarray) -> Callable:
             before, state = _before(grid, starts, end), np.zeros((grid.shape[1], HIDDEN), np.float32)
             for w in windows(grid):
                 _, state = window_pass(p, grid[w], starts[w], before[w], state[w[1]], slope)
-                updates += 1
-                rate = LEARNING_RATE * np.sqrt(1 - 0.99 ** updates) / (1 - 0.9 ** updates)
-                for name in p:
-                    # Of the word vectors, by far the most parameters, only those in the window change.
-                    at = np.unique(before[w]) if name == "embed" else slice(None)
-                    g = slope[name][at]
-                    m, v = mean[name][at] + 0.1 * (g - mean[name][at]), square[name][at] + 0.01 * (g * g - square[name][at])
-                    p[name][at] -= rate * m / (np.sqrt(v) + 1e-7)
-                    mean[name][at], square[name][at], slope[name][at] = m, v, 0
+                # Nearly all parameters belong to single words or choices: only those in the window change.
+                for name, at in (("embed", np.unique(before[w])), ("choice", _faced(len(p["choice"]) - 1, grid[w])), ("recur", np.arange(HIDDEN))):
+                    g = slope[name].take(at, 0)
+                    square[name][at] = v = square[name].take(at, 0) + np.einsum("ij,ij->i", g, g)[:, None] / g.shape[1]
+                    p[name][at] -= LEARNING_RATE * g / (np.sqrt(v) + 1e-7)
+                    slope[name][at] = 0
             seen += int((grid >= 0).sum())
         if seen:
             pieces = [flat[at:at + SLICE].tobytes() for at in range(0, len(flat), SLICE)]
@@ -256,8 +289,8 @@ def _average(models: DataFrame, otherwise: np.ndarray) -> np.ndarray:
         yield pd.DataFrame({"slice": list(totals), "weight": [weights[k] for k in totals],
                             "flat": [(total / weights[k]).astype(np.float32).tobytes() for k, total in totals.items()]})
 
-    rows = sorted(models.repartition("slice").mapInPandas(mean, models.schema).select("slice", "flat").collect())
-    return np.frombuffer(b"".join(bytes(r.flat) for r in rows), np.float32) if rows else otherwise
+    rows = models.repartition("slice").mapInPandas(mean, models.schema).select("slice", "flat").toArrow().sort_by("slice")
+    return np.frombuffer(b"".join(rows["flat"].to_pylist()), np.float32) if len(rows) else otherwise
 
 
 def learned_from(doc_id: Column) -> Column:
@@ -275,6 +308,27 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, kinds: np.ndarray, n_words: int, at_most: int) -> tuple[list[bytes], np.ndarray]:
+    """The end mark, then words of ``counts`` by falling number: at least ``n_words``, if there are as many.
+
+    Their numbers are returned too.  Up to ``at_most`` are taken as far as words of the same number stay together.  ``kinds`` has the
+    numbers that occur, falling, and how many words have each.  It shows where to cut, so only the
+    words that are taken leave the executors.
+    """
+    taken = np.cumsum(kinds[:, 1])
+    cut = int(np.searchsorted(taken, at_most, side="right"))
+    least = int(kinds[cut, 0]) if cut < len(kinds) else 0
+    missing = n_words - (int(taken[cut - 1]) if cut else 0)
+    is_end = F.col("word") == F.lit(_END)
+    rows = [counts.where((F.col("n") > least) | is_end).toArrow()]
+    if least and missing > 0:
+        rows.append(counts.where((F.col("n") == least) & ~is_end).orderBy("word").limit(missing).toArrow())
+    rows = pa.concat_tables(rows).sort_by([("n", "descending"), ("word", "ascending")])
+    words, n = rows["word"].to_pylist(), rows["n"].to_numpy()
+    end = words.index(_END) if words else 0
+    return [_END, *words[:end], *words[end + 1:]], np.concatenate([n[end:end + 1] if words else [0], n[:end], n[end + 1:]])
+
+
 def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``,
     ``train_tokens``, ``base_score`` (unigram) and ``score`` (recurrent model), both log10.
@@ -287,24 +341,24 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = docs.select(docs[id_column].alias("doc_id"), whole_text(docs[text_column]).alias("text"))
     learned = texts.filter(learned_from(F.col("doc_id")))
     counts = word_counts(learned).checkpoint()
-    n_all, n_distinct, n_often = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") >= LEARNED_TIMES)).first()
+    kinds = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).toArrow().sort_by([("n", "descending")])
+    kinds = np.stack([kinds["n"].to_numpy(), kinds["words"].to_numpy()], axis=1)
+    n_all, n_distinct, n_often = int(kinds.prod(axis=1).sum()), int(kinds[:, 1].sum()), int(kinds[kinds[:, 0] >= LEARNED_TIMES, 1].sum())
     scale = max(1, int(np.ceil(np.sqrt(n_often / _SIZE))))
     size = _SIZE * scale ** 2
-    common = counts.orderBy(F.desc("n"), "word").limit(max(COMMON_WORDS, size if scale > 1 else 0)).toPandas()
-    words, n = [bytes(w) for w in common["word"]], common["n"].to_numpy(dtype=np.float64)
-    ranked = ([_END] + [w for w in words[:size] if w != _END])[:size]
-    vocabulary = {w: k for k, w in enumerate(ranked)}
-
-    known = dict(zip(words, n))
-    rest = n_all - sum(known.get(w, 0) for w in ranked)             # occurrences outside the vocabulary
-    flat = first_parameters(np.array([known.get(w, 0) for w in ranked]), rest, scale).astype(np.float32)
+    at_most = max(COMMON_WORDS, size if scale > 1 else 0)
+    words, n = most_frequent(counts, kinds, min(size, at_most), at_most)
+    vocabulary, rest = words[:size], n_all - int(n[:size].sum())    # and the occurrences outside it
+    flat = first_parameters(n[:size], rest, size)
     early = F.pmod(F.xxhash64("text"), F.lit(20)) == 0
     for part in (early, ~early):
-        models = learned.filter(part).select("text").mapInPandas(_trainer(vocabulary, flat), "slice int, weight double, flat binary")
+        shared = spark.sparkContext.broadcast((vocabulary, flat))
+        models = learned.filter(part).select("text").mapInPandas(_trainer(shared), "slice int, weight double, flat binary")
         flat = _average(models, flat)
+        shared.destroy()
 
     norms = (np.log10(n_all + 0.5 * (n_distinct + 1)), np.log10(rest + 0.5 * (n_distinct - len(vocabulary) + 1) + 1e-9))
-    shared = spark.sparkContext.broadcast((vocabulary, known, flat))
+    shared = spark.sparkContext.broadcast((vocabulary, (words[size:], n), flat))
     scored = texts.withColumn("held_out", ~learned_from(F.col("doc_id"))).withColumn(
         "row", F.md5(F.concat_ws("\u001f", F.coalesce(F.col("doc_id").cast("string"), F.lit("null")), "text")))
     schema = ("doc_id long, held_out boolean, row string, n_tokens long, n_known long, n_other long, base double, "
@@ -320,30 +374,30 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
         (F.col("model") + logs - F.col("n_other") * F.lit(float(norms[1]))).alias("score"))
 
 
-def _scorer(shared) -> Callable:
+def _scorer(shared: Broadcast) -> Callable:
     """Scores without the rare words' counts, and the list of these words, for each text."""
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary, known, flat = shared.value
-        p, end = _parts(flat.astype(np.float32)), vocabulary[_END]
-        logs = {w: float(np.log10(n + 0.5)) for w, n in known.items()}
+        vocabulary, (more, n), flat = shared.value
+        p, end, known = _parts(flat), 0, {w: k for k, w in enumerate(chain(vocabulary, more))}
+        other, logs = len(p["embed"]) - 1, np.append(np.log10(n + 0.5), 0)
         for batch in batches:
             if not len(batch):
                 continue
-            split = [tokens(t) for t in batch["text"]]
-            numbers = [_numbers(t, vocabulary, len(p["embed"]) - 1) for t in split]
+            places, rare = [], []
+            for text in map(tokens, batch["text"]):         # not kept: split texts take many times their room
+                places.append(_numbers(text, known, len(n)))
+                rare.append(Counter(compress(text, (places[-1] == len(n)).tolist())))
+            numbers = [np.where(k < len(vocabulary), k, other) for k in places]
             grid, starts, stream, first = pack(numbers)
-            before, state, chances = _before(grid, starts, end), np.zeros((grid.shape[1], HIDDEN), np.float32), np.zeros(grid.shape)
+            before, state, chances = _before(grid, starts, end), np.zeros((grid.shape[1], HIDDEN), np.float32), np.zeros(grid.shape, np.float32)
             for w in windows(grid):
                 chances[w], state = window_pass(p, grid[w], starts[w], before[w], state[w[1]])
             rows = []
-            for i, text in enumerate(split):
-                found = np.array(list(map(logs.get, text)), dtype=np.float64)      # NaN: not among the common words
-                missing, other = np.isnan(found), numbers[i] == len(p["embed"]) - 1
-                found[missing] = 0
-                rare = Counter(compress(text, missing.tolist()))
-                model = chances[first[i]:first[i] + len(text), stream[i]].sum() / np.log(10)
-                rows.append((len(text), len(text) - int(missing.sum()), int(other.sum()), float(found.sum()),
-                             float(model + found[other].sum()), [{"word": w, "times": k} for w, k in rare.items()]))
+            for i, place in enumerate(places):
+                found, outside = logs[place], numbers[i] == other
+                model = chances[first[i]:first[i] + len(place), stream[i]].sum(dtype=np.float64) / np.log(10)
+                rows.append((len(place), int((place < len(n)).sum()), int(outside.sum()), float(found.sum()),
+                             float(model + found[outside].sum()), [{"word": w, "times": k} for w, k in rare[i].items()]))
             columns = ["n_tokens", "n_known", "n_other", "base", "model", "rare"]
             yield pd.concat([batch[["doc_id", "held_out", "row"]].reset_index(drop=True), pd.DataFrame(rows, columns=columns)], axis=1)
 

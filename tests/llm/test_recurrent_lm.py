@@ -65,3 +65,23 @@ def test_vocabulary_grows_with_the_corpus(spark, monkeypatch):
     vocabulary, _, flat = models[0]
     assert {w.encode() for w in words} <= set(vocabulary) and len(lm._parts(flat)["embed"]) > 1000
     assert len(got) == 150 and all(r.score > 1.1 * r.base_score for r in got)
+
+
+def test_only_the_words_that_are_taken_leave_the_executors(spark):
+    numbers = {b"": 5, b"a": 9, b"b": 7, b"c": 7, b"d": 3, b"e": 3, b"f": 3}
+    counts = spark.createDataFrame([(w, n) for w, n in numbers.items()], "word binary, n long")
+    kinds = np.array([[9, 1], [7, 2], [5, 1], [3, 3]])
+    for n_words, at_most, want in ((1, 2, b"a"), (2, 2, b"ab"), (3, 3, b"abc"), (1, 6, b"abc"), (5, 5, b"abcd"), (9, 9, b"abcdef")):
+        words, n = lm.most_frequent(counts, kinds, n_words, at_most)
+        assert words == [b"", *(bytes([c]) for c in want)] and n.tolist() == [numbers[w] for w in words]
+
+
+def test_cost_of_a_word_grows_with_the_logarithm_of_the_vocabulary():
+    rng = np.random.default_rng(2)
+    for size in (2, 3, 480, 100_000):
+        p = lm._parts(lm.first_parameters(rng.integers(1, 9, size), 5, size))
+        words = np.arange(size + 1) if size < 1000 else np.array([0, size // 2, size - 1, size])
+        assert all(len(lm._faced(size, words[k:k + 1])) < 8 + 1.2 * np.log2(size) for k in range(len(words)))
+        if size < 1000:
+            states = np.tile(np.append(rng.normal(size=lm.HIDDEN), 1).astype(np.float32), (size + 1, 1))
+            assert np.exp(lm._choose(p["choice"], states, words, None)[0]).sum() == pytest.approx(1, abs=1e-5)
