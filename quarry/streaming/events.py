@@ -28,7 +28,7 @@ def read_event_stream(spark: SparkSession, landing: str, max_files_per_trigger:
 def drop_replays(events: DataFrame) -> DataFrame:
     """Keep each event of the stream once, however late or often it is delivered.
 
-    Every event id is kept as state for all time, so no event is ever taken for too late; use
-    the RocksDB state store, which keeps them on disk.
+    Every event id is kept as state for all time, so no event is ever taken for too late; the
+    RocksDB state store, which the jobs use, keeps them on disk.
     """
     return events.dropDuplicates(["event_id"])

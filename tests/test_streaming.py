@@ -11,11 +11,13 @@ from __future__ import annotations
 import os
 from datetime import datetime, timedelta
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from quarry.streaming import jobs
+from quarry.streaming.sessions import session_updater
 
 T0 = datetime(2025, 2, 1)
 
@@ -187,3 +189,22 @@ def test_purchases_find_their_orders_however_late(spark, tmp_path):
     assert seen[0] == {1: (None, None), 2: (None, None), 3: (12, at(119))}
     assert seen[1] == {1: (14, at(70)), 2: (15, at(100)), 3: (12, at(119)), 6: (None, None), 7: (None, None)}
     assert seen[2] == {1: (18, at(20)), 2: (15, at(100)), 3: (12, at(119)), 6: (None, None), 7: (None, None), 8: (20, at(-30)), 9: (21, at(3000))}
+
+
+def test_one_call_keeps_the_sessions_of_many_accounts():
+    """Each account's pieces of a day merge by themselves; a piece that a merge swallows is taken back."""
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    day, state, update = T0.date(), State(), session_updater(30 * 60 * 1_000_000)
+    at = lambda *rows: pd.DataFrame([(user, T0 + timedelta(minutes=m)) for user, m in rows], columns=["user_id", "event_ts"])
+    piece = lambda user, first, last, n, gone=False: (user, day, T0 + timedelta(minutes=first), T0 + timedelta(minutes=last), n, gone)
+    run = lambda *batches: sorted(tuple(r) for out in update((7, day), iter(batches), state) for r in out.itertuples(index=False))
+    assert run(at((5, 0), (9, 1439), (-2, 3)), at((5, 40), (9, 10))) == [
+        piece(-2, 3, 3, 1), piece(5, 0, 0, 1), piece(5, 40, 40, 1), piece(9, 10, 10, 1), piece(9, 1439, 1439, 1)]
+    assert run(at((5, 20), (6, 20), (9, 40))) == [
+        piece(5, 0, 40, 3), piece(5, 40, 40, 0, True), piece(6, 20, 20, 1), piece(9, 40, 40, 1)]
+    assert run(at((6, 0))) == [piece(6, 0, 20, 2), piece(6, 20, 20, 0, True)]
