@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from quarry.operators.dedup import distinct_events
 from quarry.operators.windows import next_row
 from quarry.plans.common import web_events
-from quarry.session import checkpoint_root
+from quarry.session import checkpoint_root, session_settings
 
 FOLLOWED = 0.85         # share of its importance that a page hands on along the moves
 SESSION_GAP = "30 MINUTES"
 STEPS = 4               # steps between two looks at the result
-MAX_BROADCAST_PAGES = 1_000_000
 MAX_ERROR = 1e-7        # of all importance together
 
 
@@ -25,22 +24,30 @@ def rank_pages(pages: DataFrame, moves: DataFrame, max_error: float = MAX_ERROR)
     parts as well.  So both kinds of equal shares only scale the result: it is enough to solve
     ``x = 1 + 0.85 * (what moves pass on of x)`` and to divide by the sum.  Starting from 1, ``x``
     only grows, each step by at most 0.85 of the one before, which tells how much is still missing.
+
+    The links are dealt by page once and stay there; in each step only sums per page move, and
+    nothing but the total passes through the driver.
     """
-    checkpoint_root(pages.sparkSession)
+    spark = pages.sparkSession
+    checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     leaving = moves.groupBy("page").agg(F.sum("n").alias("all"))
-    links = moves.join(leaving, "page").select("page", "next_page", (FOLLOWED * F.col("n") / F.col("all")).alias("share")).checkpoint()
-    ones = pages.select("page", F.lit(1.0).alias("x")).checkpoint()
-    x, total = ones, float(ones.count())
-    few = total <= MAX_BROADCAST_PAGES      # then the links stay where they are, and only sums per page move
+    links = moves.join(leaving, "page").select("page", "next_page", (FOLLOWED * F.col("n") / F.col("all")).alias("share"))
     rest = FOLLOWED ** STEPS / (1 - FOLLOWED ** STEPS)
-    while total:
-        for _ in range(STEPS):
-            passed = links.join(F.broadcast(x) if few else x, "page").select(F.col("next_page").alias("page"), (F.col("share") * F.col("x")).alias("x"))
-            x = ones.unionByName(passed).groupBy("page").agg(F.sum("x").alias("x"))
-        x = x.checkpoint()
-        before, total = total, x.agg(F.sum("x")).first()[0]
-        if (total - before) * rest <= max_error * total:
-            break
+    # Adaptive plans forget how a checkpoint is dealt, and would move the links in every step.
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        links = links.repartition(parts, "page").checkpoint()
+        x = ones = pages.select("page", F.lit(1.0).alias("x")).repartition(parts, "page").checkpoint()
+        total = float(ones.count())
+        while total:
+            for _ in range(STEPS):
+                passed = (links.join(x.hint("shuffle_hash"), "page")
+                          .select(F.col("next_page").alias("page"), (F.col("share") * F.col("x")).alias("x")))
+                x = ones.unionByName(passed).groupBy("page").agg(F.sum("x").alias("x"))
+            x = x.checkpoint()
+            before, total = total, x.agg(F.sum("x")).first()[0]
+            if (total - before) * rest <= max_error * total:
+                break
     return x.select("page", (F.col("x") / F.lit(total or 1.0)).alias("importance"))
 
 

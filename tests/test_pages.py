@@ -8,7 +8,9 @@ from datetime import datetime, timedelta
 
 import numpy as np
 
-from quarry.plans.pages import page_importance
+from pyspark.sql import functions as F
+
+from quarry.plans.pages import STEPS, page_importance, rank_pages
 
 
 def expected(events: set) -> dict[str, float]:
@@ -44,3 +46,14 @@ def test_importance_solves_its_equations(spark, tmp_path):
 def test_no_pages(spark, tmp_path):
     spark.createDataFrame([], "event_id long, user_id long, event_ts timestamp_ntz, page_url string").write.parquet(f"{tmp_path}/web_events.parquet")
     assert page_importance(spark, str(tmp_path)).collect() == []
+
+
+def test_only_sums_per_page_move(spark, monkeypatch):
+    pages = spark.range(300).select(F.col("id").cast("string").alias("page"))
+    moves = spark.range(3000).select((F.col("id") % 299).cast("string").alias("page"), (F.col("id") % 7).cast("string").alias("next_page"), F.lit(1).alias("n"))
+    plans, kind = [], type(pages)
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or checkpoint(df))
+    assert rank_pages(pages, moves).count() == 300
+    steps = plans[2:]           # after the links and the pages
+    assert steps and all("Broadcast" not in p and p.count("Exchange hashpartitioning") == STEPS for p in steps)
