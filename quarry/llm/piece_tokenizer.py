@@ -32,6 +32,7 @@ SPACE = "\u2581"                    # SentencePiece writes a space as this chara
 _UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _WORDS_KEPT = 400_000               # remembered words for each Python worker
 _LONGEST_KEPT = 64
+_TEXTS_CODED = 200
 
 
 class PieceEncoder:
@@ -157,8 +158,10 @@ def _encode_batches(model: bytes) -> Callable:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         coder = piece_encoder(model)
         for texts in batches:
-            ids = [coder.encode(t) for t in texts]
-            yield pd.DataFrame({"ids": ids, "decoded": [coder.decode(i) for i in ids]})
+            # A text's ids take many times its room, so only those of some texts are held at once.
+            for at in range(0, len(texts), _TEXTS_CODED):
+                ids = [coder.encode(t) for t in texts.iloc[at:at + _TEXTS_CODED]]
+                yield pd.DataFrame({"ids": ids, "decoded": [coder.decode(i) for i in ids]})
 
     return encode
 

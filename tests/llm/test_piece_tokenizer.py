@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
 import sentencepiece
 
+from quarry.llm import piece_tokenizer
 from quarry.llm.piece_tokenizer import encode_and_decode, piece_encoder, read_model
 
 # Made up for the test: spaces, control characters, scripts, and text that looks like special pieces.
@@ -30,3 +32,10 @@ def test_frame_with_nulls_repeats_and_clashing_names(spark):
     got = encode_and_decode(df, read_model()).collect()
     assert sorted((r.doc_id or 0, r.decoded, len(r.ids)) for r in got) == [(0, "", 0), (1, "the cat", 2), (1, "the cat", 2)]
     assert encode_and_decode(df.limit(0), read_model()).count() == 0
+
+
+def test_ids_of_a_large_batch_are_not_held_at_once():
+    texts = [f"text {k} of many" for k in range(1501)]
+    parts = list(piece_tokenizer._encode_batches(read_model())(iter([pd.Series(texts)])))
+    assert max(map(len, parts)) <= 200
+    assert [t for part in parts for t in part["decoded"]] == texts
