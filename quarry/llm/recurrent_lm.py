@@ -6,9 +6,9 @@ and less frequent words, each halving what is left, so its cost grows only with
 the vocabulary.  All other words share one place, in which the smoothed counts of the corpus
 decide, so the probabilities of all words add up to one.
 
-Each partition trains on its own documents, with back-propagation cut to windows of some
+Each core trains on its own documents, with back-propagation cut to windows of some
 words and the state carried from window to window; the parameters are then averaged.  A short
-first round gives all partitions a common start.  Every training document is used once.
+first round gives all cores a common start.  Every training document is used once.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ STREAMS, WINDOW = 512, 12               # texts read side by side, and words bet
                                         # windows get longer when only a few long texts are left
 LEARNING_RATE = 0.1                     # of each row of parameters, over the root of its squared slopes so far
 SLICE = 4096                            # parameters in one row when models are averaged
+ROWS_OUT = 500                          # scored texts handed on at once, with the lists of their rare words
 COMMON_WORDS = 200_000                  # counts sent to all executors; rarer words are joined
 _END = b""                              # ends each text; words are never empty
 _SIZE = SMALLEST_VOCABULARY
@@ -278,8 +279,18 @@ def _trainer(shared: Broadcast) -> Callable:
     return train
 
 
+def trained_models(texts: DataFrame, shared: Broadcast) -> DataFrame:
+    """The parameters after training on ``texts``, in slices: one model for each core.
+
+    Models are as large as the vocabulary, so one for each partition would fill the disks with
+    many times the room of the texts.
+    """
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.select("text").coalesce(cores).mapInPandas(_trainer(shared), "slice int, weight double, flat binary")
+
+
 def _average(models: DataFrame, otherwise: np.ndarray) -> np.ndarray:
-    """Mean of the partitions' parameters by their words, worked out slice by slice on the executors."""
+    """Mean of the models' parameters by their words, worked out slice by slice on the executors."""
     def mean(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         weights, totals = Counter(), {}
         for batch in batches:
@@ -353,8 +364,7 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     early = F.pmod(F.xxhash64("text"), F.lit(20)) == 0
     for part in (early, ~early):
         shared = spark.sparkContext.broadcast((vocabulary, flat))
-        models = learned.filter(part).select("text").mapInPandas(_trainer(shared), "slice int, weight double, flat binary")
-        flat = _average(models, flat)
+        flat = _average(trained_models(learned.filter(part), shared), flat)
         shared.destroy()
 
     norms = (np.log10(n_all + 0.5 * (n_distinct + 1)), np.log10(rest + 0.5 * (n_distinct - len(vocabulary) + 1) + 1e-9))
@@ -392,14 +402,16 @@ def _scorer(shared: Broadcast) -> Callable:
             before, state, chances = _before(grid, starts, end), np.zeros((grid.shape[1], HIDDEN), np.float32), np.zeros(grid.shape, np.float32)
             for w in windows(grid):
                 chances[w], state = window_pass(p, grid[w], starts[w], before[w], state[w[1]])
-            rows = []
-            for i, place in enumerate(places):
-                found, outside = logs[place], numbers[i] == other
-                model = chances[first[i]:first[i] + len(place), stream[i]].sum(dtype=np.float64) / np.log(10)
-                rows.append((len(place), int((place < len(n)).sum()), int(outside.sum()), float(found.sum()),
-                             float(model + found[outside].sum()), [{"word": w, "times": k} for w, k in rare[i].items()]))
             columns = ["n_tokens", "n_known", "n_other", "base", "model", "rare"]
-            yield pd.concat([batch[["doc_id", "held_out", "row"]].reset_index(drop=True), pd.DataFrame(rows, columns=columns)], axis=1)
+            for at in range(0, len(places), ROWS_OUT):
+                rows = []
+                for i, place in enumerate(places[at:at + ROWS_OUT], at):
+                    found, outside = logs[place], numbers[i] == other
+                    model = chances[first[i]:first[i] + len(place), stream[i]].sum(dtype=np.float64) / np.log(10)
+                    rows.append((len(place), int((place < len(n)).sum()), int(outside.sum()), float(found.sum()),
+                                 float(model + found[outside].sum()), [{"word": w, "times": k} for w, k in rare[i].items()]))
+                ids = batch[["doc_id", "held_out", "row"]].iloc[at:at + ROWS_OUT].reset_index(drop=True)
+                yield pd.concat([ids, pd.DataFrame(rows, columns=columns)], axis=1)
 
     return score
 

@@ -85,3 +85,11 @@ def test_cost_of_a_word_grows_with_the_logarithm_of_the_vocabulary():
         if size < 1000:
             states = np.tile(np.append(rng.normal(size=lm.HIDDEN), 1).astype(np.float32), (size + 1, 1))
             assert np.exp(lm._choose(p["choice"], states, words, None)[0]).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_number_of_models_is_that_of_the_cores(spark):
+    texts = spark.range(400).selectExpr("concat('k', id % 7, ' m', id % 5) AS text").repartition(40)
+    shared = spark.sparkContext.broadcast(([lm._END, b"k1", b"m1"], lm.first_parameters(np.array([9, 5, 5]), 9)))
+    first = lm.trained_models(texts, shared).filter("slice = 0").collect()
+    assert len(first) == spark.sparkContext.defaultParallelism
+    assert sum(r.weight for r in first) == 400 * 3
