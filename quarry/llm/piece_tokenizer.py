@@ -51,8 +51,10 @@ class PieceEncoder:
             if SPACE in piece.lstrip(SPACE):
                 raise ValueError(f"the model has pieces across word starts: {piece!r}")
             self._ids[piece], self._scores[piece] = k, sp.get_score(k)
-            self._automaton.add_word(piece, piece)
+            if len(piece) > 1:
+                self._automaton.add_word(piece, piece)
         self._automaton.make_automaton()
+        self._bytes = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self._pairs: dict[tuple[str, str], bool] = {}
         self._words: dict[str, tuple[int, ...]] = {}
 
@@ -82,22 +84,21 @@ class PieceEncoder:
             if (known := self._ids.get(piece)) is not None:
                 out.append(known)
             else:
-                out += [self.processor.piece_to_id(f"<0x{b:02X}>") for b in piece.encode()]
+                out += [self._bytes[b] for b in piece.encode()]
         return tuple(out)
 
     def _last_tokens(self, word: str) -> list[str]:
-        ending: list[list[str]] = [[c] for c in word]       # a character alone may always be a token
-        for end, piece in self._automaton.iter(word):
-            if len(piece) > 1:
-                ending[end].append(piece)
-        last: list[str] = []
-        for end, pieces in enumerate(ending):
-            for piece in reversed(pieces):
-                before = end - len(piece)
-                if before < 0 or self._may_follow(last[before], piece):
-                    if len(piece) == 1 or self._stands(piece):
-                        last.append(piece)
-                        break
+        last, pairs, found = list(word), self._pairs, -1    # the character alone, if no longer piece fits
+        for end, piece in self._automaton.iter(word) if self._automaton else ():
+            if end == found:
+                continue
+            before = end - len(piece)
+            if before < 0:
+                fits = self._stands(piece)
+            elif (fits := pairs.get((last[before], piece))) is None:
+                fits = self._may_follow(last[before], piece)
+            if fits:
+                last[end], found = piece, end
         out, at = [], len(word) - 1
         while at >= 0:
             out.append(last[at])
@@ -109,11 +110,9 @@ class PieceEncoder:
         return self._merge(piece) == [piece]
 
     def _may_follow(self, left: str, right: str) -> bool:
-        fits = self._pairs.get((left, right))
-        if fits is None:
-            if len(self._pairs) >= _WORDS_KEPT:
-                self._pairs.clear()
-            fits = self._pairs[left, right] = self._merge(left + right) == [left, right]
+        if len(self._pairs) >= _WORDS_KEPT:
+            self._pairs.clear()
+        fits = self._pairs[left, right] = self._merge(left + right) == [left, right]
         return fits
 
     def _merge(self, text: str) -> list[str]:

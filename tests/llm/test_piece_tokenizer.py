@@ -39,3 +39,12 @@ def test_ids_of_a_large_batch_are_not_held_at_once():
     parts = list(piece_tokenizer._encode_batches(read_model())(iter([pd.Series(texts)])))
     assert max(map(len, parts)) <= 200
     assert [t for part in parts for t in part["decoded"]] == texts
+
+
+def test_no_pair_of_pieces_is_judged_twice(monkeypatch):
+    coder, judged = piece_tokenizer.PieceEncoder(read_model()), []
+    judge = coder._may_follow
+    monkeypatch.setattr(coder, "_may_follow", lambda *pair: judged.append(pair) or judge(*pair))
+    for k in range(300):
+        coder.encode(f"thenation{k}herein")
+    assert len(judged) == len(set(judged)) > 0
